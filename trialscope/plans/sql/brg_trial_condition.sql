@@ -1,0 +1,2 @@
+-- uses: warehouse
+select * from brg_trial_condition

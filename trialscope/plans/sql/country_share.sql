@@ -1,0 +1,17 @@
+-- uses: warehouse
+, shown as (
+    select c.country_name as country,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+    from brg_trial_country b
+    join dim_country c on c.country_id = b.country_id
+    join reported f on f.nct_id = b.nct_id
+    group by c.country_name
+    having count(*) >= 10500
+)
+select *, round(100.0::double * total / sum(total) over (), 1) as share_pct
+from shown
+order by total desc

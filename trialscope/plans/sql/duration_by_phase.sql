@@ -1,0 +1,11 @@
+-- uses: warehouse
+select p.phase_label,
+    count(*) as n_trials,
+    avg(f.duration_days) as avg_duration_days,
+    min(f.duration_days) as min_duration_days,
+    max(f.duration_days) as max_duration_days
+from brg_trial_phase b
+join dim_phase p on p.phase_id = b.phase_id
+join fct_trials f on f.nct_id = b.nct_id
+where p.is_main_phase and f.is_completed and f.duration_days is not null
+group by p.phase_label

@@ -1,0 +1,9 @@
+-- uses: warehouse
+select b.intervention_name,
+    count(*) as n_trials,
+    avg(f.enrollment_count) as avg_enrollment,
+    max(f.enrollment_count) as max_enrollment
+from brg_trial_intervention b
+join reported f on f.nct_id = b.nct_id
+where f.enrollment_count is not null
+group by b.intervention_name

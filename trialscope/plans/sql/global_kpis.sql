@@ -1,0 +1,10 @@
+-- uses: warehouse
+select
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct,
+    round(100.0::double * count(*) filter (where f.is_completed) / nullif(count(*) filter (where f.is_completed) + count(*) filter (where f.is_abandoned), 0), 1) as c_pct_concluded,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / nullif(count(*) filter (where f.is_completed) + count(*) filter (where f.is_abandoned), 0), 1) as a_pct_concluded
+from reported f

@@ -1,0 +1,2 @@
+-- uses: warehouse
+select nct_id, start_date, completion_date, duration_days from fct_trials where duration_days < 0

@@ -1,0 +1,2 @@
+-- uses: warehouse
+select nct_id, enrollment_count from fct_trials where enrollment_count < 0

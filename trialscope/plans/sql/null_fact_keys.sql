@@ -1,0 +1,6 @@
+-- uses: warehouse
+select nct_id, 'status_id' as check_column from fct_trials where status_id is null
+union all
+select nct_id, 'sponsor_id' from fct_trials where sponsor_id is null
+union all
+select nct_id, 'date_id_start' from fct_trials where date_id_start is null

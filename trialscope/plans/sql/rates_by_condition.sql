@@ -1,0 +1,15 @@
+-- uses: warehouse
+select c.condition_name_normalized as condition,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from brg_trial_condition b
+join dim_condition c on c.condition_id = b.condition_id
+join reported f on f.nct_id = b.nct_id
+where lower(c.condition_name_normalized) not like '%healthy%'
+group by c.condition_name_normalized
+having count(*) >= 1000
+order by total desc, condition
+limit 5

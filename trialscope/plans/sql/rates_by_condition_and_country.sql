@@ -1,0 +1,12 @@
+-- uses: warehouse
+select bc.condition_name as condition, bn.country_name as country,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from brg_trial_condition bc
+join brg_trial_country bn on bn.nct_id = bc.nct_id
+join reported f on f.nct_id = bc.nct_id
+group by bc.condition_name, bn.country_name
+having count(*) >= 100

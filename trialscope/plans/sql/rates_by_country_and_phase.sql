@@ -1,0 +1,14 @@
+-- uses: warehouse
+select bc.country_name as country, p.phase_label,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from brg_trial_country bc
+join brg_trial_phase bp on bp.nct_id = bc.nct_id
+join dim_phase p on p.phase_id = bp.phase_id
+join reported f on f.nct_id = bc.nct_id
+where p.is_main_phase
+group by bc.country_name, p.phase_label
+having count(*) >= 100

@@ -1,0 +1,26 @@
+-- uses: warehouse
+select country_band,
+    count(*) as total,
+    count(*) filter (where overall_status = 'COMPLETED') as completed,
+    count(*) filter (where overall_status in ('TERMINATED', 'WITHDRAWN', 'SUSPENDED')) as abandoned,
+    round(100.0::double * count(*) filter (where overall_status = 'COMPLETED') / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where overall_status in ('TERMINATED', 'WITHDRAWN', 'SUSPENDED')) / count(*), 1) as a_pct
+from (
+    select s.overall_status,
+        case
+            when n = 0 then '0'
+            when n = 1 then '1'
+            when n < 5 then '2-4'
+            else '5+'
+        end as country_band
+    from (
+        select overall_status,
+            coalesce(
+                case when countries is not null and countries <> ''
+                    then len(list_distinct(list_filter(list_transform(from_json(countries, '["VARCHAR"]'), lambda x: trim(x)), lambda x: x <> '')))
+                end, 0) as n
+        from stg_trials
+        where overall_status is not null
+    ) s
+)
+group by country_band

@@ -1,0 +1,22 @@
+-- uses: warehouse
+select band,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from (
+    select f.*,
+        case
+            when enrollment_count < 50 then '<50'
+            when enrollment_count < 100 then '50-99'
+            when enrollment_count < 200 then '100-199'
+            when enrollment_count < 500 then '200-499'
+            when enrollment_count < 1000 then '500-999'
+            else '1000+'
+        end as band
+    from reported f
+    where enrollment_count is not null
+) f
+group by band
+order by min(enrollment_count)

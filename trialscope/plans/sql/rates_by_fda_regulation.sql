@@ -1,0 +1,9 @@
+-- uses: warehouse
+select is_fda_regulated_drug, is_fda_regulated_device,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from reported f
+group by is_fda_regulated_drug, is_fda_regulated_device

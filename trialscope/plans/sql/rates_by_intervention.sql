@@ -1,0 +1,12 @@
+-- uses: warehouse
+select i.intervention_name,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from brg_trial_intervention b
+join dim_intervention_type i on i.intervention_type_id = b.intervention_type_id
+join reported f on f.nct_id = b.nct_id
+group by i.intervention_name
+order by total desc

@@ -1,0 +1,13 @@
+-- uses: warehouse
+select p.phase_label,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from brg_trial_phase b
+join dim_phase p on p.phase_id = b.phase_id
+join reported f on f.nct_id = b.nct_id
+where p.is_main_phase
+group by p.phase_label
+order by min(p.phase_id)

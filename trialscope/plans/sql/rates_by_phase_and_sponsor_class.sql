@@ -1,0 +1,14 @@
+-- uses: warehouse
+select p.phase_label, sp.sponsor_class_label,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from brg_trial_phase b
+join dim_phase p on p.phase_id = b.phase_id
+join reported f on f.nct_id = b.nct_id
+join dim_sponsor sp on sp.sponsor_id = f.sponsor_id
+where p.is_main_phase
+  and sp.lead_sponsor_class in ('INDUSTRY', 'NIH', 'OTHER', 'OTHER_GOV', 'NETWORK', 'FED', 'INDIV')
+group by p.phase_label, sp.sponsor_class_label

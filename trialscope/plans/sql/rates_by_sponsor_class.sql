@@ -1,0 +1,11 @@
+-- uses: warehouse
+select sp.sponsor_class_label,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from reported f join dim_sponsor sp on sp.sponsor_id = f.sponsor_id
+where sp.lead_sponsor_class in ('INDUSTRY', 'NIH', 'OTHER', 'OTHER_GOV', 'NETWORK', 'FED', 'INDIV')
+group by sp.sponsor_class_label
+order by total desc

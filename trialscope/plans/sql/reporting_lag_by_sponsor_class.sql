@@ -1,0 +1,9 @@
+-- uses: warehouse
+select sp.sponsor_class_label,
+    count(*) as n_trials,
+    avg(f.reporting_lag_days) as avg_lag_days,
+    count(*) filter (where f.reporting_lag_days < 0) as n_negative
+from reported f join dim_sponsor sp on sp.sponsor_id = f.sponsor_id
+where f.reporting_lag_days is not null
+  and sp.lead_sponsor_class in ('INDUSTRY', 'NIH', 'OTHER', 'OTHER_GOV', 'NETWORK', 'FED', 'INDIV')
+group by sp.sponsor_class_label

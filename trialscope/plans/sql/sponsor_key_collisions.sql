@@ -1,0 +1,10 @@
+-- uses: warehouse
+, shared as (
+    select lead_sponsor_class, sponsor_name, count(*) as n_members
+    from dim_sponsor group by lead_sponsor_class, sponsor_name having count(*) >= 2
+)
+select s.lead_sponsor_class, s.sponsor_name, s.n_members,
+    (select count(*) from trial_extract t
+     where t.lead_sponsor_class = s.lead_sponsor_class
+       and coalesce(t.lead_sponsor_name, 'Unknown') = s.sponsor_name) as n_raw_rows
+from shared s

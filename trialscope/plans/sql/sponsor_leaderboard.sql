@@ -1,0 +1,10 @@
+-- uses: warehouse
+select f.sponsor_id, sp.lead_sponsor_class, sp.sponsor_name,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct
+from reported f join dim_sponsor sp on sp.sponsor_id = f.sponsor_id
+group by f.sponsor_id, sp.lead_sponsor_class, sp.sponsor_name
+having count(*) >= 50

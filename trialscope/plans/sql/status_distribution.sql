@@ -1,0 +1,5 @@
+-- uses: warehouse
+select st.status_label, count(*) as n_trials
+from reported f join dim_status st on st.status_id = f.status_id
+group by st.status_label
+order by n_trials desc

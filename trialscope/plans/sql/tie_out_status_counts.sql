@@ -1,0 +1,10 @@
+-- uses: warehouse
+, fact_side as (
+    select overall_status, count(*) as fact_count from reported group by overall_status
+),
+raw_side as (
+    select overall_status, count(*) as raw_count from trial_extract group by overall_status
+)
+select coalesce(a.overall_status, b.overall_status) as overall_status, a.fact_count, b.raw_count,
+    coalesce(a.fact_count = b.raw_count, false) as matches
+from fact_side a full outer join raw_side b on a.overall_status is not distinct from b.overall_status

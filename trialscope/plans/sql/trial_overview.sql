@@ -1,0 +1,6 @@
+-- uses: warehouse
+select
+    count(*) as total_trials,
+    round(avg(enrollment_count), 0) as avg_enrollment,
+    round(avg(case when is_completed then duration_days end), 0) as avg_duration_days
+from reported f

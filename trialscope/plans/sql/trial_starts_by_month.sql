@@ -1,0 +1,7 @@
+-- uses: warehouse
+select d.year_month,
+    count(*) as n_started,
+    count(*) filter (where f.is_completed) as n_completed
+from fct_trials f join dim_date d on d.date_id = f.date_id_start
+group by d.year_month
+order by d.year_month
