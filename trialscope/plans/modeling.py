@@ -48,19 +48,21 @@ def examples(wh: Warehouse) -> DataFrame:
     """Concluded fact rows with a start-date key, their label and feature tokens.
 
     Features use only what is known when a trial starts: phases, sponsor
-    class and name, enrollment, intervention types, conditions, countries,
-    site count, study type, FDA flags and start year.
+    class, enrollment (as a number and as a size band), intervention types,
+    countries, site count, study type, FDA flags and start year. Free-text
+    conditions and sponsor names are left out: with thousands of rare
+    values they fit noise in the training years rather than signal.
     """
     carry = ["phases", "conditions", "countries", "intervention_types"]
     f = wh.fact_with(carry).filter(F.col("is_concluded") & F.col("date_id_start").isNotNull())
+    size = F.coalesce(band(F.col("enrollment_count"), ENROLLMENT_EDGES, ENROLLMENT_BANDS), F.lit("?"))
     tokens = F.concat(
         _tagged("phase", _list_tokens(F.col("stg_phases"), json=False)),
         _tagged("iv", _list_tokens(F.col("stg_intervention_types"), json=True)),
-        _tagged("cond", _list_tokens(F.col("stg_conditions"), json=False)),
         _tagged("country", _list_tokens(F.col("stg_countries"), json=True)),
         F.array(
             F.concat(F.lit("class="), F.coalesce("lead_sponsor_class", F.lit("?"))),
-            F.concat(F.lit("sponsor="), F.coalesce("lead_sponsor_name", F.lit("?"))),
+            F.concat(F.lit("size="), size),
             F.concat(F.lit("type="), F.coalesce("study_type", F.lit("?"))),
         ),
         _flag("is_fda_regulated_drug", "fda_drug"),
@@ -78,7 +80,7 @@ def examples(wh: Warehouse) -> DataFrame:
     )
 
 
-def abandonment_risk_model(wh: Warehouse, num_features: int = 1 << 16, reg: float = 0.02) -> DataFrame:
+def abandonment_risk_model(wh: Warehouse, num_features: int = 1 << 16, reg: float = 0.05) -> DataFrame:
     """Train on trials started 2010-2019, score those started 2020-2024; report the test AUC."""
     ex = examples(wh)
     train = ex.filter(F.col("start_year").between(*TRAIN_YEARS))
