@@ -105,7 +105,12 @@ def condition_tokens(raw: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def int_condition_normalized(raw: DataFrame, condition_map: DataFrame, map_rows: int | None = None) -> DataFrame:
-    """Distinct raw condition spellings with their canonical name (one hop, exact match)."""
+    """Distinct raw condition spellings with their canonical name (one hop, exact match).
+
+    Spellings are made distinct before the join. With ``map_rows`` unknown the
+    join is left to adaptive execution, which broadcasts the map only when its
+    measured size is small.
+    """
     spellings = condition_tokens(raw).select(F.col("token").alias("condition_name_raw")).distinct()
     mapped = spellings.join(sized(condition_map, map_rows), "condition_name_raw", "left")
     return mapped.select(
@@ -344,7 +349,6 @@ class Warehouse:
         self.spark = raw.sparkSession
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self._sizes: dict[str, int] = dict(sizes or {})
-        self._map_rows: int | None = None
 
     # Keyed models return their row count with the frame.
     def _keyed(self, name: str, make: Callable[[], Keyed]) -> Keyed:
@@ -359,12 +363,6 @@ class Warehouse:
             self._tables[name] = make()
         return self._tables[name]
 
-    @property
-    def map_rows(self) -> int:
-        if self._map_rows is None:
-            self._map_rows = self.condition_map.count()
-        return self._map_rows
-
     @property
     def stg(self) -> DataFrame:
         return self._plain("stg_trials", lambda: stg_trials(self.raw))
@@ -373,7 +371,7 @@ class Warehouse:
     def condition_normalized(self) -> DataFrame:
         return self._plain(
             "int_condition_normalized",
-            lambda: int_condition_normalized(self.raw, self.condition_map, self.map_rows),
+            lambda: int_condition_normalized(self.raw, self.condition_map),
         )
 
     @property
@@ -462,7 +460,6 @@ class Warehouse:
         bridges are always rebuilt together with their dimensions.
         """
         built = Warehouse(self.raw, self.condition_map)
-        built._map_rows = self._map_rows
         for name in MODEL_ORDER:
             df = built.model(name)
             path = f"{folder.rstrip('/')}/{name}"

@@ -118,20 +118,30 @@ class PageIngest:
             parsed.unpersist()
 
     def _write_status_delta(self, batch_id: int, replaced: DataFrame) -> None:
+        """Studies added by this batch, minus those of the landings it replaced.
+
+        Only the earlier batches that hold a replaced landing are read back:
+        the ledger names them, and the rows table is partitioned by batch.
+        """
         added = (
             self.spark.read.parquet(self._path("rows", batch_id))
             .groupBy("overall_status")
             .agg(F.count(F.lit(1)).alias("delta"))
         )
-        prior = _read_or_empty(self.spark, self._path("rows"), self._rows_schema())
-        if "batch" in prior.columns:
-            prior = prior.filter(F.col("batch") < batch_id)
-        withdrawn = (
-            prior.join(replaced, "file_id", "left_semi")
-            .groupBy("overall_status")
-            .agg((-F.count(F.lit(1))).alias("delta"))
-        )
-        added.unionByName(withdrawn).write.mode("overwrite").parquet(self._path("status_delta", batch_id))
+        parts = [added]
+        ledger = _read_or_empty(self.spark, self._path("ledger"), LEDGER_SCHEMA).filter(F.col("batch") < batch_id)
+        touched = [
+            r[0] for r in ledger.join(replaced, "file_id", "left_semi").select("batch").distinct().collect()
+        ]
+        if touched:
+            prior = self.spark.read.parquet(self._path("rows")).filter(F.col("batch").isin(touched))
+            parts.append(
+                prior.join(replaced, "file_id", "left_semi")
+                .groupBy("overall_status")
+                .agg((-F.count(F.lit(1))).alias("delta"))
+            )
+        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        out.write.mode("overwrite").parquet(self._path("status_delta", batch_id))
 
     @staticmethod
     def _rows_schema() -> str:
