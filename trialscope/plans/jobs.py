@@ -363,3 +363,18 @@ def abandonment_risk_model(spark, folder):
 
 def abandonment_factor_effects(spark, folder):
     return modeling.abandonment_factor_effects(warehouse(spark, folder))
+
+
+# --- further reports -------------------------------------------------------------
+
+
+def rates_by_sponsor_class_and_start_year(spark, folder):
+    return reports.rates_by_sponsor_class_and_start_year(warehouse(spark, folder))
+
+
+def duration_quantiles_by_sponsor_class(spark, folder):
+    return reports.duration_quantiles_by_sponsor_class(warehouse(spark, folder))
+
+
+def enrollment_type_by_outcome(spark, folder):
+    return reports.enrollment_type_by_outcome(warehouse(spark, folder))

@@ -333,3 +333,44 @@ def approx_top_conditions(wh: Warehouse, share: float = 0.01) -> DataFrame:
     n_links = brg.select(F.count(F.lit(1))).scalar()
     counts = brg.groupBy(F.col("condition_name").alias("condition")).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.filter(F.col("n_rows") >= F.lit(share) * n_links).orderBy(F.col("n_rows").desc(), "condition")
+
+
+# --- further reports ----------------------------------------------------------
+
+
+def rates_by_sponsor_class_and_start_year(wh: Warehouse) -> DataFrame:
+    """Rates per labelled sponsor class and start year: do sponsor differences hold over time?"""
+    f = _sponsored(wh).filter(F.col("date_id_start").isNotNull()).withColumn("year", F.year("date_id_start"))
+    out = outcome_rates(f, ["sponsor_class_label", "year"], concluded=True)
+    return out.orderBy("sponsor_class_label", "year").select(
+        "sponsor_class_label", "year", *RATE_NAMES, "c_pct_concluded", "a_pct_concluded"
+    )
+
+
+def duration_quantiles_by_sponsor_class(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of completed-trial duration per labelled sponsor class."""
+    f = _sponsored(wh).filter(F.col("is_completed") & F.col("duration_days").isNotNull())
+    q = F.percentile_approx("duration_days", [0.5, 0.9], accuracy)
+    return f.groupBy("sponsor_class_label").agg(F.count(F.lit(1)).alias("n_trials"), q.alias("_q")).select(
+        "sponsor_class_label",
+        "n_trials",
+        F.col("_q")[0].cast("long").alias("p50_days"),
+        F.col("_q")[1].cast("long").alias("p90_days"),
+    ).orderBy("sponsor_class_label")
+
+
+def enrollment_type_by_outcome(wh: Warehouse) -> DataFrame:
+    """Reported trials per outcome group and enrollment type.
+
+    A concluded trial should report its actual enrollment; one still marked
+    ESTIMATED points at a record that was never updated after it ended.
+    """
+    outcome = (
+        F.when(F.col("is_completed"), "completed").when(F.col("is_abandoned"), "abandoned").otherwise("ongoing_or_other")
+    )
+    return (
+        _reported(wh)
+        .groupBy(outcome.alias("outcome"), F.col("enrollment_type"))
+        .agg(F.count(F.lit(1)).alias("n_trials"), F.count_if(F.col("enrollment_count").isNull()).alias("n_without_count"))
+        .orderBy("outcome", "enrollment_type")
+    )

@@ -1,0 +1,8 @@
+-- uses: warehouse
+select
+    case when is_completed then 'completed' when is_abandoned then 'abandoned' else 'ongoing_or_other' end as outcome,
+    enrollment_type,
+    count(*) as n_trials,
+    count(*) filter (where enrollment_count is null) as n_without_count
+from reported
+group by all

@@ -1,0 +1,28 @@
+-- uses: warehouse
+select 'fct_trials' as check_model, 'status_id' as check_column, cast(ch.status_id as varchar) as key_value from fct_trials ch where ch.status_id is not null and not exists (select 1 from dim_status pa where pa.status_id = ch.status_id)
+union all
+select 'fct_trials' as check_model, 'sponsor_id' as check_column, cast(ch.sponsor_id as varchar) as key_value from fct_trials ch where ch.sponsor_id is not null and not exists (select 1 from dim_sponsor pa where pa.sponsor_id = ch.sponsor_id)
+union all
+select 'fct_trials' as check_model, 'date_id_start' as check_column, strftime(ch.date_id_start, '%Y-%m-%d') as key_value from fct_trials ch where ch.date_id_start is not null and not exists (select 1 from dim_date pa where pa.date_id = ch.date_id_start)
+union all
+select 'fct_trials' as check_model, 'date_id_primary_completion' as check_column, strftime(ch.date_id_primary_completion, '%Y-%m-%d') as key_value from fct_trials ch where ch.date_id_primary_completion is not null and not exists (select 1 from dim_date pa where pa.date_id = ch.date_id_primary_completion)
+union all
+select 'fct_trials' as check_model, 'date_id_completion' as check_column, strftime(ch.date_id_completion, '%Y-%m-%d') as key_value from fct_trials ch where ch.date_id_completion is not null and not exists (select 1 from dim_date pa where pa.date_id = ch.date_id_completion)
+union all
+select 'fct_trials' as check_model, 'date_id_first_posted' as check_column, strftime(ch.date_id_first_posted, '%Y-%m-%d') as key_value from fct_trials ch where ch.date_id_first_posted is not null and not exists (select 1 from dim_date pa where pa.date_id = ch.date_id_first_posted)
+union all
+select 'brg_trial_phase', 'nct_id', ch.nct_id from brg_trial_phase ch where ch.nct_id is not null and not exists (select 1 from fct_trials pa where pa.nct_id = ch.nct_id)
+union all
+select 'brg_trial_phase', 'phase_id', cast(ch.phase_id as varchar) from brg_trial_phase ch where ch.phase_id is not null and not exists (select 1 from dim_phase pa where pa.phase_id = ch.phase_id)
+union all
+select 'brg_trial_condition', 'nct_id', ch.nct_id from brg_trial_condition ch where ch.nct_id is not null and not exists (select 1 from fct_trials pa where pa.nct_id = ch.nct_id)
+union all
+select 'brg_trial_condition', 'condition_id', cast(ch.condition_id as varchar) from brg_trial_condition ch where ch.condition_id is not null and not exists (select 1 from dim_condition pa where pa.condition_id = ch.condition_id)
+union all
+select 'brg_trial_country', 'nct_id', ch.nct_id from brg_trial_country ch where ch.nct_id is not null and not exists (select 1 from fct_trials pa where pa.nct_id = ch.nct_id)
+union all
+select 'brg_trial_country', 'country_id', cast(ch.country_id as varchar) from brg_trial_country ch where ch.country_id is not null and not exists (select 1 from dim_country pa where pa.country_id = ch.country_id)
+union all
+select 'brg_trial_intervention', 'nct_id', ch.nct_id from brg_trial_intervention ch where ch.nct_id is not null and not exists (select 1 from fct_trials pa where pa.nct_id = ch.nct_id)
+union all
+select 'brg_trial_intervention', 'intervention_type_id', cast(ch.intervention_type_id as varchar) from brg_trial_intervention ch where ch.intervention_type_id is not null and not exists (select 1 from dim_intervention_type pa where pa.intervention_type_id = ch.intervention_type_id)

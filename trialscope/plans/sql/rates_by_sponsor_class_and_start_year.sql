@@ -1,0 +1,14 @@
+-- uses: warehouse
+select sp.sponsor_class_label, d.year,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct,
+    round(100.0::double * count(*) filter (where f.is_completed) / nullif(count(*) filter (where f.is_concluded), 0), 1) as c_pct_concluded,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / nullif(count(*) filter (where f.is_concluded), 0), 1) as a_pct_concluded
+from reported f
+join dim_sponsor sp on sp.sponsor_id = f.sponsor_id
+join dim_date d on d.date_id = f.date_id_start
+where sp.lead_sponsor_class in ('INDUSTRY', 'NIH', 'OTHER', 'OTHER_GOV', 'NETWORK', 'FED', 'INDIV')
+group by sp.sponsor_class_label, d.year

@@ -1,0 +1,90 @@
+-- uses: warehouse
+select 'stg_trials' as check_model, 'nct_id' as check_column, 'not_null' as check_type, count(*) filter (where nct_id is null) as failures from stg_trials
+union all
+select 'stg_trials', 'nct_id', 'unique', count(*) from (select nct_id from stg_trials where nct_id is not null group by nct_id having count(*) > 1)
+union all
+select 'dim_date' as check_model, 'date_id' as check_column, 'not_null' as check_type, count(*) filter (where date_id is null) as failures from dim_date
+union all
+select 'dim_date', 'date_id', 'unique', count(*) from (select date_id from dim_date where date_id is not null group by date_id having count(*) > 1)
+union all
+select 'dim_status' as check_model, 'status_id' as check_column, 'not_null' as check_type, count(*) filter (where status_id is null) as failures from dim_status
+union all
+select 'dim_status', 'status_id', 'unique', count(*) from (select status_id from dim_status where status_id is not null group by status_id having count(*) > 1)
+union all
+select 'dim_phase' as check_model, 'phase_id' as check_column, 'not_null' as check_type, count(*) filter (where phase_id is null) as failures from dim_phase
+union all
+select 'dim_phase', 'phase_id', 'unique', count(*) from (select phase_id from dim_phase where phase_id is not null group by phase_id having count(*) > 1)
+union all
+select 'dim_sponsor' as check_model, 'sponsor_id' as check_column, 'not_null' as check_type, count(*) filter (where sponsor_id is null) as failures from dim_sponsor
+union all
+select 'dim_sponsor', 'sponsor_id', 'unique', count(*) from (select sponsor_id from dim_sponsor where sponsor_id is not null group by sponsor_id having count(*) > 1)
+union all
+select 'dim_condition' as check_model, 'condition_id' as check_column, 'not_null' as check_type, count(*) filter (where condition_id is null) as failures from dim_condition
+union all
+select 'dim_condition', 'condition_id', 'unique', count(*) from (select condition_id from dim_condition where condition_id is not null group by condition_id having count(*) > 1)
+union all
+select 'dim_country' as check_model, 'country_id' as check_column, 'not_null' as check_type, count(*) filter (where country_id is null) as failures from dim_country
+union all
+select 'dim_country', 'country_id', 'unique', count(*) from (select country_id from dim_country where country_id is not null group by country_id having count(*) > 1)
+union all
+select 'dim_intervention_type' as check_model, 'intervention_type_id' as check_column, 'not_null' as check_type, count(*) filter (where intervention_type_id is null) as failures from dim_intervention_type
+union all
+select 'dim_intervention_type', 'intervention_type_id', 'unique', count(*) from (select intervention_type_id from dim_intervention_type where intervention_type_id is not null group by intervention_type_id having count(*) > 1)
+union all
+select 'fct_trials' as check_model, 'nct_id' as check_column, 'not_null' as check_type, count(*) filter (where nct_id is null) as failures from fct_trials
+union all
+select 'fct_trials' as check_model, 'status_id' as check_column, 'not_null' as check_type, count(*) filter (where status_id is null) as failures from fct_trials
+union all
+select 'fct_trials' as check_model, 'sponsor_id' as check_column, 'not_null' as check_type, count(*) filter (where sponsor_id is null) as failures from fct_trials
+union all
+select 'fct_trials' as check_model, 'date_id_start' as check_column, 'not_null' as check_type, count(*) filter (where date_id_start is null) as failures from fct_trials
+union all
+select 'fct_trials', 'nct_id', 'unique', count(*) from (select nct_id from fct_trials where nct_id is not null group by nct_id having count(*) > 1)
+union all
+select 'fct_trials', 'status_id', 'relationships', count(*) from fct_trials ch where ch.status_id is not null and not exists (select 1 from dim_status pa where pa.status_id = ch.status_id)
+union all
+select 'fct_trials', 'sponsor_id', 'relationships', count(*) from fct_trials ch where ch.sponsor_id is not null and not exists (select 1 from dim_sponsor pa where pa.sponsor_id = ch.sponsor_id)
+union all
+select 'fct_trials', 'date_id_start', 'relationships', count(*) from fct_trials ch where ch.date_id_start is not null and not exists (select 1 from dim_date pa where pa.date_id = ch.date_id_start)
+union all
+select 'fct_trials', 'date_id_primary_completion', 'relationships', count(*) from fct_trials ch where ch.date_id_primary_completion is not null and not exists (select 1 from dim_date pa where pa.date_id = ch.date_id_primary_completion)
+union all
+select 'fct_trials', 'date_id_completion', 'relationships', count(*) from fct_trials ch where ch.date_id_completion is not null and not exists (select 1 from dim_date pa where pa.date_id = ch.date_id_completion)
+union all
+select 'fct_trials', 'date_id_first_posted', 'relationships', count(*) from fct_trials ch where ch.date_id_first_posted is not null and not exists (select 1 from dim_date pa where pa.date_id = ch.date_id_first_posted)
+union all
+select 'brg_trial_phase' as check_model, 'nct_id' as check_column, 'not_null' as check_type, count(*) filter (where nct_id is null) as failures from brg_trial_phase
+union all
+select 'brg_trial_phase' as check_model, 'phase_id' as check_column, 'not_null' as check_type, count(*) filter (where phase_id is null) as failures from brg_trial_phase
+union all
+select 'brg_trial_phase', 'nct_id', 'relationships', count(*) from brg_trial_phase ch where ch.nct_id is not null and not exists (select 1 from fct_trials pa where pa.nct_id = ch.nct_id)
+union all
+select 'brg_trial_phase', 'phase_id', 'relationships', count(*) from brg_trial_phase ch where ch.phase_id is not null and not exists (select 1 from dim_phase pa where pa.phase_id = ch.phase_id)
+union all
+select 'brg_trial_condition' as check_model, 'nct_id' as check_column, 'not_null' as check_type, count(*) filter (where nct_id is null) as failures from brg_trial_condition
+union all
+select 'brg_trial_condition' as check_model, 'condition_id' as check_column, 'not_null' as check_type, count(*) filter (where condition_id is null) as failures from brg_trial_condition
+union all
+select 'brg_trial_condition', 'nct_id', 'relationships', count(*) from brg_trial_condition ch where ch.nct_id is not null and not exists (select 1 from fct_trials pa where pa.nct_id = ch.nct_id)
+union all
+select 'brg_trial_condition', 'condition_id', 'relationships', count(*) from brg_trial_condition ch where ch.condition_id is not null and not exists (select 1 from dim_condition pa where pa.condition_id = ch.condition_id)
+union all
+select 'brg_trial_country' as check_model, 'nct_id' as check_column, 'not_null' as check_type, count(*) filter (where nct_id is null) as failures from brg_trial_country
+union all
+select 'brg_trial_country' as check_model, 'country_id' as check_column, 'not_null' as check_type, count(*) filter (where country_id is null) as failures from brg_trial_country
+union all
+select 'brg_trial_country', 'nct_id', 'relationships', count(*) from brg_trial_country ch where ch.nct_id is not null and not exists (select 1 from fct_trials pa where pa.nct_id = ch.nct_id)
+union all
+select 'brg_trial_country', 'country_id', 'relationships', count(*) from brg_trial_country ch where ch.country_id is not null and not exists (select 1 from dim_country pa where pa.country_id = ch.country_id)
+union all
+select 'brg_trial_intervention' as check_model, 'nct_id' as check_column, 'not_null' as check_type, count(*) filter (where nct_id is null) as failures from brg_trial_intervention
+union all
+select 'brg_trial_intervention' as check_model, 'intervention_type_id' as check_column, 'not_null' as check_type, count(*) filter (where intervention_type_id is null) as failures from brg_trial_intervention
+union all
+select 'brg_trial_intervention', 'nct_id', 'relationships', count(*) from brg_trial_intervention ch where ch.nct_id is not null and not exists (select 1 from fct_trials pa where pa.nct_id = ch.nct_id)
+union all
+select 'brg_trial_intervention', 'intervention_type_id', 'relationships', count(*) from brg_trial_intervention ch where ch.intervention_type_id is not null and not exists (select 1 from dim_intervention_type pa where pa.intervention_type_id = ch.intervention_type_id)
+union all
+select 'fct_trials', 'duration_days', 'non_negative', count(*) filter (where duration_days < 0) from fct_trials
+union all
+select 'fct_trials', 'enrollment_count', 'non_negative', count(*) filter (where enrollment_count < 0) from fct_trials
