@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,18 +60,24 @@ REPORT_PACK: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
-def exploration_report_pack(wh: Warehouse, folder: str) -> DataFrame:
-    """Build the warehouse once, write every notebook and dashboard report from it, count rows.
+def exploration_report_pack(built: Warehouse, folder: str, parallel: int = 4) -> DataFrame:
+    """Write every notebook and dashboard report from one built warehouse, and count rows.
 
-    Reports read the written tables, so the raw extract is parsed and keyed
-    once for the whole pack. Output: ``report``, ``row_count`` per report.
+    ``built`` should read written tables (see ``Warehouse.build``), so the raw
+    extract is parsed and keyed once for the whole pack. The report writes
+    are independent and submitted together. Output: ``report``, ``row_count``.
     """
-    built = wh.build(f"{folder}/warehouse")
+    spark = built.spark
+    frames = {name: make(built) for name, make in REPORT_PACK.items()}
+
+    def write(name: str) -> None:
+        frames[name].write.mode("errorifexists").parquet(f"{folder}/reports/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, frames))
     parts = []
-    spark = wh.spark
-    for name, make in REPORT_PACK.items():
+    for name in REPORT_PACK:
         path = f"{folder}/reports/{name}"
-        make(built).write.mode("errorifexists").parquet(path)
         parts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
                 F.lit(name).alias("report"), "row_count"

@@ -10,7 +10,10 @@ keep streaming checkpoints do so in a fresh folder below the session's
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialscope.plans import build, checks, conditions, landing, modeling, profiles, reports
 from trialscope.plans.warehouse import Warehouse
@@ -44,63 +47,97 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(extract(spark, folder), condition_map(spark, folder))
 
 
+_BUILT: dict[tuple, Warehouse] = {}
+_BUILT_LOCK = threading.Lock()
+
+
+def input_version(spark: SparkSession, folder: str, names: tuple[str, ...] = ("trial_extract", "condition_map")) -> tuple:
+    """A fingerprint of the input files: count, total size, newest modification, path hash.
+
+    Read through the ``binaryFile`` source without its content column, so
+    only file metadata is touched; the summary is one aggregated row.
+    """
+    files = spark.read.format("binaryFile").load([table_path(folder, n) for n in names])
+    row = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path"))
+    ).first()
+    return tuple(row)
+
+
+def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The star schema over the folder's tables, written once per input version and session.
+
+    Reports and checks read the written models, as a data team reads its
+    built marts: the raw text is parsed and the dimension keys assigned once,
+    not once per report. A change to any input file changes the fingerprint
+    and triggers a fresh build.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), input_version(spark, folder))
+    with _BUILT_LOCK:
+        built = _BUILT.get(key)
+        if built is None:
+            built = warehouse(spark, folder).build(fresh_dir(spark, "warehouse_build"))
+            _BUILT[key] = built
+    return built
+
+
 # --- warehouse models ---------------------------------------------------------
 
 
 def stg_trials(spark, folder):
-    return warehouse(spark, folder).stg
+    return built_warehouse(spark, folder).stg
 
 
 def int_condition_normalized(spark, folder):
-    return warehouse(spark, folder).condition_normalized
+    return built_warehouse(spark, folder).condition_normalized
 
 
 def dim_status(spark, folder):
-    return warehouse(spark, folder).status.df
+    return built_warehouse(spark, folder).status.df
 
 
 def dim_phase(spark, folder):
-    return warehouse(spark, folder).phase.df
+    return built_warehouse(spark, folder).phase.df
 
 
 def dim_sponsor(spark, folder):
-    return warehouse(spark, folder).sponsor.df
+    return built_warehouse(spark, folder).sponsor.df
 
 
 def dim_condition(spark, folder):
-    return warehouse(spark, folder).condition.df
+    return built_warehouse(spark, folder).condition.df
 
 
 def dim_country(spark, folder):
-    return warehouse(spark, folder).country.df
+    return built_warehouse(spark, folder).country.df
 
 
 def dim_intervention_type(spark, folder):
-    return warehouse(spark, folder).intervention.df
+    return built_warehouse(spark, folder).intervention.df
 
 
 def dim_date(spark, folder):
-    return warehouse(spark, folder).date
+    return built_warehouse(spark, folder).date
 
 
 def fct_trials(spark, folder):
-    return warehouse(spark, folder).fact
+    return built_warehouse(spark, folder).fact
 
 
 def brg_trial_phase(spark, folder):
-    return warehouse(spark, folder).brg_phase
+    return built_warehouse(spark, folder).brg_phase
 
 
 def brg_trial_condition(spark, folder):
-    return warehouse(spark, folder).brg_condition
+    return built_warehouse(spark, folder).brg_condition
 
 
 def brg_trial_country(spark, folder):
-    return warehouse(spark, folder).brg_country
+    return built_warehouse(spark, folder).brg_country
 
 
 def brg_trial_intervention(spark, folder):
-    return warehouse(spark, folder).brg_intervention
+    return built_warehouse(spark, folder).brg_intervention
 
 
 def build_trial_warehouse(spark, folder):
@@ -112,145 +149,145 @@ def export_marts(spark, folder):
 
 
 def exploration_report_pack(spark, folder):
-    return build.exploration_report_pack(warehouse(spark, folder), fresh_dir(spark, "report_pack"))
+    return build.exploration_report_pack(built_warehouse(spark, folder), fresh_dir(spark, "report_pack"))
 
 
 # --- reports --------------------------------------------------------------------
 
 
 def trial_overview(spark, folder):
-    return reports.trial_overview(warehouse(spark, folder))
+    return reports.trial_overview(built_warehouse(spark, folder))
 
 
 def status_distribution(spark, folder):
-    return reports.status_distribution(warehouse(spark, folder))
+    return reports.status_distribution(built_warehouse(spark, folder))
 
 
 def rates_by_phase(spark, folder):
-    return reports.rates_by_phase(warehouse(spark, folder))
+    return reports.rates_by_phase(built_warehouse(spark, folder))
 
 
 def rates_by_sponsor_class(spark, folder):
-    return reports.rates_by_sponsor_class(warehouse(spark, folder))
+    return reports.rates_by_sponsor_class(built_warehouse(spark, folder))
 
 
 def rates_by_intervention(spark, folder):
-    return reports.rates_by_intervention(warehouse(spark, folder))
+    return reports.rates_by_intervention(built_warehouse(spark, folder))
 
 
 def rates_by_enrollment_band(spark, folder):
-    return reports.rates_by_enrollment_band(warehouse(spark, folder))
+    return reports.rates_by_enrollment_band(built_warehouse(spark, folder))
 
 
 def rates_by_condition(spark, folder):
-    return reports.rates_by_condition(warehouse(spark, folder))
+    return reports.rates_by_condition(built_warehouse(spark, folder))
 
 
 def rates_by_country(spark, folder):
-    return reports.rates_by_country(warehouse(spark, folder))
+    return reports.rates_by_country(built_warehouse(spark, folder))
 
 
 def global_kpis(spark, folder):
-    return reports.global_kpis(warehouse(spark, folder))
+    return reports.global_kpis(built_warehouse(spark, folder))
 
 
 def rates_by_start_year(spark, folder):
-    return reports.rates_by_start_year(warehouse(spark, folder))
+    return reports.rates_by_start_year(built_warehouse(spark, folder))
 
 
 def country_share(spark, folder):
-    return reports.country_share(warehouse(spark, folder))
+    return reports.country_share(built_warehouse(spark, folder))
 
 
 def rates_by_phase_and_sponsor_class(spark, folder):
-    return reports.rates_by_phase_and_sponsor_class(warehouse(spark, folder))
+    return reports.rates_by_phase_and_sponsor_class(built_warehouse(spark, folder))
 
 
 def rates_by_country_and_phase(spark, folder):
-    return reports.rates_by_country_and_phase(warehouse(spark, folder))
+    return reports.rates_by_country_and_phase(built_warehouse(spark, folder))
 
 
 def rates_by_start_year_and_phase(spark, folder):
-    return reports.rates_by_start_year_and_phase(warehouse(spark, folder))
+    return reports.rates_by_start_year_and_phase(built_warehouse(spark, folder))
 
 
 def sponsor_leaderboard(spark, folder):
-    return reports.sponsor_leaderboard(warehouse(spark, folder))
+    return reports.sponsor_leaderboard(built_warehouse(spark, folder))
 
 
 def rates_by_condition_and_country(spark, folder):
-    return reports.rates_by_condition_and_country(warehouse(spark, folder))
+    return reports.rates_by_condition_and_country(built_warehouse(spark, folder))
 
 
 def duration_by_phase(spark, folder):
-    return reports.duration_by_phase(warehouse(spark, folder))
+    return reports.duration_by_phase(built_warehouse(spark, folder))
 
 
 def reporting_lag_by_sponsor_class(spark, folder):
-    return reports.reporting_lag_by_sponsor_class(warehouse(spark, folder))
+    return reports.reporting_lag_by_sponsor_class(built_warehouse(spark, folder))
 
 
 def enrollment_by_intervention(spark, folder):
-    return reports.enrollment_by_intervention(warehouse(spark, folder))
+    return reports.enrollment_by_intervention(built_warehouse(spark, folder))
 
 
 def trial_starts_by_month(spark, folder):
-    return reports.trial_starts_by_month(warehouse(spark, folder))
+    return reports.trial_starts_by_month(built_warehouse(spark, folder))
 
 
 def rates_by_fda_regulation(spark, folder):
-    return reports.rates_by_fda_regulation(warehouse(spark, folder))
+    return reports.rates_by_fda_regulation(built_warehouse(spark, folder))
 
 
 def rates_by_country_count(spark, folder):
-    return reports.rates_by_country_count(warehouse(spark, folder))
+    return reports.rates_by_country_count(built_warehouse(spark, folder))
 
 
 def tie_out_status_counts(spark, folder):
-    return reports.tie_out_status_counts(warehouse(spark, folder))
+    return reports.tie_out_status_counts(built_warehouse(spark, folder))
 
 
 def approx_distinct_conditions_by_country(spark, folder):
-    return reports.approx_distinct_conditions_by_country(warehouse(spark, folder))
+    return reports.approx_distinct_conditions_by_country(built_warehouse(spark, folder))
 
 
 def approx_enrollment_quantiles_by_phase(spark, folder):
-    return reports.approx_enrollment_quantiles_by_phase(warehouse(spark, folder))
+    return reports.approx_enrollment_quantiles_by_phase(built_warehouse(spark, folder))
 
 
 def approx_top_conditions(spark, folder):
-    return reports.approx_top_conditions(warehouse(spark, folder))
+    return reports.approx_top_conditions(built_warehouse(spark, folder))
 
 
 # --- checks ---------------------------------------------------------------------
 
 
 def run_warehouse_checks(spark, folder):
-    return checks.run_checks(warehouse(spark, folder))
+    return checks.run_checks(built_warehouse(spark, folder))
 
 
 def orphan_keys(spark, folder):
-    return checks.orphan_keys(warehouse(spark, folder))
+    return checks.orphan_keys(built_warehouse(spark, folder))
 
 
 def null_fact_keys(spark, folder):
-    return checks.null_fact_keys(warehouse(spark, folder))
+    return checks.null_fact_keys(built_warehouse(spark, folder))
 
 
 def negative_duration_trials(spark, folder):
-    return checks.negative_duration_trials(warehouse(spark, folder))
+    return checks.negative_duration_trials(built_warehouse(spark, folder))
 
 
 def negative_enrollment_trials(spark, folder):
-    return checks.negative_enrollment_trials(warehouse(spark, folder))
+    return checks.negative_enrollment_trials(built_warehouse(spark, folder))
 
 
 def duplicate_trial_ids(spark, folder):
-    return checks.duplicate_trial_ids(warehouse(spark, folder))
+    return checks.duplicate_trial_ids(built_warehouse(spark, folder))
 
 
 def sponsor_key_collisions(spark, folder):
-    return checks.sponsor_key_collisions(warehouse(spark, folder))
+    return checks.sponsor_key_collisions(built_warehouse(spark, folder))
 
 
 # --- raw extract profiles and formats -------------------------------------------------
@@ -292,7 +329,7 @@ def suggest_condition_mapping(spark, folder):
 
 
 def condition_variant_clusters(spark, folder):
-    wh = warehouse(spark, folder)
+    wh = built_warehouse(spark, folder)
     return conditions.variant_clusters(wh.condition_normalized, wh.condition_map)
 
 
@@ -358,23 +395,23 @@ def incremental_warehouse_refresh(spark, folder):
 
 
 def abandonment_risk_model(spark, folder):
-    return modeling.abandonment_risk_model(warehouse(spark, folder))
+    return modeling.abandonment_risk_model(built_warehouse(spark, folder))
 
 
 def abandonment_factor_effects(spark, folder):
-    return modeling.abandonment_factor_effects(warehouse(spark, folder))
+    return modeling.abandonment_factor_effects(built_warehouse(spark, folder))
 
 
 # --- further reports -------------------------------------------------------------
 
 
 def rates_by_sponsor_class_and_start_year(spark, folder):
-    return reports.rates_by_sponsor_class_and_start_year(warehouse(spark, folder))
+    return reports.rates_by_sponsor_class_and_start_year(built_warehouse(spark, folder))
 
 
 def duration_quantiles_by_sponsor_class(spark, folder):
-    return reports.duration_quantiles_by_sponsor_class(warehouse(spark, folder))
+    return reports.duration_quantiles_by_sponsor_class(built_warehouse(spark, folder))
 
 
 def enrollment_type_by_outcome(spark, folder):
-    return reports.enrollment_type_by_outcome(warehouse(spark, folder))
+    return reports.enrollment_type_by_outcome(built_warehouse(spark, folder))

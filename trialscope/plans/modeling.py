@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -81,32 +82,45 @@ def examples(wh: Warehouse) -> DataFrame:
 
 
 def abandonment_risk_model(wh: Warehouse, num_features: int = 1 << 16, reg: float = 0.05) -> DataFrame:
-    """Train on trials started 2010-2019, score those started 2020-2024; report the test AUC."""
-    ex = examples(wh)
-    train = ex.filter(F.col("start_year").between(*TRAIN_YEARS))
-    test = ex.filter(F.col("start_year").between(*TEST_YEARS))
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=num_features, binary=True),
-            VectorAssembler(
-                inputCols=["hashed", "log_enrollment", "no_enrollment", "log_sites", "year_scaled"],
-                outputCol="features",
-            ),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
-        ]
+    """Train on trials started 2010-2019, score those started 2020-2024; report the test AUC.
+
+    The examples are cached for the length of the job (training reads them
+    once per optimizer pass) and released at the end; a lost cache block is
+    recomputed from its lineage.
+    """
+    spark = wh.spark
+    split = F.when(F.col("start_year").between(*TRAIN_YEARS), "train").when(
+        F.col("start_year").between(*TEST_YEARS), "test"
     )
-    n_train, n_test = train.count(), test.count()
-    spark = ex.sparkSession
-    auc = None
-    labels = train.agg(F.countDistinct("label")).first()[0] if n_train else 0
-    if n_train and n_test and labels == 2:
-        model = pipeline.fit(train)
-        scored = model.transform(test)
-        n_classes = test.agg(F.countDistinct("label")).first()[0]
-        if n_classes == 2:
+    ex = examples(wh).withColumn("split", split).filter(F.col("split").isNotNull())
+    ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {
+            r["split"]: (r["n"], r["labels"])
+            for r in ex.groupBy("split").agg(
+                F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("labels")
+            ).collect()
+        }
+        (n_train, train_labels), (n_test, test_labels) = sizes.get("train", (0, 0)), sizes.get("test", (0, 0))
+        auc = None
+        if train_labels == 2 and test_labels == 2:
+            pipeline = Pipeline(
+                stages=[
+                    HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=num_features, binary=True),
+                    VectorAssembler(
+                        inputCols=["hashed", "log_enrollment", "no_enrollment", "log_sites", "year_scaled"],
+                        outputCol="features",
+                    ),
+                    LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=30),
+                ]
+            )
+            model = pipeline.fit(ex.filter(F.col("split") == "train"))
+            scored = model.transform(ex.filter(F.col("split") == "test"))
             auc = BinaryClassificationEvaluator(
                 rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
             ).evaluate(scored)
+    finally:
+        ex.unpersist()
     return spark.createDataFrame([(n_train, n_test, auc)], "n_train bigint, n_test bigint, auc double")
 
 
@@ -142,7 +156,7 @@ def abandonment_factor_effects(wh: Warehouse, min_support: int = 20, reg: float
     schema = "factor string, level string, n_trials bigint, coefficient double, odds_ratio double"
     if not vocab or data.agg(F.countDistinct("label")).first()[0] < 2:
         return spark.createDataFrame([], schema)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
     model = lr.fit(cv_model.transform(data))
     coefs = model.coefficients.toArray().tolist()
     rows = [(tok.split("=", 1)[0], tok.split("=", 1)[1], tok, float(c), math.exp(c)) for tok, c in zip(vocab, coefs)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,13 @@ MODEL_ORDER = [
     "brg_trial_intervention",
 ]
 MART_NAMES = [m for m in MODEL_ORDER if m.startswith(("dim_", "fct_", "brg_"))]
+# Models grouped so that each depends only on models of earlier groups.
+BUILD_LEVELS = [
+    ["stg_trials"],
+    ["int_condition_normalized", "dim_date", "dim_status", "dim_phase", "dim_sponsor", "dim_country", "dim_intervention_type"],
+    ["dim_condition", "fct_trials", "brg_trial_phase", "brg_trial_country", "brg_trial_intervention"],
+    ["brg_trial_condition"],
+]
 
 
 # --- models -----------------------------------------------------------------
@@ -452,19 +460,28 @@ class Warehouse:
         """The twelve marts: seven dimensions, the fact and four bridges."""
         return {name: self.model(name) for name in MART_NAMES}
 
-    def build(self, folder: str, mode: str = "errorifexists") -> Warehouse:
+    def build(self, folder: str, mode: str = "errorifexists", parallel: int = 4) -> Warehouse:
         """Write every model under ``folder`` in dependency order; return the written warehouse.
 
         Staging is written once and every later model reads it back, so the
         raw text is parsed once. Keys are assigned afresh, and the fact and
-        bridges are always rebuilt together with their dimensions.
+        bridges are always rebuilt together with their dimensions. Models of
+        one dependency level are independent, so their write jobs are
+        submitted together (up to ``parallel`` at a time).
         """
         built = Warehouse(self.raw, self.condition_map)
-        for name in MODEL_ORDER:
-            df = built.model(name)
-            path = f"{folder.rstrip('/')}/{name}"
-            df.write.mode(mode).parquet(path)
-            built._tables[name] = self.spark.read.parquet(path)
+        root = folder.rstrip("/")
+
+        def write(name: str) -> tuple[str, DataFrame]:
+            path = f"{root}/{name}"
+            built.model(name).write.mode(mode).parquet(path)
+            return name, self.spark.read.parquet(path)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for level in BUILD_LEVELS:
+                # Models of one level only read tables of earlier levels, already written.
+                for name, table in pool.map(write, level):
+                    built._tables[name] = table
         return built
 
     def row_counts(self, names: list[str] | None = None) -> DataFrame:
