@@ -145,7 +145,7 @@ def build_trial_warehouse(spark, folder):
 
 
 def export_marts(spark, folder):
-    return build.export_mart_folders(warehouse(spark, folder), fresh_dir(spark, "marts"))
+    return build.export_mart_folders(built_warehouse(spark, folder), fresh_dir(spark, "marts"))
 
 
 def exploration_report_pack(spark, folder):

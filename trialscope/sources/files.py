@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,11 +81,16 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
     raise ValueError(f"unknown kind {kind!r}")
 
 
-def export_marts(marts: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each mart to its own Parquet folder named after it, replacing earlier contents."""
-    paths = {}
-    for name, df in marts.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+def export_marts(marts: Mapping[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+    """Write each mart to its own Parquet folder named after it, replacing earlier contents.
+
+    The marts are independent, so their write jobs are submitted together.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in marts}
+
+    def write(name: str) -> None:
+        marts[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, marts))
     return paths
