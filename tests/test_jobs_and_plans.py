@@ -39,7 +39,7 @@ def test_plans_have_no_python_or_cartesian_steps(spark, sf001, name, capsys):
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001, capsys):
-    plan = _plan(jobs.brg_trial_phase(spark, sf001), capsys)
+    plan = _plan(jobs.warehouse(spark, sf001).brg_phase, capsys)
     assert "ReadSchema: struct<nct_id:string,phases:string>" in plan
     assert "IsNotNull(phases)" in plan
 
