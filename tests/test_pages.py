@@ -168,3 +168,19 @@ def test_run_progress_counts_each_file_once(spark, data_root):
             broken[key] += 1
     want = [(k[0], k[1], n, broken[k], studies[k]) for k, n in expected.items()]
     assert spark_rows(got) == normalized(want)
+
+
+def test_uncommitted_attempts_are_ignored(spark):
+    from trialscope.streaming.ingest import BatchStore
+
+    store = BatchStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    rows = "x bigint, batch bigint, attempt string"
+    first, crashed, retried = store.new_attempt(), store.new_attempt(), store.new_attempt()
+    store.write("t", 0, first, spark.createDataFrame([(1,)], "x bigint"))
+    store.commit(0, first)
+    # A made-up attempt at batch 1 that stopped before its commit, then the redone attempt.
+    store.write("t", 1, crashed, spark.createDataFrame([(99,)], "x bigint"))
+    store.write("t", 1, retried, spark.createDataFrame([(2,)], "x bigint"))
+    store.commit(1, retried)
+    assert sorted(tuple(r) for r in store.read("t", rows).select("x", "batch").collect()) == [(1, 0), (2, 1)]
+    assert [tuple(r) for r in store.read("t", rows, before=1).select("x").collect()] == [(1,)]

@@ -70,26 +70,29 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 
 
 def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
-    """Publish a model as a temporary view, or as a Parquet table at ``path``."""
+    """Publish a model as a temporary view, or as a new Parquet table at ``path``."""
     if kind == "view":
         df.createOrReplaceTempView(name)
         return df
     if kind == "table":
         if path is None:
             raise ValueError("a table needs a path")
-        return write_table(df, path, mode="overwrite")
+        return write_table(df, path)
     raise ValueError(f"unknown kind {kind!r}")
 
 
 def export_marts(marts: Mapping[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
-    """Write each mart to its own Parquet folder named after it, replacing earlier contents.
+    """Write each mart to its own Parquet folder named after it, inside a new export ``folder``.
 
-    The marts are independent, so their write jobs are submitted together.
+    An export never deletes: each run writes a new export folder, and the
+    dashboard is pointed at the newest one, which replaces the previous
+    export without touching it. The marts are independent, so their write
+    jobs are submitted together.
     """
     paths = {name: f"{folder.rstrip('/')}/{name}" for name in marts}
 
     def write(name: str) -> None:
-        marts[name].write.mode("overwrite").parquet(paths[name])
+        marts[name].write.mode("errorifexists").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(write, marts))

@@ -9,17 +9,25 @@ Each micro-batch keeps a page ledger: the accepted (run, page) landings.
 A page's earliest valid landing by ``fetched_at``, then ``file_id`` wins,
 whatever order files arrive in; a later file that lands the same page again
 adds nothing, and an earlier-fetched landing that arrives late replaces the
-one accepted before. Every output of a batch goes to folders named after the
-batch id and is overwritten if the batch is redone after a failure, so a
-restart never appends a page twice.
+one accepted before.
+
+Storage is append-only. Every attempt at a batch writes its outputs to
+folders of its own (``<table>/batch=<id>/attempt=<tag>``) and then a commit
+marker; readers take, per batch, the latest committed attempt. A batch that
+is redone after a stop therefore never mixes with, or deletes, the output of
+an earlier attempt, and a restart never counts a page twice.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from trialscope.sources.pages import (
     PAGE_KEYS,
@@ -32,7 +40,8 @@ from trialscope.sources.pages import (
 )
 from trialscope.sources.schemas import PAGE_FILES_SCHEMA, RAW_NAMES, RAW_SCHEMA
 
-LEDGER_SCHEMA = "run_id bigint, page_number int, fetched_at timestamp, file_id bigint, batch bigint"
+LEDGER_SCHEMA = "run_id bigint, page_number int, fetched_at timestamp, file_id bigint, batch bigint, attempt string"
+COMMIT_SCHEMA = "committed_at timestamp, batch bigint, attempt string"
 
 
 def page_file_stream(
@@ -50,7 +59,7 @@ def page_file_stream(
     return reader.parquet(source)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` before its first write."""
     try:
         return spark.read.parquet(path)
@@ -60,6 +69,74 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+class BatchStore:
+    """Append-only tables written per micro-batch attempt, with a commit log.
+
+    ``write(table, batch, attempt, df)`` stores one attempt's output;
+    ``commit(batch, attempt)`` marks it complete; ``read(table)`` returns the
+    rows of the latest committed attempt of every batch, with ``batch``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    @staticmethod
+    def new_attempt() -> str:
+        """A tag that sorts by creation time and never repeats."""
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def path(self, table: str, batch: int | None = None, attempt: str | None = None) -> str:
+        p = f"{self.folder}/{table}"
+        if batch is not None:
+            p += f"/batch={batch}"
+            if attempt is not None:
+                p += f"/attempt={attempt}"
+        return p
+
+    def write(self, table: str, batch: int, attempt: str, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(self.path(table, batch, attempt))
+
+    def commit(self, batch: int, attempt: str) -> None:
+        marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+        marker.write.mode("errorifexists").parquet(self.path("commits", batch, attempt))
+
+    def committed(self, before: int | None = None) -> DataFrame:
+        """The latest committed attempt of each batch (optionally of batches before ``before``)."""
+        log = read_or_empty(self.spark, self.path("commits"), COMMIT_SCHEMA)
+        if before is not None:
+            log = log.filter(F.col("batch") < before)
+        return log.groupBy("batch").agg(F.max(F.col("attempt").cast("string")).alias("attempt"))
+
+    def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
+        """Rows of the latest committed attempt of every batch (before ``before``), with ``batch``."""
+        rows = read_or_empty(self.spark, self.path(table), schema)
+        rows = rows.withColumn("attempt", F.col("attempt").cast("string"))
+        if before is not None:
+            rows = rows.filter(F.col("batch") < before)
+        # One commit row per batch: the log is as long as the number of batches.
+        return rows.join(F.broadcast(self.committed(before)), ["batch", "attempt"], "left_semi").drop("attempt")
+
+    def read_attempt(self, table: str, batch: int, attempt: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table, batch, attempt))
+
+
+def _raw_ddl() -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+
+
+ROWS_SCHEMA = (
+    _raw_ddl()
+    + ", run_id bigint, page_number int, fetched_at timestamp, file_id bigint, last_update_date date,"
+    + " batch bigint, attempt string"
+)
+DELTA_SCHEMA = "overall_status string, delta bigint, batch bigint, attempt string"
+QUARANTINE_SCHEMA = (
+    "file_id bigint, run_id bigint, page_number int, fetched_at timestamp, http_status int, reason string,"
+    " batch bigint, attempt string"
+)
+
+
 class PageIngest:
     """The batch logic of the page stream and the tables it keeps under ``folder``.
 
@@ -71,86 +148,71 @@ class PageIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def _path(self, table: str, batch_id: int | None = None) -> str:
-        base = f"{self.folder}/{table}"
-        return base if batch_id is None else f"{base}/batch={batch_id}"
+        self.store = BatchStore(spark, folder)
 
     def winners(self, before: int | None = None) -> DataFrame:
         """The current landing per page: the earliest accepted one (optionally before a batch)."""
-        ledger = _read_or_empty(self.spark, self._path("ledger"), LEDGER_SCHEMA)
-        if before is not None:
-            ledger = ledger.filter(F.col("batch") < before)
+        ledger = self.store.read("ledger", LEDGER_SCHEMA, before)
         return ledger.groupBy(*PAGE_KEYS).agg(F.min(F.struct("fetched_at", "file_id")).alias("_win")).select(
             *PAGE_KEYS, F.col("_win.fetched_at").alias("fetched_at"), F.col("_win.file_id").alias("file_id")
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of landed files."""
+        """Handle one micro-batch of landed files, then commit it."""
+        attempt = self.store.new_attempt()
         parsed = parse_pages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            quarantine(parsed).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-            candidates = earliest_landings(parsed)
+            self.store.write("quarantine", batch_id, attempt, quarantine(parsed))
             current = self.winners(before=batch_id).select(
                 *PAGE_KEYS, F.col("fetched_at").alias("_cur_at"), F.col("file_id").alias("_cur_id")
             )
-            judged = candidates.join(current, PAGE_KEYS, "left")
+            judged = earliest_landings(parsed).join(current, PAGE_KEYS, "left")
             better = F.col("_cur_id").isNull() | (
                 F.struct("fetched_at", "file_id") < F.struct(F.col("_cur_at"), F.col("_cur_id"))
             )
             accepted = judged.filter(better).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                accepted.select(*PAGE_KEYS, "fetched_at", "file_id").write.mode("overwrite").parquet(
-                    self._path("ledger", batch_id)
-                )
+                self.store.write("ledger", batch_id, attempt, accepted.select(*PAGE_KEYS, "fetched_at", "file_id"))
                 studies = explode_studies(accepted, keep=["run_id", "page_number", "fetched_at", "file_id"])
                 rows = flatten_studies(
                     studies.withColumn("last_update_date", last_update_date(F.col("study"))),
                     keep=["run_id", "page_number", "fetched_at", "file_id", "last_update_date"],
                 )
-                rows.write.mode("overwrite").parquet(self._path("rows", batch_id))
+                self.store.write("rows", batch_id, attempt, rows)
                 replaced = accepted.filter(F.col("_cur_id").isNotNull()).select(F.col("_cur_id").alias("file_id"))
-                self._write_status_delta(batch_id, replaced)
+                self._write_status_delta(batch_id, attempt, replaced)
             finally:
                 accepted.unpersist()
         finally:
             parsed.unpersist()
+        self.store.commit(batch_id, attempt)
 
-    def _write_status_delta(self, batch_id: int, replaced: DataFrame) -> None:
+    def _write_status_delta(self, batch_id: int, attempt: str, replaced: DataFrame) -> None:
         """Studies added by this batch, minus those of the landings it replaced.
 
         Only the earlier batches that hold a replaced landing are read back:
         the ledger names them, and the rows table is partitioned by batch.
         """
         added = (
-            self.spark.read.parquet(self._path("rows", batch_id))
+            self.store.read_attempt("rows", batch_id, attempt)
             .groupBy("overall_status")
             .agg(F.count(F.lit(1)).alias("delta"))
         )
-        parts = [added]
-        ledger = _read_or_empty(self.spark, self._path("ledger"), LEDGER_SCHEMA).filter(F.col("batch") < batch_id)
-        touched = [
-            r[0] for r in ledger.join(replaced, "file_id", "left_semi").select("batch").distinct().collect()
-        ]
+        ledger = self.store.read("ledger", LEDGER_SCHEMA, before=batch_id)
+        touched = [r[0] for r in ledger.join(replaced, "file_id", "left_semi").select("batch").distinct().collect()]
+        out = added
         if touched:
-            prior = self.spark.read.parquet(self._path("rows")).filter(F.col("batch").isin(touched))
-            parts.append(
+            prior = self.store.read("rows", ROWS_SCHEMA, before=batch_id).filter(F.col("batch").isin(touched))
+            out = out.unionByName(
                 prior.join(replaced, "file_id", "left_semi")
                 .groupBy("overall_status")
                 .agg((-F.count(F.lit(1))).alias("delta"))
             )
-        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        out.write.mode("overwrite").parquet(self._path("status_delta", batch_id))
-
-    @staticmethod
-    def _rows_schema() -> str:
-        raw = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
-        return raw + ", run_id bigint, page_number int, fetched_at timestamp, file_id bigint, last_update_date date"
+        self.store.write("status_delta", batch_id, attempt, out)
 
     def page_rows(self) -> DataFrame:
         """Studies of the winning landing of every page, with version facts."""
-        rows = _read_or_empty(self.spark, self._path("rows"), self._rows_schema())
+        rows = self.store.read("rows", ROWS_SCHEMA)
         win = self.winners().select("file_id")
         return rows.join(win, "file_id", "left_semi").drop("batch")
 
@@ -160,7 +222,7 @@ class PageIngest:
 
     def status_counts(self) -> DataFrame:
         """Running studies per status, summed over all batches' deltas."""
-        deltas = _read_or_empty(self.spark, self._path("status_delta"), "overall_status string, delta bigint, batch bigint")
+        deltas = self.store.read("status_delta", DELTA_SCHEMA)
         return (
             deltas.groupBy("overall_status")
             .agg(F.sum("delta").cast("long").alias("n_studies"))
@@ -168,14 +230,16 @@ class PageIngest:
         )
 
     def quarantined(self) -> DataFrame:
-        return _read_or_empty(
-            self.spark,
-            self._path("quarantine"),
-            "file_id bigint, run_id bigint, page_number int, fetched_at timestamp, http_status int, reason string",
-        ).drop("batch")
-
-    def run(self, source: str, checkpoint: str, glob: str | None = None, max_files_per_trigger: int | None = None,
-            after_batch=None) -> None:
+        return self.store.read("quarantine", QUARANTINE_SCHEMA).drop("batch")
+
+    def run(
+        self,
+        source: str,
+        checkpoint: str,
+        glob: str | None = None,
+        max_files_per_trigger: int | None = None,
+        after_batch: Callable[[int], None] | None = None,
+    ) -> None:
         """Process every file of ``source`` not yet seen by ``checkpoint``, then stop."""
         stream = page_file_stream(self.spark, source, glob, max_files_per_trigger)
 
@@ -204,8 +268,10 @@ def run_progress(
 
     A stateful streaming aggregation over hour windows, emitted in update
     mode. No watermark: files landing days late still count in their own
-    hour. Its state holds one row per (run, hour), and lives in the
-    checkpoint, so a restart resumes the counts without counting a file twice.
+    hour. Its state holds one row per (run, hour) and lives in the
+    checkpoint, so a restart resumes the counts without counting a file
+    twice. Each batch's updated rows are stored append-only; the result is
+    the newest committed value of every (run, hour).
     """
     parsed = parse_pages(page_file_stream(spark, source, glob, max_files_per_trigger))
     hourly = parsed.groupBy("run_id", F.window("fetched_at", "1 hour").alias("w")).agg(
@@ -213,12 +279,17 @@ def run_progress(
         F.count_if(~F.col("valid")).alias("n_broken"),
         F.sum(F.when(F.col("valid"), F.size("page.studies")).otherwise(0)).cast("long").alias("n_studies"),
     )
-    updates = f"{folder.rstrip('/')}/updates"
+    store = BatchStore(spark, f"{folder.rstrip('/')}/tables")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "run_id", F.col("w.start").alias("window_start"), "n_files", "n_broken", "n_studies"
-        ).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
+        attempt = store.new_attempt()
+        store.write(
+            "updates",
+            batch_id,
+            attempt,
+            batch.select("run_id", F.col("w.start").alias("window_start"), "n_files", "n_broken", "n_studies"),
+        )
+        store.commit(batch_id, attempt)
 
     q = (
         hourly.writeStream.outputMode("update")
@@ -228,8 +299,11 @@ def run_progress(
         .start()
     )
     q.awaitTermination()
-    schema = "run_id bigint, window_start timestamp, n_files bigint, n_broken bigint, n_studies bigint, batch int"
-    latest = _read_or_empty(spark, updates, schema).groupBy("run_id", "window_start").agg(
+    schema = (
+        "run_id bigint, window_start timestamp, n_files bigint, n_broken bigint, n_studies bigint,"
+        " batch bigint, attempt string"
+    )
+    latest = store.read("updates", schema).groupBy("run_id", "window_start").agg(
         F.max_by(F.struct("n_files", "n_broken", "n_studies"), "batch").alias("v")
     )
     return latest.select("run_id", "window_start", "v.n_files", "v.n_broken", "v.n_studies")

@@ -1,23 +1,22 @@
 """Incremental warehouse refresh driven by the page stream.
 
-Each micro-batch of newly landed page files is added to the page ledger,
-the page versions are merged into the raw records, and the warehouse is
-rebuilt from the merged records. Dense keys follow a global order, so they
-may shift when members are added; dimensions, fact and bridges are therefore
-rebuilt together. Every batch writes to folders named after its batch id, so
-a batch redone after a stop overwrites its own partial output and a restart
-resumes with the next unseen file.
+A run feeds every page file not yet seen into the page ledger (a resumable
+stream, see ``ingest``), merges the page versions into the raw records, and
+rebuilds the warehouse from the merged records. Dense keys follow a global
+order, so they may shift when members are added; dimensions, fact and
+bridges are therefore rebuilt together, in dependency order. Each rebuild
+goes to a new version folder, so a run that stops half-way leaves earlier
+versions untouched and the next run simply builds again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trialscope.plans.landing import upsert_records
 from trialscope.plans.warehouse import Warehouse
 from trialscope.sources.schemas import RAW_NAMES
-from trialscope.streaming.ingest import PageIngest
+from trialscope.streaming.ingest import BatchStore, PageIngest
 
 
 def refresh_warehouse(
@@ -29,25 +28,13 @@ def refresh_warehouse(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process unseen page files, merge and rebuild; return ``model``, ``row_count`` of the latest build."""
+    """Process unseen page files, merge and rebuild; return ``model``, ``row_count`` of the new build."""
     folder = folder.rstrip("/")
     ingest = PageIngest(spark, f"{folder}/pages")
-
-    def rebuild(batch_id: int) -> None:
-        records_path = f"{folder}/records/batch={batch_id}"
-        upsert_records(extract, ingest.page_rows()).write.mode("overwrite").parquet(records_path)
-        records = spark.read.parquet(records_path).select(RAW_NAMES)
-        built = Warehouse(records, condition_map).build(f"{folder}/warehouse/batch={batch_id}", mode="overwrite")
-        built.row_counts().write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
-
-    ingest.run(source, f"{folder}/checkpoint", glob, max_files_per_trigger, after_batch=rebuild)
-    counts = spark.read.parquet(f"{folder}/counts")
-    latest = counts.select(F.max("batch")).scalar()
-    return counts.filter(F.col("batch") == latest).select("model", "row_count")
-
-
-def latest_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged raw records of the latest refresh batch under ``folder``."""
-    records = spark.read.parquet(f"{folder.rstrip('/')}/records")
-    latest = records.select(F.max("batch")).scalar()
-    return records.filter(F.col("batch") == latest).drop("batch")
+    ingest.run(source, f"{folder}/checkpoint", glob, max_files_per_trigger)
+    version = BatchStore.new_attempt()
+    records_path = f"{folder}/records/version={version}"
+    upsert_records(extract, ingest.page_rows()).write.mode("errorifexists").parquet(records_path)
+    records = spark.read.parquet(records_path).select(RAW_NAMES)
+    built = Warehouse(records, condition_map).build(f"{folder}/warehouse/version={version}")
+    return built.row_counts()
