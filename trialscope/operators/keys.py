@@ -34,18 +34,18 @@ def with_dense_key(
     """Number the rows of ``df`` 1, 2, ... in ``order_by`` order as column ``name``.
 
     Rows equal in every sort key take consecutive numbers in either order.
+    ``partitions`` fixes the number of ranges; by default Spark sizes them.
     The range-partitioned members are checkpointed to the shared checkpoint
     folder first, so the local numbers and the per-range counts come from one
     fixed partitioning even if an executor is lost and work is redone.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order_by)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Without a fixed count, adaptive execution merges neighbouring small
+    # ranges, so a ten-member dimension becomes one range and a large one
+    # keeps many; merged ranges stay contiguous and in order.
+    split = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    ranged = split.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     counts = sorted(
         (r["_range"], r["n"]) for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()
     )
