@@ -84,3 +84,34 @@ def test_factor_effects_cover_each_factor(spark, data_root):
     got = jobs.abandonment_factor_effects(spark, os.path.join(data_root, "sf0.01"))
     factors = {r[0] for r in got.select("factor").distinct().collect()}
     assert {"phase", "sponsor_class", "size", "intervention", "country"} <= factors
+
+
+def test_duration_quantiles_rank_within_one_percent(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    values = {}
+    for label, d in duck(folder).execute(
+        _warehouse_sql(
+            "select sp.sponsor_class_label, f.duration_days from reported f join dim_sponsor sp on sp.sponsor_id = f.sponsor_id "
+            "where f.is_completed and f.duration_days is not null "
+            "and sp.lead_sponsor_class in ('INDUSTRY', 'NIH', 'OTHER', 'OTHER_GOV', 'NETWORK', 'FED', 'INDIV')"
+        )
+    ).fetchall():
+        values.setdefault(label, []).append(d)
+    got = {r["sponsor_class_label"]: r for r in jobs.duration_quantiles_by_sponsor_class(spark, folder).collect()}
+    assert set(got) == set(values)
+    for label, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[label]["n_trials"] == n
+        for q, col in ((0.5, "p50_days"), (0.9, "p90_days")):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == got[label][col]]
+            assert ranks and any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_small_trials_raise_the_odds_of_abandonment(spark, data_root):
+    effects = {
+        (r["factor"], r["level"]): r["odds_ratio"]
+        for r in jobs.abandonment_factor_effects(spark, os.path.join(data_root, "sf0.1")).collect()
+    }
+    assert effects[("size", "<50")] > 1.0
+    assert effects[("size", "<50")] > effects[("size", "1000+")]
