@@ -184,3 +184,22 @@ def test_uncommitted_attempts_are_ignored(spark):
     store.commit(1, retried)
     assert sorted(tuple(r) for r in store.read("t", rows).select("x", "batch").collect()) == [(1, 0), (2, 1)]
     assert [tuple(r) for r in store.read("t", rows, before=1).select("x").collect()] == [(1,)]
+
+
+def test_pages_landed_as_json_files(spark, data_root):
+    from trialscope.sources import read_study_pages
+
+    folder = os.path.join(data_root, "sf0.01")
+    files = ref.load_files(folder)
+    chosen = ref.chosen_files(files)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rec in chosen:
+        with open(os.path.join(out, f"page-{rec['file_id']}.json"), "w", encoding="utf-8") as f:
+            f.write(rec["body"])
+    # One broken landing, as a made-up truncated file for the test.
+    broken = next((r for r in files if r["http_status"] == 200 and not ref.valid(r)), None)
+    if broken is not None:
+        with open(os.path.join(out, "page-broken.json"), "w", encoding="utf-8") as f:
+            f.write(broken["body"])
+    got = read_study_pages(spark, out)
+    assert spark_rows(got) == _expected_raw(folder)

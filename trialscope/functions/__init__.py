@@ -3,6 +3,7 @@
 from trialscope.functions.codes import band, decode, flag_in
 from trialscope.functions.dates import (
     date_shape,
+    date_spine,
     days_between,
     null_outside,
     parse_partial_date,
@@ -12,6 +13,7 @@ from trialscope.functions.rates import outcome_aggs, pct, rate_columns
 from trialscope.functions.text import (
     SPACE_CHARS,
     blank_to_null,
+    excludes_text,
     fingerprint,
     json_string,
     json_string_array,
@@ -26,8 +28,10 @@ __all__ = [
     "band",
     "blank_to_null",
     "date_shape",
+    "date_spine",
     "days_between",
     "decode",
+    "excludes_text",
     "fingerprint",
     "flag_in",
     "json_string",

@@ -54,3 +54,8 @@ def null_outside(c: Column, lo: dt.date = STUDY_WINDOW[0], hi: dt.date = STUDY_W
 def days_between(start: Column, end: Column) -> Column:
     """Signed whole days from ``start`` to ``end``; NULL when either is NULL."""
     return F.datediff(end, start).cast("long")
+
+
+def date_spine(spark, lo: dt.date, hi: dt.date, name: str = "date_id"):
+    """Every day from ``lo`` to ``hi`` inclusive, one row each."""
+    return spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(name))

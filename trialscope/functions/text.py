@@ -42,6 +42,11 @@ def non_empty(c: Column) -> Column:
     return c.isNotNull() & ~c.isin("", "[]")
 
 
+def excludes_text(c: Column, needle: str) -> Column:
+    """Predicate: ``c`` does not contain ``needle``, ignoring case."""
+    return ~F.lower(c).contains(needle.lower())
+
+
 def fingerprint(c: Column) -> Column:
     """Lower-cased name with every character other than a-z and 0-9 removed."""
     return F.regexp_replace(F.lower(c), "[^a-z0-9]", "")

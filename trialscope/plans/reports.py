@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.codes import band
-from trialscope.functions.text import trim_spaces
+from trialscope.functions.text import excludes_text, trim_spaces
 from trialscope.operators.aggregates import RATE_NAMES, outcome_rates, top_k, with_share
 from trialscope.operators.joins import sized
 from trialscope.plans.warehouse import LABELLED_SPONSOR_CLASSES, Warehouse, trial_outcomes
@@ -109,7 +109,7 @@ def rates_by_enrollment_band(wh: Warehouse) -> DataFrame:
 
 def rates_by_condition(wh: Warehouse, min_total: int = 1000, k: int = 5) -> DataFrame:
     """Top-``k`` canonical conditions by volume, healthy-volunteer groups excluded."""
-    cond = wh.brg_condition.filter(~F.lower(F.col("condition_name")).contains("healthy"))
+    cond = wh.brg_condition.filter(excludes_text(F.col("condition_name"), "healthy"))
     rows = cond.join(trial_outcomes(wh.fact), "nct_id").withColumnRenamed("condition_name", "condition")
     out = _weighted(rows, ["condition"], min_total=min_total)
     return top_k(out, k, "total", "condition").select("condition", *RATE_NAMES)

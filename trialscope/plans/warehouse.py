@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.functions.codes import decode, flag_in
-from trialscope.functions.dates import STUDY_WINDOW, days_between, null_outside, parse_partial_date
+from trialscope.functions.dates import STUDY_WINDOW, date_spine, days_between, null_outside, parse_partial_date
 from trialscope.functions.text import trim_spaces
 from trialscope.operators.explode import explode_delimited, explode_json_array
 from trialscope.operators.joins import build_bridge, sized
@@ -129,7 +129,7 @@ def int_condition_normalized(raw: DataFrame, condition_map: DataFrame, map_rows:
 
 def dim_date(spark: SparkSession, lo: dt.date = CALENDAR[0], hi: dt.date = CALENDAR[1]) -> DataFrame:
     """One row per day from ``lo`` to ``hi`` inclusive, with calendar attributes."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date_id"))
+    days = date_spine(spark, lo, hi)
     d = F.col("date_id")
     dow = F.dayofweek(d) - 1
     return days.select(

@@ -16,6 +16,7 @@ from trialscope.sources.pages import (
     last_update_date,
     parse_pages,
     quarantine,
+    read_study_pages,
     study_columns,
 )
 from trialscope.sources.schemas import (
@@ -55,6 +56,7 @@ __all__ = [
     "read_mapping_csv",
     "read_page_files",
     "read_raw_csv",
+    "read_study_pages",
     "read_trial_extract",
     "shared_root",
     "study_columns",

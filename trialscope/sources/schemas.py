@@ -84,6 +84,7 @@ STUDY_DDL = (
     "dispositionTypeCode: string, dispositionDescription: string, dispositionDate: string>>>"
     ">>"
 )
+PAGE_FIELDS_DDL = f"studies array<{STUDY_DDL}>, totalCount bigint, nextPageToken string"
 PAGE_DDL = f"struct<studies: array<{STUDY_DDL}>, totalCount: bigint, nextPageToken: string>"
 
 # Disposition events as carried in the flat table's JSON text.
