@@ -65,18 +65,21 @@ def input_version(spark: SparkSession, folder: str, names: tuple[str, ...] = ("t
 
 
 def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The star schema over the folder's tables, written once per input version and session.
+    """The star schema over the folder's tables, each model written on first use.
 
-    Reports and checks read the written models, as a data team reads its
-    built marts: the raw text is parsed and the dimension keys assigned once,
-    not once per report. A change to any input file changes the fingerprint
-    and triggers a fresh build.
+    Reports and checks read written models, as a data team reads its built
+    marts: the raw text is parsed and each dimension keyed once per input
+    version and session, not once per report, and a report computes only the
+    models it needs. A change to any input file changes the fingerprint and
+    starts a new store.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), input_version(spark, folder))
     with _BUILT_LOCK:
         built = _BUILT.get(key)
         if built is None:
-            built = warehouse(spark, folder).build(fresh_dir(spark, "warehouse_build"))
+            built = Warehouse(
+                extract(spark, folder), condition_map(spark, folder), store=fresh_dir(spark, "warehouse_store")
+            )
             _BUILT[key] = built
     return built
 

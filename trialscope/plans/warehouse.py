@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -342,7 +343,10 @@ class Warehouse:
 
     ``tables`` may supply already written models by name; they are used in
     place of recomputation. Dimension row counts, known exactly from key
-    assignment, decide which lookups broadcast.
+    assignment, decide which lookups broadcast. With ``store`` set, each
+    model is written below that folder the first time anything asks for it
+    and read back from there afterwards, so a model is computed once however
+    many reports use it, and only the models some report needs are computed.
     """
 
     def __init__(
@@ -351,25 +355,36 @@ class Warehouse:
         condition_map: DataFrame,
         tables: Mapping[str, DataFrame] | None = None,
         sizes: Mapping[str, int] | None = None,
+        store: str | None = None,
     ):
         self.raw = raw
         self.condition_map = condition_map
         self.spark = raw.sparkSession
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self._sizes: dict[str, int] = dict(sizes or {})
+        self._store = store.rstrip("/") if store else None
+        self._lock = threading.RLock()
+
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        if self._store is None:
+            return df
+        path = f"{self._store}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     # Keyed models return their row count with the frame.
     def _keyed(self, name: str, make: Callable[[], Keyed]) -> Keyed:
-        if name in self._tables:
+        with self._lock:
+            if name not in self._tables:
+                k = make()
+                self._tables[name], self._sizes[name] = self._kept(name, k.df), k.rows
             return Keyed(self._tables[name], self._sizes.get(name))
-        k = make()
-        self._tables[name], self._sizes[name] = k.df, k.rows
-        return k
 
     def _plain(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = make()
-        return self._tables[name]
+        with self._lock:
+            if name not in self._tables:
+                self._tables[name] = self._kept(name, make())
+            return self._tables[name]
 
     @property
     def stg(self) -> DataFrame:
