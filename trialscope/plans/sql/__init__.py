@@ -2,24 +2,28 @@
 
 Each ``<query>.sql`` file is a statement over the input tables registered as
 views named ``trial_extract``, ``condition_map`` and ``registry_pages``.
-The shared ``warehouse.sql`` prefix defines the star schema as common table
-expressions; a file starting with ``-- uses: warehouse`` is appended to it.
-Tests compare each query with its statement.
+Two shared prefixes define common table expressions: ``warehouse.sql`` the
+star schema, ``pages.sql`` the landing of result pages. A file whose first
+line is ``-- uses: <prefix>`` is appended to that prefix. Tests compare each
+query with its statement.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_PREFIX_MARK = "-- uses: warehouse"
+_PREFIX_MARK = "-- uses: "
+PREFIXES = ("warehouse", "pages")
 
 
 def statement(name: str) -> str:
     """The complete reference statement of query ``name``."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     if text.startswith(_PREFIX_MARK):
-        prefix = resources.files(__package__).joinpath("warehouse.sql").read_text(encoding="utf-8")
-        return prefix.rstrip() + "\n" + text[len(_PREFIX_MARK):].lstrip("\n")
+        first, _, rest = text.partition("\n")
+        prefix_name = first[len(_PREFIX_MARK):].strip()
+        prefix = resources.files(__package__).joinpath(f"{prefix_name}.sql").read_text(encoding="utf-8")
+        return prefix.rstrip() + "\n" + rest.lstrip("\n")
     return text
 
 
@@ -28,6 +32,6 @@ def reference_statements() -> dict[str, str]:
     names = sorted(
         p.name[:-4]
         for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name != "warehouse.sql"
+        if p.name.endswith(".sql") and p.name[:-4] not in PREFIXES
     )
     return {n: statement(n) for n in names}
