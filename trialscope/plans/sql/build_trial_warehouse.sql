@@ -1,0 +1,28 @@
+-- uses: warehouse
+select 'stg_trials' as model, count(*) as row_count from stg_trials
+union all
+select 'int_condition_normalized' as model, count(*) as row_count from int_condition_normalized
+union all
+select 'dim_date' as model, count(*) as row_count from dim_date
+union all
+select 'dim_status' as model, count(*) as row_count from dim_status
+union all
+select 'dim_phase' as model, count(*) as row_count from dim_phase
+union all
+select 'dim_sponsor' as model, count(*) as row_count from dim_sponsor
+union all
+select 'dim_condition' as model, count(*) as row_count from dim_condition
+union all
+select 'dim_country' as model, count(*) as row_count from dim_country
+union all
+select 'dim_intervention_type' as model, count(*) as row_count from dim_intervention_type
+union all
+select 'fct_trials' as model, count(*) as row_count from fct_trials
+union all
+select 'brg_trial_phase' as model, count(*) as row_count from brg_trial_phase
+union all
+select 'brg_trial_condition' as model, count(*) as row_count from brg_trial_condition
+union all
+select 'brg_trial_country' as model, count(*) as row_count from brg_trial_country
+union all
+select 'brg_trial_intervention' as model, count(*) as row_count from brg_trial_intervention

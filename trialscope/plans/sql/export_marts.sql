@@ -1,0 +1,24 @@
+-- uses: warehouse
+select 'dim_date' as mart, count(*) as row_count from dim_date
+union all
+select 'dim_status' as mart, count(*) as row_count from dim_status
+union all
+select 'dim_phase' as mart, count(*) as row_count from dim_phase
+union all
+select 'dim_sponsor' as mart, count(*) as row_count from dim_sponsor
+union all
+select 'dim_condition' as mart, count(*) as row_count from dim_condition
+union all
+select 'dim_country' as mart, count(*) as row_count from dim_country
+union all
+select 'dim_intervention_type' as mart, count(*) as row_count from dim_intervention_type
+union all
+select 'fct_trials' as mart, count(*) as row_count from fct_trials
+union all
+select 'brg_trial_phase' as mart, count(*) as row_count from brg_trial_phase
+union all
+select 'brg_trial_condition' as mart, count(*) as row_count from brg_trial_condition
+union all
+select 'brg_trial_country' as mart, count(*) as row_count from brg_trial_country
+union all
+select 'brg_trial_intervention' as mart, count(*) as row_count from brg_trial_intervention
