@@ -120,3 +120,32 @@ def test_raw_csv_round_trip_keeps_text(spark):
     assert back["brief_title"] == 'He said "no", twice then left '
     assert back["conditions"] == " Asthma " and back["countries"] == '["Côte", "Øre"]'
     assert back["official_title"] is None and back["is_fda_regulated_drug"] is False
+
+
+def test_seed_csv_round_trip_and_publish(spark, sf001):
+    from trialscope.operators import lookup
+    from trialscope.sources import publish, read_condition_map, read_mapping_csv, table_path
+
+    cmap = read_condition_map(spark, table_path(sf001, "condition_map"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cmap.write.option("header", True).option("quote", '"').option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(folder + "/seed")
+    back = read_mapping_csv(spark, folder + "/seed")
+    assert back.schema == cmap.schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cmap.collect()))
+    shown = publish(back, "condition_seed")
+    assert spark.table("condition_seed").count() == shown.count()
+    table = publish(back, "condition_seed", kind="table", path=folder + "/table")
+    assert table.count() == cmap.count()
+    with pytest.raises(Exception):
+        publish(back, "condition_seed", kind="table", path=folder + "/table")
+    looked = lookup(
+        spark.createDataFrame([("Kacor Diseases",), ("nothing like it",)], "condition_name_raw string"),
+        cmap.dropDuplicates(["condition_name_raw"]),
+        "condition_name_raw",
+        ["condition_name_normalized"],
+        dim_rows=cmap.count(),
+    )
+    got = dict(map(tuple, looked.collect()))
+    assert got["nothing like it"] is None and len(got) == 2

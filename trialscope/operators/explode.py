@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.functions.text import split_literal, trim_spaces
+from trialscope.functions.text import non_empty, split_literal, trim_spaces
 
 
 def explode_delimited(
@@ -40,7 +40,7 @@ def explode_json_array(
     keep = keep or []
     src = F.col(col)
     parsed = F.from_json(src, "array<string>", {"mode": "FAILFAST"})
-    return df.filter(src.isNotNull() & ~src.isin("", "[]")).select(
+    return df.filter(non_empty(src)).select(
         *keep, F.explode(parsed).alias(out)
     )
 
