@@ -87,303 +87,371 @@ def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 # --- warehouse models ---------------------------------------------------------
 
 
-def stg_trials(spark, folder):
+def stg_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging: the raw rows with the three study dates parsed (day or month precision) and nulled outside 2010-2024."""
     return built_warehouse(spark, folder).stg
 
 
-def int_condition_normalized(spark, folder):
+def int_condition_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct trimmed condition spellings with their canonical name from the map (one hop, exact match)."""
     return built_warehouse(spark, folder).condition_normalized
 
 
-def dim_status(spark, folder):
+def dim_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status dimension: each status code (NULL included) with a dense key, label and outcome flags."""
     return built_warehouse(spark, folder).status.df
 
 
-def dim_phase(spark, folder):
+def dim_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase dimension: distinct phase tokens with a dense key, label and main-phase flag."""
     return built_warehouse(spark, folder).phase.df
 
 
-def dim_sponsor(spark, folder):
+def dim_sponsor(spark: SparkSession, folder: str) -> DataFrame:
+    """Sponsor dimension: distinct (class, name) pairs with a dense key and class label."""
     return built_warehouse(spark, folder).sponsor.df
 
 
-def dim_condition(spark, folder):
+def dim_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Condition dimension: one row per raw spelling with its canonical name and a dense key."""
     return built_warehouse(spark, folder).condition.df
 
 
-def dim_country(spark, folder):
+def dim_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Country dimension: distinct trimmed site countries with a dense key."""
     return built_warehouse(spark, folder).country.df
 
 
-def dim_intervention_type(spark, folder):
+def dim_intervention_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Intervention type dimension: distinct trimmed types with a dense key."""
     return built_warehouse(spark, folder).intervention.df
 
 
-def dim_date(spark, folder):
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension: every day of 2010-2026 with its calendar attributes."""
     return built_warehouse(spark, folder).date
 
 
-def fct_trials(spark, folder):
+def fct_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Trial fact: each staged row with status key and flags, calendar keys, sponsor key and day counts."""
     return built_warehouse(spark, folder).fact
 
 
-def brg_trial_phase(spark, folder):
+def brg_trial_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from trials to phase members, one row per matching phase token."""
     return built_warehouse(spark, folder).brg_phase
 
 
-def brg_trial_condition(spark, folder):
+def brg_trial_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from trials to condition members, matched on the raw spelling, carrying the canonical name."""
     return built_warehouse(spark, folder).brg_condition
 
 
-def brg_trial_country(spark, folder):
+def brg_trial_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from trials to country members, one row per matching country element."""
     return built_warehouse(spark, folder).brg_country
 
 
-def brg_trial_intervention(spark, folder):
+def brg_trial_intervention(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from trials to intervention-type members, one row per matching element."""
     return built_warehouse(spark, folder).brg_intervention
 
 
-def build_trial_warehouse(spark, folder):
+def build_trial_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write all fourteen models afresh; one row per model with its row count."""
     return build.build_trial_warehouse(warehouse(spark, folder), fresh_dir(spark, "warehouse"))
 
 
-def export_marts(spark, folder):
+def export_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the twelve marts as Parquet folders of a new export; one row per mart with the rows read back."""
     return build.export_mart_folders(built_warehouse(spark, folder), fresh_dir(spark, "marts"))
 
 
-def exploration_report_pack(spark, folder):
+def exploration_report_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every notebook and dashboard report from the built warehouse; one row per report with its row count."""
     return build.exploration_report_pack(built_warehouse(spark, folder), fresh_dir(spark, "report_pack"))
 
 
 # --- reports --------------------------------------------------------------------
 
 
-def trial_overview(spark, folder):
+def trial_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures: reported trials, mean enrollment, mean duration of completed trials."""
     return reports.trial_overview(built_warehouse(spark, folder))
 
 
-def status_distribution(spark, folder):
+def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported trials per status label, largest first."""
     return reports.status_distribution(built_warehouse(spark, folder))
 
 
-def rates_by_phase(spark, folder):
+def rates_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion and abandonment rates per main phase; a trial in two phases counts in both."""
     return reports.rates_by_phase(built_warehouse(spark, folder))
 
 
-def rates_by_sponsor_class(spark, folder):
+def rates_by_sponsor_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates per labelled lead sponsor class, largest first."""
     return reports.rates_by_sponsor_class(built_warehouse(spark, folder))
 
 
-def rates_by_intervention(spark, folder):
+def rates_by_intervention(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates per intervention type, largest first."""
     return reports.rates_by_intervention(built_warehouse(spark, folder))
 
 
-def rates_by_enrollment_band(spark, folder):
+def rates_by_enrollment_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates per enrollment size band, smallest band first."""
     return reports.rates_by_enrollment_band(built_warehouse(spark, folder))
 
 
-def rates_by_condition(spark, folder):
+def rates_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates for the most frequent canonical conditions (healthy-volunteer groups excluded, minimum volume)."""
     return reports.rates_by_condition(built_warehouse(spark, folder))
 
 
-def rates_by_country(spark, folder):
+def rates_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates for the ten countries with most trials."""
     return reports.rates_by_country(built_warehouse(spark, folder))
 
 
-def global_kpis(spark, folder):
+def global_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall rates, over all reported trials and over concluded trials only."""
     return reports.global_kpis(built_warehouse(spark, folder))
 
 
-def rates_by_start_year(spark, folder):
+def rates_by_start_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and concluded-only rates per start year."""
     return reports.rates_by_start_year(built_warehouse(spark, folder))
 
 
-def country_share(spark, folder):
+def country_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries above a trial-count threshold with rates and their share of the countries shown."""
     return reports.country_share(built_warehouse(spark, folder))
 
 
-def rates_by_phase_and_sponsor_class(spark, folder):
+def rates_by_phase_and_sponsor_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates for each main phase crossed with each labelled sponsor class."""
     return reports.rates_by_phase_and_sponsor_class(built_warehouse(spark, folder))
 
 
-def rates_by_country_and_phase(spark, folder):
+def rates_by_country_and_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates for each country crossed with each main phase, above a minimum volume."""
     return reports.rates_by_country_and_phase(built_warehouse(spark, folder))
 
 
-def rates_by_start_year_and_phase(spark, folder):
+def rates_by_start_year_and_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates per start year and main phase."""
     return reports.rates_by_start_year_and_phase(built_warehouse(spark, folder))
 
 
-def sponsor_leaderboard(spark, folder):
+def sponsor_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates per individual lead sponsor with enough reported trials."""
     return reports.sponsor_leaderboard(built_warehouse(spark, folder))
 
 
-def rates_by_condition_and_country(spark, folder):
+def rates_by_condition_and_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates for each canonical condition crossed with each country, above a minimum volume."""
     return reports.rates_by_condition_and_country(built_warehouse(spark, folder))
 
 
-def duration_by_phase(spark, folder):
+def duration_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration statistics of completed trials per main phase."""
     return reports.duration_by_phase(built_warehouse(spark, folder))
 
 
-def reporting_lag_by_sponsor_class(spark, folder):
+def reporting_lag_by_sponsor_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from primary to final completion per labelled sponsor class."""
     return reports.reporting_lag_by_sponsor_class(built_warehouse(spark, folder))
 
 
-def enrollment_by_intervention(spark, folder):
+def enrollment_by_intervention(spark: SparkSession, folder: str) -> DataFrame:
+    """Trials, mean and largest enrollment per intervention type."""
     return reports.enrollment_by_intervention(built_warehouse(spark, folder))
 
 
-def trial_starts_by_month(spark, folder):
+def trial_starts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trials started, and of those completed, per calendar month."""
     return reports.trial_starts_by_month(built_warehouse(spark, folder))
 
 
-def rates_by_fda_regulation(spark, folder):
+def rates_by_fda_regulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates by drug and device regulation flags."""
     return reports.rates_by_fda_regulation(built_warehouse(spark, folder))
 
 
-def rates_by_country_count(spark, folder):
+def rates_by_country_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates by how many distinct countries a trial runs in."""
     return reports.rates_by_country_count(built_warehouse(spark, folder))
 
 
-def tie_out_status_counts(spark, folder):
+def tie_out_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact and raw trial counts per status, flagging every status whose counts differ."""
     return reports.tie_out_status_counts(built_warehouse(spark, folder))
 
 
-def approx_distinct_conditions_by_country(spark, folder):
+def approx_distinct_conditions_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct canonical conditions per site country."""
     return reports.approx_distinct_conditions_by_country(built_warehouse(spark, folder))
 
 
-def approx_enrollment_quantiles_by_phase(spark, folder):
+def approx_enrollment_quantiles_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of enrollment per main phase."""
     return reports.approx_enrollment_quantiles_by_phase(built_warehouse(spark, folder))
 
 
-def approx_top_conditions(spark, folder):
+def approx_top_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical conditions holding at least one percent of all trial-condition links."""
     return reports.approx_top_conditions(built_warehouse(spark, folder))
 
 
 # --- checks ---------------------------------------------------------------------
 
 
-def run_warehouse_checks(spark, folder):
+def run_warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The 45 data tests of the warehouse with each test's number of failing rows."""
     return checks.run_checks(built_warehouse(spark, folder))
 
 
-def orphan_keys(spark, folder):
+def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose key has no parent, for each referential-integrity test."""
     return checks.orphan_keys(built_warehouse(spark, folder))
 
 
-def null_fact_keys(spark, folder):
+def null_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows failing the not-null tests on status, sponsor and start-date keys."""
     return checks.null_fact_keys(built_warehouse(spark, folder))
 
 
-def negative_duration_trials(spark, folder):
+def negative_duration_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose completion lies before their start."""
     return checks.negative_duration_trials(built_warehouse(spark, folder))
 
 
-def negative_enrollment_trials(spark, folder):
+def negative_enrollment_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with a negative enrollment count."""
     return checks.negative_enrollment_trials(built_warehouse(spark, folder))
 
 
-def duplicate_trial_ids(spark, folder):
+def duplicate_trial_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry ids on more than one row, with their number of distinct versions."""
     return checks.duplicate_trial_ids(built_warehouse(spark, folder))
 
 
-def sponsor_key_collisions(spark, folder):
+def sponsor_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sponsor members sharing one join key, and the raw rows each such key multiplies."""
     return checks.sponsor_key_collisions(built_warehouse(spark, folder))
 
 
 # --- raw extract profiles and formats -------------------------------------------------
 
 
-def in_scope_studies(spark, folder):
+def in_scope_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Studies started 2010-2024 in at least one of phases I to IV."""
     return profiles.in_scope(extract(spark, folder))
 
 
-def scope_exclusion_report(spark, folder):
+def scope_exclusion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows counted by start-window outcome and main-phase membership."""
     return profiles.scope_exclusion_report(extract(spark, folder))
 
 
-def date_quality_profile(spark, folder):
+def date_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The three study date columns profiled by precision and validity."""
     return profiles.date_quality_profile(extract(spark, folder))
 
 
-def disposition_event_summary(spark, folder):
+def disposition_event_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Disposition events per type code: events, trials and undated events."""
     return profiles.disposition_event_summary(extract(spark, folder))
 
 
-def export_raw_csv(spark, folder):
+def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw extract as quoted CSV and read it back with the declared schema."""
     return build.raw_csv_round_trip(extract(spark, folder), fresh_dir(spark, "raw_csv"))
 
 
 # --- condition names ------------------------------------------------------------
 
 
-def load_condition_map(spark, folder):
+def load_condition_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw names of the condition map with more than one row."""
     return conditions.map_duplicates(condition_map(spark, folder))
 
 
-def unmapped_condition_spellings(spark, folder):
+def unmapped_condition_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Condition spellings with no map row, by how often they occur."""
     return conditions.unmapped_spellings(extract(spark, folder), condition_map(spark, folder))
 
 
-def suggest_condition_mapping(spark, folder):
+def suggest_condition_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested map rows grouping spellings that differ only in case, spacing and punctuation."""
     return conditions.suggest_mapping(extract(spark, folder))
 
 
-def condition_variant_clusters(spark, folder):
+def condition_variant_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of condition names linked by map rows or equal fingerprints, to any depth."""
     wh = built_warehouse(spark, folder)
     return conditions.variant_clusters(wh.condition_normalized, wh.condition_map)
 
 
-def resolve_condition_map_chains(spark, folder):
+def resolve_condition_map_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Map targets followed to their final canonical name, with ambiguous names and cycles flagged."""
     return conditions.resolve_chains(condition_map(spark, folder))
 
 
 # --- landed pages ---------------------------------------------------------------
 
 
-def land_registry_pages(spark, folder):
+def land_registry_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw study rows from landed pages, broken files quarantined, each page counted once; written as a table."""
     return landing.land_registry_pages(page_files(spark, folder), fresh_dir(spark, "landed_pages"))
 
 
-def page_ingest_audit(spark, folder):
+def page_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract run: files, broken downloads, repeated and missing pages, studies against the announced total."""
     return landing.page_ingest_audit(page_files(spark, folder))
 
 
-def upsert_trial_records(spark, folder):
+def upsert_trial_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per registry id, the newest landed page version winning over the extract; written as a table."""
     merged = landing.upsert_records(extract(spark, folder), landing.page_rows(page_files(spark, folder)))
     out = fresh_dir(spark, "trial_records")
     merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select(*landing.RECORD_COLUMNS)
 
 
-def status_transitions(spark, folder):
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes from the flat extract to the newest landed page version."""
     return landing.status_transitions(extract(spark, folder), landing.page_rows(page_files(spark, folder)))
 
 
 # --- streaming ------------------------------------------------------------------
 
 
-def ingest_pages_stream(spark, folder):
+def ingest_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Resumable stream ingest of the page files into the raw table."""
     work = fresh_dir(spark, "page_stream")
     ingest = PageIngest(spark, f"{work}/tables")
     ingest.run(folder, f"{work}/checkpoint", glob=PAGES_GLOB)
     return ingest.raw_table()
 
 
-def streaming_status_counts(spark, folder):
+def streaming_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running studies per status while page files stream in, repeated landings counted once."""
     work = fresh_dir(spark, "page_status_stream")
     ingest = PageIngest(spark, f"{work}/tables")
     ingest.run(folder, f"{work}/checkpoint", glob=PAGES_GLOB)
     return ingest.status_counts()
 
 
-def streaming_run_progress(spark, folder):
+def streaming_run_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, broken files and studies landed per extract run and hour, from a stream."""
     return run_progress(spark, folder, fresh_dir(spark, "run_progress"), glob=PAGES_GLOB)
 
 
-def incremental_warehouse_refresh(spark, folder):
+def incremental_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest unseen page files, merge them into the raw records and rebuild the warehouse."""
     return refresh_warehouse(
         spark,
         folder,
@@ -397,24 +465,29 @@ def incremental_warehouse_refresh(spark, folder):
 # --- models of abandonment -----------------------------------------------------------
 
 
-def abandonment_risk_model(spark, folder):
+def abandonment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic model of abandonment trained on 2010-2019 starts; AUC on 2020-2024 starts."""
     return modeling.abandonment_risk_model(built_warehouse(spark, folder))
 
 
-def abandonment_factor_effects(spark, folder):
+def abandonment_factor_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds ratio of abandonment per factor level, holding the other factors fixed."""
     return modeling.abandonment_factor_effects(built_warehouse(spark, folder))
 
 
 # --- further reports -------------------------------------------------------------
 
 
-def rates_by_sponsor_class_and_start_year(spark, folder):
+def rates_by_sponsor_class_and_start_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and concluded-only rates per labelled sponsor class and start year."""
     return reports.rates_by_sponsor_class_and_start_year(built_warehouse(spark, folder))
 
 
-def duration_quantiles_by_sponsor_class(spark, folder):
+def duration_quantiles_by_sponsor_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of completed-trial duration per sponsor class."""
     return reports.duration_quantiles_by_sponsor_class(built_warehouse(spark, folder))
 
 
-def enrollment_type_by_outcome(spark, folder):
+def enrollment_type_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported trials per outcome group and enrollment type."""
     return reports.enrollment_type_by_outcome(built_warehouse(spark, folder))
