@@ -9,7 +9,7 @@ same sums with one row per trial on the fact side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.codes import band
@@ -49,6 +49,15 @@ def _main_phase_rows(wh: Warehouse) -> DataFrame:
     return wh.brg_phase.join(sized(phases, wh.phase.rows), "phase_id")
 
 
+def _copies(bridge: DataFrame, by: list[str]) -> DataFrame:
+    """Bridge rows counted per (nct_id, member) as ``_k``, combined map-side.
+
+    Repeated staging rows and repeated tokens multiply combinations; counting
+    copies first keeps a heavily repeated id at one row per member.
+    """
+    return bridge.groupBy("nct_id", *by).agg(F.count(F.lit(1)).alias("_k"))
+
+
 def trial_overview(wh: Warehouse) -> DataFrame:
     """Trial count, mean enrollment and mean duration of completed trials (whole numbers)."""
     f = _reported(wh)
@@ -73,7 +82,7 @@ def status_distribution(wh: Warehouse) -> DataFrame:
 
 def rates_by_phase(wh: Warehouse) -> DataFrame:
     """Rates per main phase; a trial in two phases counts in both. Ordered by phase key."""
-    rows = _main_phase_rows(wh).join(trial_outcomes(wh.fact), "nct_id")
+    rows = _copies(_main_phase_rows(wh), ["phase_label", "phase_id"]).join(trial_outcomes(wh.fact), "nct_id")
     rows = rows.withColumn("_min_phase_id", F.col("phase_id"))
     out = _weighted(rows, ["phase_label"], extra=[F.min("_min_phase_id").alias("_order")])
     return out.orderBy("_order").select("phase_label", *RATE_NAMES)
@@ -94,7 +103,7 @@ def rates_by_sponsor_class(wh: Warehouse) -> DataFrame:
 
 def rates_by_intervention(wh: Warehouse) -> DataFrame:
     """Rates per intervention type, largest first; a trial counts once per type it lists."""
-    rows = wh.brg_intervention.join(trial_outcomes(wh.fact), "nct_id")
+    rows = _copies(wh.brg_intervention, ["intervention_name"]).join(trial_outcomes(wh.fact), "nct_id")
     out = _weighted(rows, ["intervention_name"])
     return out.orderBy(F.col("total").desc(), "intervention_name").select("intervention_name", *RATE_NAMES)
 
@@ -110,14 +119,18 @@ def rates_by_enrollment_band(wh: Warehouse) -> DataFrame:
 def rates_by_condition(wh: Warehouse, min_total: int = 1000, k: int = 5) -> DataFrame:
     """Top-``k`` canonical conditions by volume, healthy-volunteer groups excluded."""
     cond = wh.brg_condition.filter(excludes_text(F.col("condition_name"), "healthy"))
-    rows = cond.join(trial_outcomes(wh.fact), "nct_id").withColumnRenamed("condition_name", "condition")
+    rows = _copies(cond.withColumnRenamed("condition_name", "condition"), ["condition"]).join(
+        trial_outcomes(wh.fact), "nct_id"
+    )
     out = _weighted(rows, ["condition"], min_total=min_total)
     return top_k(out, k, "total", "condition").select("condition", *RATE_NAMES)
 
 
 def rates_by_country(wh: Warehouse, k: int = 10) -> DataFrame:
     """Top-``k`` countries by volume; a trial counts once in each of its countries."""
-    rows = wh.brg_country.join(trial_outcomes(wh.fact), "nct_id").withColumnRenamed("country_name", "country")
+    rows = _copies(wh.brg_country.withColumnRenamed("country_name", "country"), ["country"]).join(
+        trial_outcomes(wh.fact), "nct_id"
+    )
     return top_k(_weighted(rows, ["country"]), k, "total", "country").select("country", *RATE_NAMES)
 
 
@@ -136,7 +149,9 @@ def rates_by_start_year(wh: Warehouse) -> DataFrame:
 
 def country_share(wh: Warehouse, min_total: int = 10500) -> DataFrame:
     """Countries with at least ``min_total`` trials, with each one's share of the countries shown."""
-    rows = wh.brg_country.join(trial_outcomes(wh.fact), "nct_id").withColumnRenamed("country_name", "country")
+    rows = _copies(wh.brg_country.withColumnRenamed("country_name", "country"), ["country"]).join(
+        trial_outcomes(wh.fact), "nct_id"
+    )
     shown = _weighted(rows, ["country"], min_total=min_total)
     return with_share(shown).orderBy(F.col("total").desc(), "country").select(
         "country", *RATE_NAMES, "share_pct"
@@ -150,7 +165,7 @@ def rates_by_phase_and_sponsor_class(wh: Warehouse) -> DataFrame:
         F.count_if("is_completed").alias("_c"),
         F.count_if("is_abandoned").alias("_a"),
     )
-    rows = _main_phase_rows(wh).join(sponsored, "nct_id")
+    rows = _copies(_main_phase_rows(wh), ["phase_label"]).join(sponsored, "nct_id")
     out = _weighted(rows, ["phase_label", "sponsor_class_label"])
     return out.orderBy("phase_label", "sponsor_class_label").select("phase_label", "sponsor_class_label", *RATE_NAMES)
 
@@ -183,7 +198,7 @@ def rates_by_start_year_and_phase(wh: Warehouse) -> DataFrame:
         F.count_if("is_completed").alias("_c"),
         F.count_if("is_abandoned").alias("_a"),
     )
-    rows = _main_phase_rows(wh).join(per_year, "nct_id")
+    rows = _copies(_main_phase_rows(wh), ["phase_label"]).join(per_year, "nct_id")
     out = _weighted(rows, ["year", "phase_label"])
     return out.orderBy("year", "phase_label").select("year", "phase_label", *RATE_NAMES)
 
@@ -210,16 +225,28 @@ def rates_by_condition_and_country(wh: Warehouse, min_total: int = 100) -> DataF
 
 
 def duration_by_phase(wh: Warehouse) -> DataFrame:
-    """Duration statistics of completed trials per main phase; negative durations kept."""
-    done = wh.fact.filter(F.col("is_completed") & F.col("duration_days").isNotNull()).select(
-        "nct_id", "duration_days"
+    """Duration statistics of completed trials per main phase; negative durations kept.
+
+    Both sides are summarised per trial first (bridge copies; completed fact
+    rows with their count, sum, minimum and maximum), so combinations are
+    counted, not materialised.
+    """
+    done = (
+        wh.fact.filter(F.col("is_completed") & F.col("duration_days").isNotNull())
+        .groupBy("nct_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("duration_days").alias("_sum"),
+            F.min("duration_days").alias("_min"),
+            F.max("duration_days").alias("_max"),
+        )
     )
-    rows = _main_phase_rows(wh).join(done, "nct_id")
+    rows = _copies(_main_phase_rows(wh), ["phase_label"]).join(done, "nct_id")
     return rows.groupBy("phase_label").agg(
-        F.count(F.lit(1)).alias("n_trials"),
-        F.avg("duration_days").alias("avg_duration_days"),
-        F.min("duration_days").alias("min_duration_days"),
-        F.max("duration_days").alias("max_duration_days"),
+        F.sum(F.col("_k") * F.col("_n")).cast("long").alias("n_trials"),
+        (F.sum(F.col("_k") * F.col("_sum")) / F.sum(F.col("_k") * F.col("_n"))).cast("double").alias("avg_duration_days"),
+        F.min("_min").alias("min_duration_days"),
+        F.max("_max").alias("max_duration_days"),
     ).orderBy("phase_label")
 
 
@@ -241,10 +268,10 @@ def enrollment_by_intervention(wh: Warehouse) -> DataFrame:
         F.sum("enrollment_count").alias("_sum"),
         F.max("enrollment_count").alias("_max"),
     )
-    rows = wh.brg_intervention.join(per, "nct_id")
+    rows = _copies(wh.brg_intervention, ["intervention_name"]).join(per, "nct_id")
     return rows.groupBy("intervention_name").agg(
-        F.sum("_n").cast("long").alias("n_trials"),
-        (F.sum("_sum") / F.sum("_n")).cast("double").alias("avg_enrollment"),
+        F.sum(F.col("_k") * F.col("_n")).cast("long").alias("n_trials"),
+        (F.sum(F.col("_k") * F.col("_sum")) / F.sum(F.col("_k") * F.col("_n"))).cast("double").alias("avg_enrollment"),
         F.max("_max").alias("max_enrollment"),
     ).orderBy(F.col("n_trials").desc(), "intervention_name")
 
@@ -313,13 +340,39 @@ def approx_distinct_conditions_by_country(wh: Warehouse, rsd: float = 0.01) -> D
     )
 
 
-def approx_enrollment_quantiles_by_phase(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of enrollment per main phase."""
-    f = _reported(wh).filter(F.col("enrollment_count").isNotNull()).select("nct_id", "enrollment_count")
-    rows = _main_phase_rows(wh).join(f, "nct_id")
-    q = F.percentile_approx("enrollment_count", [0.5, 0.9], accuracy)
-    return rows.groupBy("phase_label").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "phase_label", "n", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90")
+def approx_enrollment_quantiles_by_phase(wh: Warehouse) -> DataFrame:
+    """Median and 90th percentile of enrollment per main phase, over all combinations.
+
+    The combinations of bridge rows and fact rows are weighted, not expanded:
+    each (phase, enrollment value) carries the number of combinations with
+    that value, and a running sum over the sorted distinct values of a phase
+    finds the value at each rank. The ranks are exact, which meets any
+    approximation bound; a phase's distinct enrollment values, not its rows,
+    are what one task orders.
+    """
+    f = (
+        _reported(wh)
+        .filter(F.col("enrollment_count").isNotNull())
+        .groupBy("nct_id", "enrollment_count")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    rows = _copies(_main_phase_rows(wh), ["phase_label"]).join(f, "nct_id")
+    values = rows.groupBy("phase_label", "enrollment_count").agg(F.sum(F.col("_k") * F.col("_c")).alias("_w"))
+    ordered = Window.partitionBy("phase_label").orderBy("enrollment_count")
+    ranked = values.withColumns(
+        {
+            "_upto": F.sum("_w").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_n": F.sum("_w").over(Window.partitionBy("phase_label")),
+        }
+    )
+
+    def at(q: float) -> F.Column:
+        return F.min(F.when(F.col("_upto") >= F.ceil(F.lit(q) * F.col("_n")), F.col("enrollment_count")))
+
+    return ranked.groupBy("phase_label").agg(
+        F.max("_n").cast("long").alias("n"),
+        at(0.5).cast("long").alias("p50"),
+        at(0.9).cast("long").alias("p90"),
     )
 
 
