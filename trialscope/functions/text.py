@@ -52,10 +52,27 @@ def fingerprint(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), "[^a-z0-9]", "")
 
 
+# JSON escapes of control characters: the five short forms, then \u00xx in
+# lower-case hex for every other character below U+0020. Other characters,
+# non-ASCII included, are written as they are.
+_SHORT_ESCAPES = {"\b": "\\b", "\t": "\\t", "\n": "\\n", "\f": "\\f", "\r": "\\r"}
+_CONTROL_ESCAPES = {
+    chr(i): _SHORT_ESCAPES.get(chr(i), "\\u%04x" % i) for i in range(0x20)
+}
+
+
 def json_string(c: Column) -> Column:
-    """A string as a JSON string literal (quoted and escaped); NULL gives ``null``."""
-    quoted = F.to_json(F.array(c))
-    return F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+    """A string as a JSON string literal, quoted and escaped; NULL gives ``null``.
+
+    Backslash and quote are escaped first, then each control character, by
+    literal replacement, so the text matches a standard JSON encoder that
+    keeps non-ASCII characters.
+    """
+    out = F.replace(c, F.lit("\\"), F.lit("\\\\"))
+    out = F.replace(out, F.lit('"'), F.lit('\\"'))
+    for ch, esc in _CONTROL_ESCAPES.items():
+        out = F.replace(out, F.lit(ch), F.lit(esc))
+    return F.when(c.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), out, F.lit('"')))
 
 
 def json_string_array(arr: Column) -> Column:
