@@ -63,3 +63,19 @@ def test_partial_dates_match_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
     got = dict(df.select("i", parse_partial_date(F.col("s"))).collect())
     assert got == {i: _python_partial_date(v) for i, v in enumerate(values)}
+
+
+NAME = st.one_of(st.none(), st.text(alphabet=st.characters(exclude_categories=("Cs",)), max_size=6))
+
+
+@settings(**BATCH)
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", "Ω"]), NAME), min_size=1, max_size=300, unique=True))
+def test_dense_keys_follow_utf8_order_with_nulls_last(spark, members):
+    from trialscope.operators import with_dense_key
+
+    df = spark.createDataFrame(members, "cls string, name string")
+    keyed = with_dense_key(df, "k", [F.col("cls").asc(), F.col("name").asc_nulls_last()])
+    got = [(r["cls"], r["name"]) for r in keyed.df.orderBy("k").collect()]
+    expected = sorted(members, key=lambda m: (m[0].encode(), m[1] is None, (m[1] or "").encode()))
+    assert got == expected
+    assert sorted(r["k"] for r in keyed.df.collect()) == list(range(1, len(members) + 1))
