@@ -491,3 +491,13 @@ def duration_quantiles_by_sponsor_class(spark: SparkSession, folder: str) -> Dat
 def enrollment_type_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Reported trials per outcome group and enrollment type."""
     return reports.enrollment_type_by_outcome(built_warehouse(spark, folder))
+
+
+def sponsor_class_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each labelled sponsor class among a country's reported trials."""
+    return reports.sponsor_class_mix_by_country(built_warehouse(spark, folder))
+
+
+def condition_country_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each canonical condition's five countries with most trials, with their share of the condition."""
+    return reports.condition_country_share(built_warehouse(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.codes import band
+from trialscope.functions.rates import pct
 from trialscope.functions.text import excludes_text, trim_spaces
 from trialscope.operators.aggregates import RATE_NAMES, outcome_rates, top_k, with_share
 from trialscope.operators.joins import sized
@@ -427,3 +428,54 @@ def enrollment_type_by_outcome(wh: Warehouse) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_trials"), F.count_if(F.col("enrollment_count").isNull()).alias("n_without_count"))
         .orderBy("outcome", "enrollment_type")
     )
+
+
+def sponsor_class_mix_by_country(wh: Warehouse) -> DataFrame:
+    """Share of each labelled sponsor class among a country's reported trial combinations.
+
+    Country rates are easier to read against the sponsor mix behind them: a
+    country whose trials are mostly industry-led inherits industry's rates.
+    Combinations are country bridge rows times reported fact rows on one id,
+    as in the country reports; the share is of the country's total.
+    """
+    sponsored = _sponsored(wh).groupBy("nct_id", "sponsor_class_label").agg(F.count(F.lit(1)).alias("_n"))
+    countries = _copies(wh.brg_country.withColumnRenamed("country_name", "country"), ["country"])
+    per = (
+        countries.join(sponsored, "nct_id")
+        .groupBy("country", "sponsor_class_label")
+        .agg(F.sum(F.col("_k") * F.col("_n")).cast("long").alias("n_trials"))
+    )
+    totals = per.groupBy("country").agg(F.sum("n_trials").alias("_total"))
+    return (
+        per.join(totals, "country")
+        .select("country", "sponsor_class_label", "n_trials", pct(F.col("n_trials"), F.col("_total")).alias("share_pct"))
+        .orderBy("country", F.col("n_trials").desc(), "sponsor_class_label")
+    )
+
+
+def condition_country_share(wh: Warehouse, k: int = 5) -> DataFrame:
+    """For each canonical condition, its ``k`` countries with most trials and their share of the condition.
+
+    Combinations are condition bridge rows times country bridge rows times
+    reported fact rows on one id. Ranking runs within one condition over its
+    countries only, so a group is never larger than the number of countries.
+    """
+    conds = _copies(wh.brg_condition.withColumnRenamed("condition_name", "condition"), ["condition"])
+    countries = _copies(wh.brg_country.withColumnRenamed("country_name", "country"), ["country"]).withColumnRenamed(
+        "_k", "_k2"
+    )
+    outcomes = trial_outcomes(wh.fact).select("nct_id", "_n")
+    per = (
+        conds.join(countries, "nct_id")
+        .join(outcomes, "nct_id")
+        .groupBy("condition", "country")
+        .agg(F.sum(F.col("_k") * F.col("_k2") * F.col("_n")).cast("long").alias("n_trials"))
+    )
+    totals = per.groupBy("condition").agg(F.sum("n_trials").alias("_total"))
+    ranked = per.join(totals, "condition").withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("condition").orderBy(F.col("n_trials").desc(), F.col("country"))),
+    )
+    return ranked.filter(F.col("rank") <= k).select(
+        "condition", "country", "n_trials", pct(F.col("n_trials"), F.col("_total")).alias("share_pct"), F.col("rank").cast("int")
+    )

@@ -1,0 +1,15 @@
+-- uses: warehouse
+, per as (
+    select bc.condition_name as condition, bn.country_name as country, count(*) as n_trials
+    from brg_trial_condition bc
+    join brg_trial_country bn on bn.nct_id = bc.nct_id
+    join reported f on f.nct_id = bc.nct_id
+    group by bc.condition_name, bn.country_name
+),
+ranked as (
+    select *,
+        round(100.0::double * n_trials / sum(n_trials) over (partition by condition), 1) as share_pct,
+        cast(row_number() over (partition by condition order by n_trials desc, country) as integer) as rank
+    from per
+)
+select condition, country, n_trials, share_pct, rank from ranked where rank <= 5

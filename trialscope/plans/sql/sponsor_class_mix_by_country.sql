@@ -1,0 +1,12 @@
+-- uses: warehouse
+, per as (
+    select c.country_name as country, sp.sponsor_class_label, count(*) as n_trials
+    from brg_trial_country c
+    join reported f on f.nct_id = c.nct_id
+    join dim_sponsor sp on sp.sponsor_id = f.sponsor_id
+    where sp.lead_sponsor_class in ('INDUSTRY', 'NIH', 'OTHER', 'OTHER_GOV', 'NETWORK', 'FED', 'INDIV')
+    group by c.country_name, sp.sponsor_class_label
+)
+select country, sponsor_class_label, n_trials,
+    round(100.0::double * n_trials / sum(n_trials) over (partition by country), 1) as share_pct
+from per
