@@ -203,3 +203,34 @@ def test_pages_landed_as_json_files(spark, data_root):
             f.write(broken["body"])
     got = read_study_pages(spark, out)
     assert spark_rows(got) == _expected_raw(folder)
+
+
+def test_refresh_in_increments_equals_one_run(spark, data_root):
+    import shutil
+
+    from trialscope.plans import jobs as J
+    from trialscope.streaming.refresh import refresh_warehouse
+
+    folder = os.path.join(data_root, "sf0.01")
+    src, paths = _split_landing(spark, folder, 3)
+    extract, cmap = J.extract(spark, folder), J.condition_map(spark, folder)
+
+    def landed(parts, into):
+        os.makedirs(into, exist_ok=True)
+        for p in parts:
+            for f in os.listdir(p):
+                if f.endswith(".parquet"):
+                    shutil.copy(os.path.join(p, f), os.path.join(into, os.path.basename(p) + ".parquet"))
+
+    once = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed(paths, f"{src}/all")
+    one_run = dict(refresh_warehouse(spark, f"{src}/all", extract, cmap, once).collect())
+
+    steps = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed(paths[:1], f"{src}/waves")
+    refresh_warehouse(spark, f"{src}/waves", extract, cmap, steps, max_files_per_trigger=1)
+    landed(paths[1:], f"{src}/waves")
+    stepped = refresh_warehouse(spark, f"{src}/waves", extract, cmap, steps, max_files_per_trigger=1)
+    assert dict(stepped.collect()) == one_run
+    again = refresh_warehouse(spark, f"{src}/waves", extract, cmap, steps)
+    assert dict(again.collect()) == one_run
