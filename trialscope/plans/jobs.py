@@ -280,6 +280,16 @@ def rates_by_fda_regulation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rates_by_fda_regulation(built_warehouse(spark, folder))
 
 
+def rates_by_site_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates by band of listed sites, single-site trials apart from multi-site ones."""
+    return reports.rates_by_site_count(built_warehouse(spark, folder))
+
+
+def rates_by_primary_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates by the trial's stated primary purpose."""
+    return reports.rates_by_primary_purpose(built_warehouse(spark, folder))
+
+
 def rates_by_country_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rates by how many distinct countries a trial runs in."""
     return reports.rates_by_country_count(built_warehouse(spark, folder))

@@ -27,6 +27,10 @@ ENROLLMENT_BANDS = ["<50", "50-99", "100-199", "200-499", "500-999", "1000+"]
 COUNTRY_COUNT_EDGES = [1, 2, 5]
 COUNTRY_COUNT_BANDS = ["0", "1", "2-4", "5+"]
 
+# Bands of the number of listed sites: exclusive upper bounds and their labels.
+SITE_COUNT_EDGES = [1, 2, 10, 50]
+SITE_COUNT_BANDS = ["0", "1", "2-9", "10-49", "50+"]
+
 
 def _reported(wh: Warehouse) -> DataFrame:
     return wh.fact.filter(F.col("status_id").isNotNull())
@@ -310,6 +314,32 @@ def rates_by_country_count(wh: Warehouse) -> DataFrame:
     return out.orderBy("country_band").select("country_band", *RATE_NAMES)
 
 
+def rates_by_site_count(wh: Warehouse) -> DataFrame:
+    """Rates per band of listed sites, fewest sites first; a NULL site count is in no band.
+
+    Separates single-site trials from multi-site ones: a trial run at one
+    site stops when that site does, one run at many seldom does. Rates over
+    concluded trials are given beside the rates over all reported trials.
+    """
+    f = _reported(wh).filter(F.col("locations_count").isNotNull())
+    f = f.withColumn("site_band", band(F.col("locations_count"), SITE_COUNT_EDGES, SITE_COUNT_BANDS))
+    out = outcome_rates(f, ["site_band"], concluded=True, extra=[F.min("locations_count").alias("_order")])
+    return out.orderBy("_order").select("site_band", *RATE_NAMES, "c_pct_concluded", "a_pct_concluded")
+
+
+def rates_by_primary_purpose(wh: Warehouse) -> DataFrame:
+    """Rates per stated primary purpose (treatment, prevention, ...), largest first.
+
+    Trials that state no purpose form their own group with a NULL purpose.
+    The purpose is carried from staging onto the fact rows, one per trial row.
+    """
+    f = wh.fact_with(["primary_purpose"]).filter(F.col("status_id").isNotNull())
+    out = outcome_rates(f.withColumnRenamed("stg_primary_purpose", "primary_purpose"), ["primary_purpose"], concluded=True)
+    return out.orderBy(F.col("total").desc(), F.col("primary_purpose").asc_nulls_last()).select(
+        "primary_purpose", *RATE_NAMES, "c_pct_concluded", "a_pct_concluded"
+    )
+
+
 def tie_out_status_counts(wh: Warehouse) -> DataFrame:
     """Fact and raw trial counts per status, NULL-safe, flagging every status whose counts differ."""
     from trialscope.operators.quality import tie_out

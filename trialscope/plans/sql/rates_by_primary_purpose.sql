@@ -1,0 +1,17 @@
+-- uses: warehouse
+select s.primary_purpose,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct,
+    round(100.0::double * count(*) filter (where f.is_completed) / nullif(count(*) filter (where f.is_concluded), 0), 1) as c_pct_concluded,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / nullif(count(*) filter (where f.is_concluded), 0), 1) as a_pct_concluded
+from stg_trials s
+join dim_status f on s.overall_status = f.status_code
+-- one row per fact row: in one class a NULL sponsor name and the name 'Unknown' are two sponsor rows
+-- with the same name, so such a trial has two fact rows
+left join dim_sponsor sp
+    on s.lead_sponsor_class = sp.lead_sponsor_class
+    and coalesce(s.lead_sponsor_name, 'Unknown') = sp.sponsor_name
+group by s.primary_purpose

@@ -1,0 +1,23 @@
+-- uses: warehouse
+select site_band,
+    count(*) as total,
+    count(*) filter (where f.is_completed) as completed,
+    count(*) filter (where f.is_abandoned) as abandoned,
+    round(100.0::double * count(*) filter (where f.is_completed) / count(*), 1) as c_pct,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / count(*), 1) as a_pct,
+    round(100.0::double * count(*) filter (where f.is_completed) / nullif(count(*) filter (where f.is_concluded), 0), 1) as c_pct_concluded,
+    round(100.0::double * count(*) filter (where f.is_abandoned) / nullif(count(*) filter (where f.is_concluded), 0), 1) as a_pct_concluded
+from (
+    select f.*,
+        case
+            when locations_count < 1 then '0'
+            when locations_count < 2 then '1'
+            when locations_count < 10 then '2-9'
+            when locations_count < 50 then '10-49'
+            else '50+'
+        end as site_band
+    from reported f
+    where locations_count is not null
+) f
+group by site_band
+order by min(locations_count)
