@@ -147,3 +147,34 @@ def test_sponsor_fan_out(spark):
     assert got[("fct_trials", "nct_id", "unique")] == 2
     collisions = [tuple(r) for r in checks.sponsor_key_collisions(w).collect()]
     assert collisions == [("OTHER", "Unknown", 2, 2)]
+
+
+# Listed sites and stated purposes of the six trials: N4 gives no site count, N5 no purpose.
+SITES = {"N1": 1, "N2": 12, "N3": 1, "N4": None, "N5": 0, "N6": 60}
+PURPOSES = {"N1": "TREATMENT", "N2": "TREATMENT", "N3": "PREVENTION", "N4": "TREATMENT", "N5": None, "N6": "PREVENTION"}
+
+
+def test_rates_by_site_count_and_primary_purpose(spark):
+    rows = []
+    for r in raw_rows(TRIALS):
+        row = dict(zip(RAW_NAMES, r))
+        row.update(locations_count=SITES[row["nct_id"]], primary_purpose=PURPOSES[row["nct_id"]])
+        rows.append(tuple(row[c] for c in RAW_NAMES))
+    cmap = spark.createDataFrame([], "condition_name_raw string, condition_name_normalized string")
+    wh = Warehouse(spark.createDataFrame(rows, RAW_SCHEMA), cmap)
+    cols = ("total", "completed", "abandoned", "c_pct", "a_pct", "c_pct_concluded", "a_pct_concluded")
+
+    sites = reports.rates_by_site_count(wh).collect()
+    assert [(r["site_band"], *(r[c] for c in cols)) for r in sites] == [
+        ("0", 1, 0, 1, 0.0, 100.0, 0.0, 100.0),
+        ("1", 2, 2, 0, 100.0, 0.0, 100.0, 0.0),
+        ("10-49", 1, 0, 1, 0.0, 100.0, 0.0, 100.0),
+        ("50+", 1, 1, 0, 100.0, 0.0, 100.0, 0.0),
+    ]
+
+    purposes = reports.rates_by_primary_purpose(wh).collect()
+    assert [(r["primary_purpose"], *(r[c] for c in cols)) for r in purposes] == [
+        ("TREATMENT", 3, 1, 1, 33.3, 33.3, 50.0, 50.0),
+        ("PREVENTION", 2, 2, 0, 100.0, 0.0, 100.0, 0.0),
+        (None, 1, 0, 1, 0.0, 100.0, 0.0, 100.0),
+    ]
