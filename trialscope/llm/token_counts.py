@@ -12,6 +12,7 @@ depend on text before it.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -118,6 +119,7 @@ def splice(text: str, left: list[tuple[int, int, int]], right: list[tuple[int, i
 
 @lru_cache(maxsize=1)
 def _counter(tokenizer: str, chunk: int, overlap: int) -> Counter:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return Counter(tokenizer, chunk, overlap)
 
 
