@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import byte_bpe, token_counts
+from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -35,3 +35,32 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the tokens of every document and flag those beyond a context of 2,048 tokens."""
     counted = token_counts.count_tokens(_table(spark, folder, "documents", "doc_id", "text"), _tokenizer("word_bpe_49k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the words of every document that are copied from benchmark items."""
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    found = decontamination.find_copies(docs, _table(spark, folder, "benchmark", "item_id", "text"))
+    n_hit = decontamination.hit_words()
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited form of it, and compare them and the next document."""
+    found = fingerprints.compare_with_edits(_table(spark, folder, "documents", "doc_id", "text"))
+    return found.withColumn("edited_text", F.sha2(F.col("edited_text").cast("binary"), 256)).withColumnRenamed("edited_text", "edited_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document from profiles of three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents", "doc_id", "text", "lang")
+    apart = language_id.held_out(F.col("doc_id"), 4, 2)
+    profiles = language_id.learn_profiles(docs.where(~apart))
+    return language_id.identify(docs.select("doc_id", apart.alias("held_out"), "text"), profiles).drop("text")
