@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, token_counts
+from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, near_duplicates, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -64,3 +64,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     apart = language_id.held_out(F.col("doc_id"), 4, 2)
     profiles = language_id.learn_profiles(docs.where(~apart))
     return language_id.identify(docs.select("doc_id", apart.alias("held_out"), "text"), profiles).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles share at least 85 % of their union."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents", "doc_id", "text"), shingle=3, percent=85)
