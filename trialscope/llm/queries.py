@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, near_duplicates, token_counts
+from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, near_duplicates, repeats, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -69,3 +69,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of three-word shingles share at least 85 % of their union."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents", "doc_id", "text"), shingle=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs more than once from all documents."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
