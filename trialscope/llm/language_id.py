@@ -27,6 +27,9 @@ RANKS = 400
 #: About so many labelled documents are read to learn the profiles.
 LABELLED = 20_000
 
+#: Texts that score less are not in any of the known languages.
+LEAST = 0.1
+
 #: What a text without letters is predicted to be.
 UNKNOWN = "und"
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, near_duplicates, repeats, token_counts
+from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, near_duplicates, repeats, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -75,3 +75,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every string of 200 bytes that occurs more than once from all documents."""
     found = repeats.remove_repeats(_table(spark, folder, "documents", "doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, learning from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("held_out", language_id.held_out(F.col("doc_id"), 3, 1))
+    labels = _table(spark, folder, "labels", "doc_id", "toxic").dropna()
+    weights = toxicity.learn(docs.where("not held_out").join(labels, "doc_id"))
+    scored = toxicity.score(docs, weights).select("doc_id", "held_out", "score")
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
