@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,8 +26,12 @@ from trialscope.llm.arrow_text import slices
 #: About so many labelled documents are read to learn.
 LABELLED = 20_000
 
-#: Most voters, the fewest toxic documents that a pattern must occur in, and its least lift.
-VOTERS, SUPPORT, LIFT = 400, 4, 15
+#: Most voters, the least lift of a pattern in toxic documents, and its least evidence: the
+#: likelihood ratio that tells a true difference from chance among millions of patterns.
+VOTERS, LIFT, EVIDENCE = 400, 4, 35
+
+#: A pattern is dense where one in so many words matches it.
+DENSE = 150
 
 #: Letters of a word beginning.
 BEGINNINGS = range(3, 9)
@@ -43,8 +47,15 @@ def patterns(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if n <= len(word))]
 
 
-def _distinct_words(text: str | None) -> set[str]:
-    return set(_words((text or "").lower()))
+def fired(text: str | None, matched: Callable[[str], Iterable[str]]) -> set[str]:
+    """The patterns that occur in a text, and once more with a "+" those that are dense in it."""
+    words = Counter(_words((text or "").lower()))
+    times: Counter[str] = Counter()
+    for word, n in words.items():
+        for pattern in matched(word):
+            times[pattern] += n
+    total = words.total()
+    return {*times, *(pattern + "+" for pattern, n in times.items() if n * DENSE >= total)}
 
 
 def find_voters(labelled: DataFrame) -> list[str]:
@@ -61,28 +72,41 @@ def find_voters(labelled: DataFrame) -> list[str]:
 
         for part in chain.from_iterable(slices(b) for b in batches):
             for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist()):
-                seen[toxic].update({p for w in _distinct_words(text) for p in patterns(w)})
+                seen[toxic].update(fired(text, patterns))
             if len(seen[0]) > 500_000:
                 yield from flush()
         yield from flush()
 
     sizes = dict(labelled.groupBy("toxic").count().collect())
     counted = labelled.mapInArrow(count, "pattern string, toxic int, n long").groupBy("pattern")
-    counted = counted.agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum("n").alias("all")).where(F.col("toxic") >= SUPPORT)
-    a = (F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)
-    b = (F.col("all") - F.col("toxic") + 0.5) / (sizes.get(0, 0) + 1)
-    strength = F.col("toxic") * F.log(a / b)
-    found = counted.where(a / b >= LIFT).orderBy(F.desc(strength), "pattern").limit(20 * VOTERS)
+    counted = counted.agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum("n").alias("all")).where("toxic > 0")
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
+    lift = (toxic + 0.5) / (n_toxic + 1) / ((clean + 0.5) / (n_clean + 1))
+    mean = F.col("all") / (n_toxic + n_clean)
+    surplus = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0)
+    evidence = 2 * (
+        surplus(toxic, mean * n_toxic)
+        + surplus(clean, mean * n_clean)
+        + surplus(n_toxic - toxic, (1 - mean) * n_toxic)
+        + surplus(n_clean - clean, (1 - mean) * n_clean)
+    )
+    found = counted.where((lift >= LIFT) & (evidence >= EVIDENCE)).orderBy(F.desc(evidence), "pattern").limit(20 * VOTERS)
     return apart([row["pattern"] for row in found.collect()])[:VOTERS]
 
 
 def apart(found: list[str]) -> list[str]:
-    """Patterns without those of which one begins with the other, the first of such staying."""
+    """Patterns without those of which one begins with the other, the first of such staying.
+
+    Dense patterns are apart from others.
+    """
     chosen: list[str] = []
+    stems: list[tuple[bool, str]] = []
     for pattern in found:
-        stem = pattern.rstrip("*")
-        if not any(stem.startswith(other) or other.startswith(stem) for other in (c.rstrip("*") for c in chosen)):
+        dense, stem = pattern.endswith("+"), pattern.rstrip("*+")
+        if not any(d == dense and (stem.startswith(other) or other.startswith(stem)) for d, other in stems):
             chosen.append(pattern)
+            stems.append((dense, stem))
     return chosen
 
 
@@ -91,28 +115,29 @@ class Votes:
 
     def __init__(self, voters: list[str]):
         self.numbers = {v: i for i, v in enumerate(voters)}
-        self.known: dict[str, list[int]] = {}
+        self.sought = {v.rstrip("+") for v in voters}
+        self.known: dict[str, list[str]] = {}
+
+    def _matched(self, word: str) -> list[str]:
+        found = self.known.get(word)
+        if found is None:
+            found = self.known[word] = [p for p in patterns(word) if p in self.sought]
+        return found
 
     def of(self, text: str | None) -> list[int]:
         if len(self.known) > 500_000:
             self.known.clear()
-        found: set[int] = set()
-        for word in _distinct_words(text):
-            numbers = self.known.get(word)
-            if numbers is None:
-                numbers = self.known[word] = [self.numbers[p] for p in patterns(word) if p in self.numbers]
-            found.update(numbers)
-        return sorted(found)
+        return sorted(self.numbers[p] for p in fired(text, self._matched) if p in self.numbers)
 
 
-def label_posteriors(fired: np.ndarray, start: np.ndarray) -> np.ndarray:
+def label_posteriors(votes: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The probability that each document is toxic, from the voters that fire on it.
 
-    `fired` has a row per document and a column per voter; `start` is a first
+    `votes` has a row per document and a column per voter; `start` is a first
     guess of the probabilities. Each round estimates the voters' rates in both
     classes and their correlations within them, then the posteriors.
     """
-    votes = np.column_stack([fired, ~fired.any(axis=1)]).astype(float)
+    votes = np.column_stack([votes, ~votes.any(axis=1)]).astype(float)
     posterior = np.clip(start.astype(float), 0.02, 0.98)
     for _ in range(ROUNDS):
         toxic, clean = posterior.sum(), (1 - posterior).sum()
@@ -128,9 +153,9 @@ def label_posteriors(fired: np.ndarray, start: np.ndarray) -> np.ndarray:
     return posterior
 
 
-def fit_linear(fired: np.ndarray, target: np.ndarray) -> np.ndarray:
+def fit_linear(votes: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Weights, and at last an intercept, of a logistic regression on probabilities."""
-    x = np.column_stack([fired, np.ones(len(fired))]).astype(float)
+    x = np.column_stack([votes, np.ones(len(votes))]).astype(float)
     weights = np.zeros(x.shape[1])
     penalty = np.full(x.shape[1], PENALTY)
     penalty[-1] = 1e-6
@@ -156,16 +181,16 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most: i
         return {"": -5.0}
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        votes = Votes(voters)
+        finder = Votes(voters)
         for part in chain.from_iterable(slices(b) for b in batches):
-            fired = pa.array([votes.of(t) for t in part.column("text").to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), fired], names=["toxic", "fired"])
+            numbers = pa.array([finder.of(t) for t in part.column("text").to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), numbers], names=["toxic", "voters"])
 
-    rows = known.mapInArrow(vote, "toxic int, fired array<int>").collect()  # about `most`
-    fired = np.zeros((len(rows), len(voters)), bool)
+    rows = known.mapInArrow(vote, "toxic int, voters array<int>").collect()  # about `most`
+    votes = np.zeros((len(rows), len(voters)), bool)
     for i, row in enumerate(rows):
-        fired[i, row["fired"]] = True
-    weights = fit_linear(fired, label_posteriors(fired, np.array([row["toxic"] for row in rows])))
+        votes[i, row["voters"]] = True
+    weights = fit_linear(votes, label_posteriors(votes, np.array([row["toxic"] for row in rows])))
     return dict(zip([*voters, ""], weights.tolist()))
 
 
