@@ -145,33 +145,6 @@ def test_seed_csv_round_trip_and_publish(spark, sf001):
         cmap.dropDuplicates(["condition_name_raw"]),
         "condition_name_raw",
         ["condition_name_normalized"],
-        dim_rows=cmap.count(),
     )
     got = dict(map(tuple, looked.collect()))
     assert got["nothing like it"] is None and len(got) == 2
-
-
-def test_lookup_broadcasts_only_a_side_of_known_small_size(spark, capsys):
-    from trialscope.operators.joins import lookup, sized
-
-    facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k int, v string")
-    dim = spark.createDataFrame([("a", 10), ("b", 20)], "v string, w int")
-    saved = {key: spark.conf.get(key) for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plans = {}
-        for label, rows, limit in (("known", 2, None), ("over", 2, 1), ("unknown", None, None)):
-            if limit is None:
-                joined = lookup(facts, dim, "v", ["w"], dim_rows=rows)
-            else:
-                joined = facts.join(sized(dim.select("v", "w"), rows, limit=limit), "v", "left")
-            joined.explain()
-            plans[label] = capsys.readouterr().out
-            assert sorted(joined.select("k", "w").collect(), key=lambda r: r.k) == [(1, 10), (2, 20), (3, None)]
-    finally:
-        for key, value in saved.items():
-            spark.conf.set(key, value)
-    assert "BroadcastHashJoin" in plans["known"]
-    assert "BroadcastHashJoin" not in plans["over"]
-    assert "BroadcastHashJoin" not in plans["unknown"]

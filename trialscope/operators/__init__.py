@@ -3,7 +3,7 @@
 from trialscope.operators.aggregates import RATE_NAMES, outcome_rates, top_k, with_share
 from trialscope.operators.explode import explode_delimited, explode_json_array, trimmed
 from trialscope.operators.graph import connected_components, walk_pointers
-from trialscope.operators.joins import MAX_BROADCAST_ROWS, build_bridge, lookup, orphans, sized
+from trialscope.operators.joins import build_bridge, lookup, orphans
 from trialscope.operators.keys import Keyed, with_dense_key
 from trialscope.operators.quality import (
     non_negative,
@@ -17,7 +17,6 @@ from trialscope.operators.quality import (
 )
 
 __all__ = [
-    "MAX_BROADCAST_ROWS",
     "RATE_NAMES",
     "Keyed",
     "build_bridge",
@@ -32,7 +31,6 @@ __all__ = [
     "relationship_count",
     "relationships",
     "row_check_counts",
-    "sized",
     "tie_out",
     "top_k",
     "trimmed",

@@ -1,4 +1,8 @@
-"""Joins: size-checked lookups, bridge building and orphan detection."""
+"""Joins: lookups, bridge building and orphan detection.
+
+None of them asks for a broadcast: adaptive execution broadcasts a side whose
+measured size allows it and splits skewed keys otherwise.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its row count is known and at most this many
-# rows; otherwise the join shuffles both sides (and adaptive execution may
-# still pick a broadcast from measured sizes, or split skewed keys).
-MAX_BROADCAST_ROWS = 200_000
-
-
-def sized(df: DataFrame, rows: int | None, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its known row count is within ``limit``."""
-    if rows is not None and rows <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def lookup(
     df: DataFrame,
     dim: DataFrame,
     on: Column | Sequence[str] | str,
     take: Sequence[str],
-    dim_rows: int | None = None,
     how: str = "left",
 ) -> DataFrame:
     """Attach ``take`` columns of ``dim`` to every row of ``df``; a miss keeps the row."""
     right = dim if isinstance(on, Column) else dim.select(*([on] if isinstance(on, str) else on), *take)
-    return df.join(sized(right, dim_rows), on, how)
+    return df.join(right, on, how)
 
 
 def build_bridge(
@@ -39,10 +29,9 @@ def build_bridge(
     token_col: str,
     dim_col: str,
     out: Sequence[Column],
-    dim_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join exploded tokens to dimension members on equal text; unmatched tokens drop."""
-    joined = tokens.join(sized(dim, dim_rows), F.col(token_col) == F.col(dim_col), "inner")
+    joined = tokens.join(dim, F.col(token_col) == F.col(dim_col), "inner")
     return joined.select(*out)
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.plans import checks, reports
 from trialscope.plans.warehouse import MART_NAMES, Warehouse
-from trialscope.sources.files import export_marts, read_raw_csv, write_raw_csv
+from trialscope.sources.files import export_marts, publish_table, read_raw_csv, write_raw_csv
 
 
 def build_trial_warehouse(wh: Warehouse, folder: str) -> DataFrame:
@@ -40,6 +41,23 @@ def raw_csv_round_trip(raw: DataFrame, folder: str) -> DataFrame:
     return read_raw_csv(raw.sparkSession, folder)
 
 
+def publish_relations(wh: Warehouse, folder: str) -> DataFrame:
+    """Publish the raw table and the fourteen models by name, staging as a view and all others as tables.
+
+    Whatever a name stood for before is replaced. Output: ``relation``,
+    ``kind`` and ``row_count``, read back through the name.
+    """
+    tables = {"raw_trials": wh.raw, "int_condition_normalized": wh.condition_normalized, **wh.marts()}
+    for name, df in tables.items():
+        publish_table(df, name, f"{folder}/{name}")
+    wh.stg.createOrReplaceTempView("stg_trials")
+    counts = [
+        wh.spark.table(name).agg(F.lit(name).alias("relation"), F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("row_count"))
+        for name, kind in {**dict.fromkeys(tables, "table"), "stg_trials": "view"}.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Every report of the pack and the function computing it from a warehouse.
 REPORT_PACK: dict[str, Callable[[Warehouse], DataFrame]] = {
     "trial_overview": reports.trial_overview,
@@ -94,6 +112,7 @@ __all__ = [
     "REPORT_PACK",
     "build_trial_warehouse",
     "export_mart_folders",
+    "publish_relations",
     "exploration_report_pack",
     "raw_csv_round_trip",
 ]

@@ -4,12 +4,13 @@ The folder holds ``trial_extract.parquet`` (the flat study extract),
 ``condition_map.parquet`` (the condition spelling map) and
 ``registry_pages.parquet`` (landed result pages). Every job returns a
 DataFrame and leaves collecting it to the caller. Jobs that write tables or
-keep streaming checkpoints do so in a fresh folder below the session's
-``spark.checkpoint.dir``.
+keep streaming checkpoints do so below the session's ``spark.checkpoint.dir``:
+tables in a fresh folder, streams in one that a later call resumes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from trialscope.plans import build, checks, conditions, landing, modeling, profiles, reports
 from trialscope.plans.warehouse import Warehouse
-from trialscope.sources.storage import fresh_dir
+from trialscope.sources.files import write_table
+from trialscope.sources.storage import fresh_dir, shared_root
 from trialscope.sources.tables import (
     read_condition_map,
     read_page_files,
@@ -27,7 +29,19 @@ from trialscope.sources.tables import (
 from trialscope.streaming.ingest import PageIngest, run_progress
 from trialscope.streaming.refresh import refresh_warehouse
 
-PAGES_GLOB = "registry_pages*.parquet"
+def page_stream_source(folder: str) -> str:
+    """The landed pages as a stream source, whether the table is one file or a folder of them.
+
+    A plain path must be a folder to stream from, a pattern need not; this one
+    matches the table alone.
+    """
+    return table_path(folder, "registry_pages").removesuffix("t") + "[t]"
+
+
+def stream_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a stream job keeps its progress and tables: the same place for the same input folder."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/trialscope/{job}/{name}"
 
 
 def extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +52,10 @@ def condition_map(spark: SparkSession, folder: str) -> DataFrame:
     return read_condition_map(spark, table_path(folder, "condition_map"))
 
 
+def study_designs(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "study_designs"))
+
+
 def page_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_page_files(spark, table_path(folder, "registry_pages"))
 
@@ -52,15 +70,13 @@ _BUILT_LOCK = threading.Lock()
 
 
 def input_version(spark: SparkSession, folder: str, names: tuple[str, ...] = ("trial_extract", "condition_map")) -> tuple:
-    """A fingerprint of the input files: count, total size, newest modification, path hash.
+    """A fingerprint of the input files: their number and a combined hash of path, size and time.
 
     Read through the ``binaryFile`` source without its content column, so
     only file metadata is touched; the summary is one aggregated row.
     """
     files = spark.read.format("binaryFile").load([table_path(folder, n) for n in names])
-    row = files.agg(
-        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path"))
-    ).first()
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return tuple(row)
 
 
@@ -167,6 +183,11 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     return build.export_mart_folders(built_warehouse(spark, folder), fresh_dir(spark, "marts"))
 
 
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw table and all models under stable names; one row per relation with the rows read back."""
+    return build.publish_relations(built_warehouse(spark, folder), fresh_dir(spark, "published"))
+
+
 def exploration_report_pack(spark: SparkSession, folder: str) -> DataFrame:
     """Write every notebook and dashboard report from the built warehouse; one row per report with its row count."""
     return build.exploration_report_pack(built_warehouse(spark, folder), fresh_dir(spark, "report_pack"))
@@ -286,8 +307,19 @@ def rates_by_site_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rates_by_primary_purpose(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates by the trial's stated primary purpose."""
-    return reports.rates_by_primary_purpose(built_warehouse(spark, folder))
+    """Rates by the trial's primary purpose, filled from its design records."""
+    filled = profiles.fill_primary_purpose(extract(spark, folder), study_designs(spark, folder))
+    return reports.rates_by_primary_purpose(Warehouse(filled, condition_map(spark, folder)))
+
+
+def completion_rate_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sponsor, intervention, condition and country reports, each re-ranked by completion rate."""
+    return reports.completion_rate_rankings(built_warehouse(spark, folder))
+
+
+def overdue_trials_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Trials of unknown status, or past their stated end yet not concluded, per country."""
+    return reports.overdue_trials_by_country(built_warehouse(spark, folder))
 
 
 def rates_by_country_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,6 +408,12 @@ def disposition_event_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.disposition_event_summary(extract(spark, folder))
 
 
+def fill_primary_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract with each study's latest stated primary purpose; written as a table."""
+    filled = profiles.fill_primary_purpose(extract(spark, folder), study_designs(spark, folder))
+    return write_table(filled, fresh_dir(spark, "filled_extract"))
+
+
 def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw extract as quoted CSV and read it back with the declared schema."""
     return build.raw_csv_round_trip(extract(spark, folder), fresh_dir(spark, "raw_csv"))
@@ -439,36 +477,38 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming ------------------------------------------------------------------
 
 
-def ingest_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Resumable stream ingest of the page files into the raw table."""
-    work = fresh_dir(spark, "page_stream")
+def ingest_pages_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream the page files into the raw table; a later call handles only unseen files.
+
+    Progress and tables stay in ``work``, by default a folder of the input's own.
+    """
+    work = work or stream_folder(spark, "page_stream", folder)
     ingest = PageIngest(spark, f"{work}/tables")
-    ingest.run(folder, f"{work}/checkpoint", glob=PAGES_GLOB)
+    ingest.run(page_stream_source(folder), f"{work}/checkpoint")
     return ingest.raw_table()
 
 
-def streaming_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_status_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Running studies per status while page files stream in, repeated landings counted once."""
-    work = fresh_dir(spark, "page_status_stream")
+    work = work or stream_folder(spark, "page_status_stream", folder)
     ingest = PageIngest(spark, f"{work}/tables")
-    ingest.run(folder, f"{work}/checkpoint", glob=PAGES_GLOB)
+    ingest.run(page_stream_source(folder), f"{work}/checkpoint")
     return ingest.status_counts()
 
 
-def streaming_run_progress(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_run_progress(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Files, broken files and studies landed per extract run and hour, from a stream."""
-    return run_progress(spark, folder, fresh_dir(spark, "run_progress"), glob=PAGES_GLOB)
+    return run_progress(spark, page_stream_source(folder), work or stream_folder(spark, "run_progress", folder))
 
 
-def incremental_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_warehouse_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Ingest unseen page files, merge them into the raw records and rebuild the warehouse."""
     return refresh_warehouse(
         spark,
-        folder,
+        page_stream_source(folder),
         extract(spark, folder),
         condition_map(spark, folder),
-        fresh_dir(spark, "warehouse_refresh"),
-        glob=PAGES_GLOB,
+        work or stream_folder(spark, "warehouse_refresh", folder),
     )
 
 

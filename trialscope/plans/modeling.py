@@ -117,7 +117,7 @@ def abandonment_risk_model(wh: Warehouse, num_features: int = 1 << 16, reg: floa
             model = pipeline.fit(ex.filter(F.col("split") == "train"))
             scored = model.transform(ex.filter(F.col("split") == "test"))
             auc = BinaryClassificationEvaluator(
-                rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
+                rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
             ).evaluate(scored)
     finally:
         ex.unpersist()
@@ -140,18 +140,28 @@ def factor_tokens(wh: Warehouse) -> DataFrame:
     return f.select(F.col("is_abandoned").cast("double").alias("label"), tokens.alias("tokens"))
 
 
-def abandonment_factor_effects(wh: Warehouse, min_support: int = 20, reg: float = 0.01) -> DataFrame:
+# Factors of which a trial has one level; the most frequent is what the others are compared with.
+SINGLE_LEVEL = ["sponsor_class", "size"]
+
+
+def abandonment_factor_effects(wh: Warehouse, reg: float = 0.01) -> DataFrame:
     """Odds ratio of abandonment for each factor level, holding the other factors fixed.
 
     One logistic regression over indicator features for main phase, sponsor
-    class, enrollment band, intervention type and country; levels seen on
-    fewer than ``min_support`` trials are left out of the model (the trials
-    stay). ``coefficient`` is the change in log-odds, ``odds_ratio`` its exp.
+    class, enrollment band, intervention type and country. ``coefficient`` is
+    the change in log-odds, ``odds_ratio`` its exp. Sponsor class and enrollment
+    band are compared with their most frequent level, whose odds ratio is 1; a
+    phase, intervention type or country with trials that don't have it.
     """
     data = factor_tokens(wh)
     spark = data.sparkSession
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=float(min_support), binary=True)
-    cv_model = cv.fit(data)
+    support = data.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n_trials"))
+    factor = F.substring_index("token", "=", 1)
+    most = F.max_by("token", F.struct("n_trials", "token")).alias("token")
+    baseline = [r["token"] for r in support.where(factor.isin(SINGLE_LEVEL)).groupBy(factor).agg(most).collect()]
+    data = data.withColumn("tokens", F.filter("tokens", lambda t: ~t.isin(baseline)))
+    levels = max(support.count(), 1)
+    cv_model = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=levels, binary=True).fit(data)
     vocab = cv_model.vocabulary
     schema = "factor string, level string, n_trials bigint, coefficient double, odds_ratio double"
     if not vocab or data.agg(F.countDistinct("label")).first()[0] < 2:
@@ -159,9 +169,8 @@ def abandonment_factor_effects(wh: Warehouse, min_support: int = 20, reg: float
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
     model = lr.fit(cv_model.transform(data))
     coefs = model.coefficients.toArray().tolist()
-    rows = [(tok.split("=", 1)[0], tok.split("=", 1)[1], tok, float(c), math.exp(c)) for tok, c in zip(vocab, coefs)]
+    rows = [(tok.split("=", 1)[0], tok.split("=", 1)[1], tok, float(c), math.exp(c)) for tok, c in [*zip(vocab, coefs), *((b, 0.0) for b in baseline)]]
     effects = spark.createDataFrame(rows, "factor string, level string, token string, coefficient double, odds_ratio double")
-    support = data.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n_trials"))
     return effects.join(support, "token").select(
         "factor", "level", "n_trials", "coefficient", "odds_ratio"
     ).orderBy("factor", F.col("coefficient").desc())

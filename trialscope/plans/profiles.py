@@ -80,9 +80,9 @@ def date_quality_profile(raw: DataFrame, window: tuple[dt.date, dt.date] = STUDY
 
 def disposition_event_summary(raw: DataFrame) -> DataFrame:
     """Disposition events carried as JSON text, per event type code."""
-    events = raw.select(
-        "nct_id", F.explode(F.from_json(F.col("disposition_events"), DISPOSITION_DDL)).alias("e")
-    )
+    text = F.when(F.trim("disposition_events") != "", F.col("disposition_events"))
+    parsed = F.from_json(text, DISPOSITION_DDL, {"mode": "FAILFAST"})  # events that can't be read must not go uncounted
+    events = raw.select("nct_id", F.explode(parsed).alias("e"))
     return (
         events.groupBy(F.col("e.disposition_type_code").alias("disposition_type_code"))
         .agg(
@@ -92,3 +92,15 @@ def disposition_event_summary(raw: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("n_events").desc(), "disposition_type_code")
     )
+
+
+def fill_primary_purpose(raw: DataFrame, designs: DataFrame) -> DataFrame:
+    """The extract's rows with ``primary_purpose`` from each study's latest design record that states one.
+
+    Later means a later ``fetched_at``, then a higher ``design_id``. Studies
+    without such a record keep their own value.
+    """
+    latest = F.max_by("primary_purpose", F.struct("fetched_at", "design_id")).alias("_stated")
+    stated = designs.filter(F.col("primary_purpose") != "").groupBy("nct_id").agg(latest)
+    filled = F.coalesce("_stated", "primary_purpose").alias("primary_purpose")
+    return raw.join(stated, "nct_id", "left").select([filled if c == "primary_purpose" else c for c in raw.columns])

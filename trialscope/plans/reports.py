@@ -9,14 +9,17 @@ same sums with one row per trial on the fact side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.codes import band
+from trialscope.functions.dates import STUDY_WINDOW
 from trialscope.functions.rates import pct
 from trialscope.functions.text import excludes_text, trim_spaces
 from trialscope.operators.aggregates import RATE_NAMES, outcome_rates, top_k, with_share
-from trialscope.operators.joins import sized
+from trialscope.operators.explode import explode_json_array
 from trialscope.plans.warehouse import LABELLED_SPONSOR_CLASSES, Warehouse, trial_outcomes
 
 # Enrollment size bands: exclusive upper bounds and their labels.
@@ -51,16 +54,17 @@ def _weighted(rows: DataFrame, by: list[str], **kw) -> DataFrame:
 
 def _main_phase_rows(wh: Warehouse) -> DataFrame:
     phases = wh.phase.df.filter("is_main_phase").select("phase_id", "phase_label")
-    return wh.brg_phase.join(sized(phases, wh.phase.rows), "phase_id")
+    return wh.brg_phase.join(phases, "phase_id")
 
 
 def _copies(bridge: DataFrame, by: list[str]) -> DataFrame:
     """Bridge rows counted per (nct_id, member) as ``_k``, combined map-side.
 
     Repeated staging rows and repeated tokens multiply combinations; counting
-    copies first keeps a heavily repeated id at one row per member.
+    copies first keeps a heavily repeated id at one row per member. The bridge
+    is dealt out by id, which serves both the count and the join that follows.
     """
-    return bridge.groupBy("nct_id", *by).agg(F.count(F.lit(1)).alias("_k"))
+    return bridge.repartition("nct_id").groupBy("nct_id", *by).agg(F.count(F.lit(1)).alias("_k"))
 
 
 def trial_overview(wh: Warehouse) -> DataFrame:
@@ -78,7 +82,7 @@ def status_distribution(wh: Warehouse) -> DataFrame:
     st = wh.status.df.select("status_id", "status_label")
     return (
         _reported(wh)
-        .join(sized(st, wh.status.rows), "status_id")
+        .join(st, "status_id")
         .groupBy("status_label")
         .agg(F.count(F.lit(1)).alias("n_trials"))
         .orderBy(F.col("n_trials").desc(), "status_label")
@@ -97,7 +101,7 @@ def _sponsored(wh: Warehouse) -> DataFrame:
     sp = wh.sponsor.df.filter(F.col("lead_sponsor_class").isin(LABELLED_SPONSOR_CLASSES)).select(
         "sponsor_id", "sponsor_class_label"
     )
-    return _reported(wh).join(sized(sp, wh.sponsor.rows), "sponsor_id")
+    return _reported(wh).join(sp, "sponsor_id")
 
 
 def rates_by_sponsor_class(wh: Warehouse) -> DataFrame:
@@ -475,9 +479,9 @@ def sponsor_class_mix_by_country(wh: Warehouse) -> DataFrame:
         .groupBy("country", "sponsor_class_label")
         .agg(F.sum(F.col("_k") * F.col("_n")).cast("long").alias("n_trials"))
     )
-    totals = per.groupBy("country").agg(F.sum("n_trials").alias("_total"))
+    total = F.sum("n_trials").over(Window.partitionBy("country"))
     return (
-        per.join(totals, "country")
+        per.withColumn("_total", total)
         .select("country", "sponsor_class_label", "n_trials", pct(F.col("n_trials"), F.col("_total")).alias("share_pct"))
         .orderBy("country", F.col("n_trials").desc(), "sponsor_class_label")
     )
@@ -501,11 +505,53 @@ def condition_country_share(wh: Warehouse, k: int = 5) -> DataFrame:
         .groupBy("condition", "country")
         .agg(F.sum(F.col("_k") * F.col("_k2") * F.col("_n")).cast("long").alias("n_trials"))
     )
-    totals = per.groupBy("condition").agg(F.sum("n_trials").alias("_total"))
-    ranked = per.join(totals, "condition").withColumn(
+    total = F.sum("n_trials").over(Window.partitionBy("condition"))
+    ranked = per.withColumn("_total", total).withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("condition").orderBy(F.col("n_trials").desc(), F.col("country"))),
     )
     return ranked.filter(F.col("rank") <= k).select(
         "condition", "country", "n_trials", pct(F.col("n_trials"), F.col("_total")).alias("share_pct"), F.col("rank").cast("int")
     )
+
+
+def completion_rate_rankings(wh: Warehouse) -> DataFrame:
+    """The sponsor, intervention, condition and country reports, each ranked from the lowest completion rate.
+
+    Limits and thresholds of the reports hold first, so each has few rows.
+    """
+    shown = {
+        "sponsor_class": rates_by_sponsor_class(wh),
+        "intervention": rates_by_intervention(wh),
+        "condition": rates_by_condition(wh),
+        "country": rates_by_country(wh),
+    }
+    rows = [
+        df.select(F.lit(name).alias("report"), F.col(df.columns[0]).alias("member"), "total", "c_pct", "a_pct")
+        for name, df in shown.items()
+    ]
+    position = F.row_number().over(Window.partitionBy("report").orderBy("c_pct", "member")).cast("long")
+    every = rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(rows[3])
+    return every.select("report", position.alias("position"), "member", "total", "c_pct", "a_pct")
+
+
+CONCLUDED = ["COMPLETED", "TERMINATED", "WITHDRAWN", "SUSPENDED"]
+
+
+def overdue_trials_by_country(wh: Warehouse, as_of: dt.date = STUDY_WINDOW[1]) -> DataFrame:
+    """Per country: trials of unknown status, and those due to end before ``as_of`` but not concluded.
+
+    Where these are many, a low completion rate reflects missing reports. A
+    staged row counts once for each of its distinct countries.
+    """
+    reported = wh.stg.filter(F.col("overall_status").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
+    due = (F.col("completion_date") < F.lit(as_of)) & ~F.col("overall_status").isin(CONCLUDED)
+    facts = reported.withColumns({"_unknown": F.col("overall_status") == "UNKNOWN", "_due": F.coalesce(due, F.lit(False))})
+    tokens = explode_json_array(facts, "countries", keep=["_row", "_unknown", "_due"])
+    named = tokens.withColumn("country_name", trim_spaces(F.col("token"))).drop("token").distinct()
+    known = named.join(wh.country.df.select("country_name"), "country_name")
+    counted = known.groupBy(F.col("country_name").alias("country")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("_unknown").alias("n_unknown"), F.count_if("_due").alias("n_overdue")
+    )
+    shares = {f"{n}_pct": pct(F.col(f"n_{n}"), F.col("total")) for n in ("unknown", "overdue")}
+    return counted.withColumns(shares)

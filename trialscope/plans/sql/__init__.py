@@ -2,9 +2,8 @@
 
 Each ``<query>.sql`` file is a statement over the input tables registered as
 views named ``trial_extract``, ``condition_map`` and ``registry_pages``.
-Two shared prefixes define common table expressions: ``warehouse.sql`` the
-star schema, ``pages.sql`` the landing of result pages. A file whose first
-line is ``-- uses: <prefix>`` is appended to that prefix. Tests compare each
+A shared prefix, ``pages.sql``, defines the landing of result pages. A file
+whose first line is ``-- uses: <prefix>`` is appended to that prefix. Tests compare each
 query with its statement.
 """
 
@@ -13,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 _PREFIX_MARK = "-- uses: "
-PREFIXES = ("warehouse", "pages")
+PREFIXES = ("pages",)
 
 
 def statement(name: str) -> str:

@@ -20,7 +20,7 @@ from trialscope.functions.codes import decode, flag_in
 from trialscope.functions.dates import STUDY_WINDOW, date_spine, days_between, null_outside, parse_partial_date
 from trialscope.functions.text import trim_spaces
 from trialscope.operators.explode import explode_delimited, explode_json_array
-from trialscope.operators.joins import build_bridge, sized
+from trialscope.operators.joins import build_bridge
 from trialscope.operators.keys import Keyed, with_dense_key
 from trialscope.sources.schemas import RAW_NAMES
 
@@ -113,15 +113,13 @@ def condition_tokens(raw: DataFrame, keep: list[str] | None = None) -> DataFrame
     return tokens.withColumn("token", trim_spaces(F.col("token"))).filter(F.col("token") != "")
 
 
-def int_condition_normalized(raw: DataFrame, condition_map: DataFrame, map_rows: int | None = None) -> DataFrame:
+def int_condition_normalized(raw: DataFrame, condition_map: DataFrame) -> DataFrame:
     """Distinct raw condition spellings with their canonical name (one hop, exact match).
 
-    Spellings are made distinct before the join. With ``map_rows`` unknown the
-    join is left to adaptive execution, which broadcasts the map only when its
-    measured size is small.
+    Spellings are made distinct before the join.
     """
     spellings = condition_tokens(raw).select(F.col("token").alias("condition_name_raw")).distinct()
-    mapped = spellings.join(sized(condition_map, map_rows), "condition_name_raw", "left")
+    mapped = spellings.join(condition_map, "condition_name_raw", "left")
     return mapped.select(
         "condition_name_raw",
         F.coalesce("condition_name_normalized", "condition_name_raw").alias("condition_name_normalized"),
@@ -261,8 +259,8 @@ def fct_trials(
         F.col("lead_sponsor_class").alias("_sp_class"), F.col("sponsor_name").alias("_sp_name"), "sponsor_id"
     )
     s = stg.withColumn("_sponsor_key", F.coalesce("lead_sponsor_name", F.lit("Unknown")))
-    joined = s.join(sized(st, status.rows), F.col("overall_status") == F.col("_status_code"), "left").join(
-        sized(sp, sponsor.rows),
+    joined = s.join(st, F.col("overall_status") == F.col("_status_code"), "left").join(
+        sp,
         (F.col("lead_sponsor_class") == F.col("_sp_class")) & (F.col("_sponsor_key") == F.col("_sp_name")),
         "left",
     )
@@ -290,7 +288,7 @@ def _phase_tokens(stg: DataFrame) -> DataFrame:
 def brg_trial_phase(stg: DataFrame, phase: Keyed) -> DataFrame:
     """One row per phase token of each staged row that matches a phase member."""
     return build_bridge(
-        _phase_tokens(stg), phase.df, "token", "phase_code", [F.col("nct_id"), F.col("phase_id"), F.col("phase_code")], phase.rows
+        _phase_tokens(stg), phase.df, "token", "phase_code", [F.col("nct_id"), F.col("phase_id"), F.col("phase_code")]
     )
 
 
@@ -303,7 +301,6 @@ def brg_trial_condition(stg: DataFrame, condition: Keyed) -> DataFrame:
         "token",
         "condition_name_raw",
         [F.col("nct_id"), F.col("condition_id"), F.col("condition_name_normalized").alias("condition_name")],
-        condition.rows,
     )
 
 
@@ -319,7 +316,6 @@ def brg_trial_country(stg: DataFrame, country: Keyed) -> DataFrame:
         "token",
         "country_name",
         [F.col("nct_id"), F.col("country_id"), F.col("country_name")],
-        country.rows,
     )
 
 
@@ -331,7 +327,6 @@ def brg_trial_intervention(stg: DataFrame, intervention: Keyed) -> DataFrame:
         "token",
         "intervention_name",
         [F.col("nct_id"), F.col("intervention_type_id"), F.col("intervention_name")],
-        intervention.rows,
     )
 
 

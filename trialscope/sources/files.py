@@ -32,13 +32,19 @@ def to_raw_text(df: DataFrame) -> DataFrame:
 
 def write_raw_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the raw table as CSV: a header line, every non-NULL value quoted,
-    quotes doubled, NULL as an empty unquoted field, spaces kept."""
+    quotes doubled, NULL as an empty unquoted field, spaces kept.
+
+    Spark's writer quotes all fields or those in need of it, NULL among the
+    former. The lines are therefore put together first and written as a single
+    column, with a separator and a quote that no text holds.
+    """
+    text = to_raw_text(df)
+    quoted = [F.coalesce(F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"')), F.lit("")) for c in text.columns]
+    header = ",".join(f'"{c}"' for c in text.columns)
     (
-        to_raw_text(df)
+        text.select(F.concat_ws(",", *quoted).alias(header))
         .write.mode(mode)
-        .options(**_CSV_OPTIONS)
-        .option("quoteAll", "true")
-        .option("nullValue", None)
+        .options(header="true", encoding="UTF-8", sep="\uffff", quote="\ufffe", escape="\ufffe")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -81,6 +87,21 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
     raise ValueError(f"unknown kind {kind!r}")
 
 
+def publish_table(df: DataFrame, name: str, path: str) -> None:
+    """Write a new table at ``path`` and let ``name`` stand for it from now on.
+
+    The name refers to the files without owning them, so that replacing it
+    deletes none. A name that owns its files is refused.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    catalog = df.sparkSession.catalog
+    if catalog.tableExists(name):
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not a published table")
+        df.sparkSession.sql(f"DROP TABLE {name}")
+    catalog.createTable(name, path=path, source="parquet")
+
+
 def export_marts(marts: Mapping[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
     """Write each mart to its own Parquet folder named after it, inside a new export ``folder``.
 

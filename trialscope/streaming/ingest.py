@@ -114,8 +114,7 @@ class BatchStore:
         rows = rows.withColumn("attempt", F.col("attempt").cast("string"))
         if before is not None:
             rows = rows.filter(F.col("batch") < before)
-        # One commit row per batch: the log is as long as the number of batches.
-        return rows.join(F.broadcast(self.committed(before)), ["batch", "attempt"], "left_semi").drop("attempt")
+        return rows.join(self.committed(before), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def read_attempt(self, table: str, batch: int, attempt: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table, batch, attempt))
@@ -190,8 +189,8 @@ class PageIngest:
     def _write_status_delta(self, batch_id: int, attempt: str, replaced: DataFrame) -> None:
         """Studies added by this batch, minus those of the landings it replaced.
 
-        Only the earlier batches that hold a replaced landing are read back:
-        the ledger names them, and the rows table is partitioned by batch.
+        The ledger names the earlier batches that hold a replaced landing, and
+        the rows table is partitioned by batch.
         """
         added = (
             self.store.read_attempt("rows", batch_id, attempt)
@@ -199,15 +198,13 @@ class PageIngest:
             .agg(F.count(F.lit(1)).alias("delta"))
         )
         ledger = self.store.read("ledger", LEDGER_SCHEMA, before=batch_id)
-        touched = [r[0] for r in ledger.join(replaced, "file_id", "left_semi").select("batch").distinct().collect()]
-        out = added
-        if touched:
-            prior = self.store.read("rows", ROWS_SCHEMA, before=batch_id).filter(F.col("batch").isin(touched))
-            out = out.unionByName(
-                prior.join(replaced, "file_id", "left_semi")
-                .groupBy("overall_status")
-                .agg((-F.count(F.lit(1))).alias("delta"))
-            )
+        touched = ledger.join(replaced, "file_id", "left_semi").select("batch", "file_id").distinct()
+        prior = self.store.read("rows", ROWS_SCHEMA, before=batch_id)
+        out = added.unionByName(
+            prior.join(touched, ["batch", "file_id"], "left_semi")
+            .groupBy("overall_status")
+            .agg((-F.count(F.lit(1))).alias("delta"))
+        )
         self.store.write("status_delta", batch_id, attempt, out)
 
     def page_rows(self) -> DataFrame:
