@@ -16,16 +16,25 @@ from trialscope.llm import byte_bpe, decontamination, language_id, near_duplicat
 from trialscope.llm.stored import stored
 
 
-def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    """Documents with another text and its length; a null text stays null."""
-    changed = docs.withColumn("text", F.when(F.col("text").isNotNull(), text))
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, and all columns but the text as one, so that no name clashes with an operator's."""
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    return docs.select("doc_id", "text", rest)
+
+
+def _unpacked(found: DataFrame, columns: list[str], *more: str) -> DataFrame:
+    """The columns of documents again, `n_chars` following the text."""
+    taken = {c: F.col("rest")[c] for c in columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in taken:
+        taken["n_chars"] = F.coalesce(F.length("text").cast("long"), taken["n_chars"])
+    return found.select(*[taken[c].alias(c) for c in columns if c not in more], *more)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents written in one of the languages that the labelled documents have."""
-    found = language_id.identify(docs, language_id.learn_profiles(docs))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= language_id.LEAST)).select(docs.columns)
+    found = language_id.identify(_packed(docs), language_id.learn_profiles(docs))
+    known = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= language_id.LEAST))
+    return _unpacked(known, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,24 +44,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that occur more than once; the documents stay."""
-    found = repeats.remove_repeats(docs)
+    found = repeats.remove_repeats(_packed(docs))
     whole_characters = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, whole_characters).otherwise(F.col("text"))
-    return _with_text(found, text, docs.columns)
+    return _unpacked(found.withColumn("text", F.when(F.col("n_removed") > 0, whole_characters).otherwise(F.col("text"))), docs.columns)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages copied from benchmark items, and documents that mostly consist of them."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _with_text(decontamination.remove_copies(docs, items), F.col("text"), docs.columns)
+    return _unpacked(decontamination.remove_copies(_packed(docs), items), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the documents; `text` is what the token ids decode to."""
+    """Add the token ids of each document as `tokens` and their number; `text` is what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(docs, ranks).withColumn("tokens", F.col("ids")).drop("text")
-    decoded = byte_bpe.decode(encoded, ranks).withColumn("text", F.col("decoded").cast("string")).drop("decoded")
-    return decoded.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
+    encoded = byte_bpe.encode(_packed(docs), ranks).withColumn("tokens", F.col("ids")).drop("text")
+    decoded = byte_bpe.decode(encoded, ranks).withColumn("text", F.col("decoded").cast("string"))
+    return _unpacked(decoded.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long")), docs.columns, "tokens", "n_tokens")
 
 
 STAGES = [
