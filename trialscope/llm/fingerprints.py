@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 #: Samples in a fingerprint; each takes four hexadecimal digits.
 SAMPLES = 64
 
+#: Weights whose values are worked out once for all terms, without a gap from 1.
+COMMON = (1, 2, 3)
+
 #: Bytes of a term, and values that terms are hashed to.
 TERM, TERMS = 5, 1 << 16
 
@@ -34,8 +37,14 @@ class Sampler:
         self.r = draw.gamma(2, 1, shape).astype(np.float32)
         self.log_c = np.log(draw.gamma(2, 1, shape)).astype(np.float32)
         self.beta = draw.random(shape, np.float32)
-        #: The value that a term of weight 1 takes; the smallest value is drawn.
-        self.single = self.log_c - self.r * (1 - self.beta)
+        #: What terms of the most common weights take, for every term; the smallest value is drawn.
+        self.common = {weight: self._values(slice(None), np.float32(np.log(weight))) for weight in COMMON}
+
+    def _level(self, at, log_weight):
+        return np.floor(log_weight / self.r[at] + self.beta[at])
+
+    def _values(self, terms, log_weight) -> np.ndarray:
+        return self.log_c[terms] - self.r[terms] * (self._level(terms, log_weight) - self.beta[terms] + 1)
 
     def draw(self, text: str) -> np.ndarray | None:
         """One 16-bit number per sample, or None for an empty text."""
@@ -47,21 +56,20 @@ class Sampler:
         for i in range(width):
             mixed = (mixed << np.uint64(8)) | data[i : i + len(mixed)]
         terms, weights = np.unique((mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.uint16), return_counts=True)
+        logs = np.log(weights).astype(np.float32)
         columns = np.arange(self.samples)
-        once, often = terms[weights == 1], terms[weights > 1]
         least = np.full(self.samples, np.inf, np.float32)
-        drawn = np.zeros(self.samples, np.uint64)
-        if len(once):
-            values = self.single[once]
-            at = values.argmin(axis=0)
-            least, drawn = values[at, columns], once[at].astype(np.uint64) << np.uint64(32)
-        if len(often):
-            r, beta = self.r[often], self.beta[often]
-            level = np.floor(np.log(weights[weights > 1]).astype(np.float32)[:, None] / r + beta)
-            values = self.log_c[often] - r * (level - beta + 1)
-            at = values.argmin(axis=0)
-            own = often[at].astype(np.uint64) << np.uint64(32) | level[at, columns].astype(np.uint64)
-            drawn = np.where(values[at, columns] < least, own, drawn)
+        drawn = np.zeros(self.samples, np.intp)
+        for weight in (*COMMON, None):
+            own = np.flatnonzero(weights == weight if weight else weights > COMMON[-1])
+            if len(own):
+                values = self.common[weight][terms[own]] if weight else self._values(terms[own], logs[own, None])
+                at = values.argmin(axis=0)
+                smaller = values[at, columns] < least
+                least = np.where(smaller, values[at, columns], least)
+                drawn = np.where(smaller, own[at], drawn)
+        level = self._level((terms[drawn], columns), logs[drawn]).astype(np.int64).astype(np.uint64)
+        drawn = terms[drawn].astype(np.uint64) << np.uint64(32) | level
         return ((drawn + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)).astype(">u2")
 
 
