@@ -23,6 +23,9 @@ SAMPLES = 64
 #: Weights whose values are worked out once for all terms, without a gap from 1.
 COMMON = (1, 2, 3)
 
+#: Runs of neighbouring documents for each task; many short ones spread evenly.
+RUNS = 16
+
 #: Bytes of a term, and values that terms are hashed to.
 TERM, TERMS = 5, 1 << 16
 
@@ -102,7 +105,8 @@ def _in_order(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     by the first document, and a null id precedes all others.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    runs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = RUNS * tasks
     bounds = rows.select("doc_id").dropna().approxQuantile("doc_id", [i / runs for i in range(1, runs)], 0.2 / runs)
     bounds = sorted({int(b) for b in bounds})
     run = F.coalesce(F.size(F.filter(F.lit(bounds), lambda b: b <= F.col("doc_id"))), F.lit(0)) if bounds else F.lit(0)
@@ -118,7 +122,7 @@ def _in_order(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     copies = heads.select("doc_id", "text", previous.alias("run"), F.lit(True).alias("copy"))
     return (
         rows.unionByName(copies)
-        .repartition(runs, "run")
+        .repartition(tasks, "run")
         .sortWithinPartitions("run", "copy", F.asc_nulls_first("doc_id"), F.xxhash64("text"))
     )
 
