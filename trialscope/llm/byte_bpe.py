@@ -27,7 +27,7 @@ from trialscope.llm.arrow_text import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 NORMAL, UNKNOWN, BPE = 1, 2, 2
 

@@ -31,7 +31,7 @@ from trialscope.llm.stored import stored
 LENGTH = 200
 
 #: Surroundings of one anchor that go to one task, and bytes that a task compares at once.
-SURROUNDINGS, BLOCK = 20_000, 2_000_000
+SURROUNDINGS, BLOCK = 20_000, 1_000_000
 
 #: Bytes in a shard, whose transform is made before it is merged.
 SHARD = 250_000
