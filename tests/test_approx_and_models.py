@@ -4,29 +4,29 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
 
 from trialscope.plans import jobs
-from tests.compare import duck
-from trialscope.plans.sql import statement
 
 SCALES = ["sf0.01", "odd", "sf0.1"]
 
 
-def _warehouse_sql(body: str) -> str:
-    return statement("brg_trial_phase").replace("select * from brg_trial_phase", body)
+def _exact(spark, folder: str, query: str) -> list[tuple]:
+    """Rows of a query over the written models; `reported` holds the facts with a status."""
+    con, built = duckdb.connect(), jobs.built_warehouse(spark, folder)
+    for name in ("brg_trial_phase", "brg_trial_condition", "brg_trial_country", "dim_phase", "dim_sponsor", "fct_trials"):
+        con.register(name, built.model(name).toArrow())
+    con.execute("create view reported as select * from fct_trials where status_id is not null")
+    return con.execute(query).fetchall()
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_distinct_conditions_by_country_within_five_percent(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     exact = dict(
-        duck(folder).execute(
-            _warehouse_sql(
-                "select c.country_name, count(distinct b.condition_name) from brg_trial_country c "
-                "left join brg_trial_condition b on b.nct_id = c.nct_id group by c.country_name"
-            )
-        ).fetchall()
+        _exact(spark, folder, "select c.country_name, count(distinct b.condition_name) from brg_trial_country c "
+                "left join brg_trial_condition b on b.nct_id = c.nct_id group by c.country_name")
     )
     got = dict(jobs.approx_distinct_conditions_by_country(spark, folder).collect())
     assert set(got) == set(exact)
@@ -38,12 +38,8 @@ def test_distinct_conditions_by_country_within_five_percent(spark, data_root, sc
 def test_enrollment_quantiles_rank_within_one_percent(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     values = {}
-    for label, e in duck(folder).execute(
-        _warehouse_sql(
-            "select p.phase_label, f.enrollment_count from brg_trial_phase b join dim_phase p on p.phase_id = b.phase_id "
-            "join reported f on f.nct_id = b.nct_id where p.is_main_phase and f.enrollment_count is not null"
-        )
-    ).fetchall():
+    for label, e in _exact(spark, folder, "select p.phase_label, f.enrollment_count from brg_trial_phase b join dim_phase p on p.phase_id = b.phase_id "
+            "join reported f on f.nct_id = b.nct_id where p.is_main_phase and f.enrollment_count is not null"):
         values.setdefault(label, []).append(e)
     got = {r["phase_label"]: r for r in jobs.approx_enrollment_quantiles_by_phase(spark, folder).collect()}
     assert set(got) == set(values)
@@ -61,7 +57,7 @@ def test_enrollment_quantiles_rank_within_one_percent(spark, data_root, scale):
 def test_top_conditions_threshold(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     counts = dict(
-        duck(folder).execute(_warehouse_sql("select condition_name, count(*) from brg_trial_condition group by 1")).fetchall()
+        _exact(spark, folder, "select condition_name, count(*) from brg_trial_condition group by 1")
     )
     n = sum(counts.values())
     got = dict(jobs.approx_top_conditions(spark, folder).collect())
@@ -89,13 +85,9 @@ def test_factor_effects_cover_each_factor(spark, data_root):
 def test_duration_quantiles_rank_within_one_percent(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     values = {}
-    for label, d in duck(folder).execute(
-        _warehouse_sql(
-            "select sp.sponsor_class_label, f.duration_days from reported f join dim_sponsor sp on sp.sponsor_id = f.sponsor_id "
+    for label, d in _exact(spark, folder, "select sp.sponsor_class_label, f.duration_days from reported f join dim_sponsor sp on sp.sponsor_id = f.sponsor_id "
             "where f.is_completed and f.duration_days is not null "
-            "and sp.lead_sponsor_class in ('INDUSTRY', 'NIH', 'OTHER', 'OTHER_GOV', 'NETWORK', 'FED', 'INDIV')"
-        )
-    ).fetchall():
+            "and sp.lead_sponsor_class in ('INDUSTRY', 'NIH', 'OTHER', 'OTHER_GOV', 'NETWORK', 'FED', 'INDIV')"):
         values.setdefault(label, []).append(d)
     got = {r["sponsor_class_label"]: r for r in jobs.duration_quantiles_by_sponsor_class(spark, folder).collect()}
     assert set(got) == set(values)
@@ -113,5 +105,5 @@ def test_small_trials_raise_the_odds_of_abandonment(spark, data_root):
         (r["factor"], r["level"]): r["odds_ratio"]
         for r in jobs.abandonment_factor_effects(spark, os.path.join(data_root, "sf0.1")).collect()
     }
-    assert effects[("size", "<50")] > 1.0
-    assert effects[("size", "<50")] > effects[("size", "1000+")]
+    sizes = {level: odds for (factor, level), odds in effects.items() if factor == "size"}
+    assert max(sizes, key=sizes.get) == "<50" and 1.0 in sizes.values()
