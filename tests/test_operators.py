@@ -148,3 +148,25 @@ def test_seed_csv_round_trip_and_publish(spark, sf001):
     )
     got = dict(map(tuple, looked.collect()))
     assert got["nothing like it"] is None and len(got) == 2
+
+
+def test_components_of_a_long_chain_take_the_smallest_seed(spark):
+    from trialscope.operators.graph import connected_components
+
+    names = [f"n{(i * 37) % 101:03d}" for i in range(40)]
+    nodes = [(n, None if i % 3 else f"s{n}") for i, n in enumerate(names)] + [("alone", "sa"), ("bare", None)]
+    found = connected_components(
+        spark.createDataFrame(nodes, "id string, seed string"),
+        spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string"),
+    )
+    least = min(s for n, s in nodes[:40] if s)
+    assert {tuple(r) for r in found.collect()} == {(n, least) for n in names} | {("alone", "sa"), ("bare", None)}
+
+
+def test_duplicate_ids_count_rows_and_distinct_versions(spark):
+    from trialscope.plans.checks import duplicate_trial_ids
+
+    trial = lambda name, status: (name, status, None, None, None, 1, "NIH", None, "[]", "[]")
+    rows = raw_rows([trial("A", "COMPLETED"), trial("A", "COMPLETED"), trial("A", None), trial("A", ""), trial("B", None)])
+    w = Warehouse(spark.createDataFrame(rows, RAW_SCHEMA), spark.createDataFrame([], EMPTY_MAP))
+    assert [tuple(r) for r in duplicate_trial_ids(w).select("nct_id", "n_rows", "n_versions").collect()] == [("A", 4, 3)]

@@ -22,28 +22,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` has ``src`` and ``dst``. Returns ``id`` and ``component``.
     Linking members to a shared helper node, instead of to each other, keeps
     a large group at one edge per member rather than all pairs.
+
+    Every node points to a smaller node of its component. In each round a node
+    and the one it points to learn the smallest node that a neighbour points to,
+    and pointers are followed one step further, so that long chains take few rounds.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("id", F.col("seed").alias("label")).checkpoint(eager=True)
+    ids = nodes.select("id").union(both.select("src")).distinct()
+    roots = ids.select("id", F.col("id").alias("root")).checkpoint(eager=True)
     while True:
-        sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        new = labels.union(sent).groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "id")
-            .filter(~F.col("n.label").eqNullSafe(F.col("o.label")))
-            .limit(1)
-            .count()
+        near = (
+            both.join(roots.withColumnRenamed("id", "src"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("root").alias("near"))
         )
-        labels = new
-        if changed == 0:
+        told = roots.join(near, "id")
+        known = roots.union(told.select("id", "near")).union(told.select("root", "near"))
+        known = known.groupBy("id").agg(F.min("root").alias("root")).checkpoint(eager=True)
+        further = known.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        new = known.join(further, "root").select("id", F.col("next").alias("root")).checkpoint(eager=True)
+        moved = new.join(roots.withColumnRenamed("root", "old"), "id").filter("root != old")
+        roots = new
+        if moved.isEmpty():
             break
-    return labels.select("id", F.col("label").alias("component"))
+    seeded = roots.join(nodes.select("id", "seed"), "id", "left")
+    named = seeded.groupBy("root").agg(F.min("seed").alias("component"))
+    return roots.join(named, "root").select("id", "component")
 
 
 def walk_pointers(starts: DataFrame, steps: DataFrame) -> DataFrame:

@@ -121,9 +121,14 @@ def negative_enrollment_trials(wh: Warehouse) -> DataFrame:
 
 
 def duplicate_trial_ids(wh: Warehouse) -> DataFrame:
-    """Registry ids on two or more rows, with how many distinct versions (all 28 raw columns) they have."""
+    """Registry ids on two or more rows, with how many distinct versions (all 28 raw columns) they have.
+
+    Rows are compared by a SHA-256 digest of all their columns, so that only the
+    id and the digest are shuffled.
+    """
     raw = wh.raw.filter(F.col("nct_id").isNotNull())
-    per_version = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    version = F.sha2(F.to_json(F.struct(*raw.columns)), 256)
+    per_version = raw.groupBy("nct_id", version.alias("_version")).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_version.groupBy("nct_id")
         .agg(F.sum("_copies").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
