@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from trialscope.plans import jobs
+from trialscope.plans import jobs, modeling
 
 SCALES = ["sf0.01", "odd", "sf0.1"]
 
@@ -107,3 +107,24 @@ def test_small_trials_raise_the_odds_of_abandonment(spark, data_root):
     }
     sizes = {level: odds for (factor, level), odds in effects.items() if factor == "size"}
     assert max(sizes, key=sizes.get) == "<50" and 1.0 in sizes.values()
+
+
+def test_scores_of_open_trials_hold_on_later_ones(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    scores = jobs.score_open_trials(spark, folder)
+    assert scores.where("risk is null or risk < 0 or risk > 1").count() == 0
+    assert scores.count() == scores.select("nct_id", "outcome").distinct().count()
+    stg = jobs.stg_trials(spark, folder)
+    still_open = stg.where("overall_status not in ('COMPLETED', 'TERMINATED', 'WITHDRAWN', 'SUSPENDED')")
+    assert scores.where("outcome = 'open'").count() == still_open.select("nct_id").distinct().count()
+    judged = [(r["risk"], r["outcome"] == "abandoned") for r in scores.where("outcome <> 'open'").collect()]
+    bad, good = [r for r, a in judged if a], [r for r, a in judged if not a]
+    assert len(judged) >= 500
+    auc = sum((b > g) + 0.5 * (b == g) for b in bad for g in good) / (len(bad) * len(good))
+    assert auc >= 0.60
+    assert abs(sum(r for r, _ in judged) / len(judged) - len(bad) / len(judged)) <= 0.10
+
+
+def test_scores_without_concluded_trials(spark, sf0001):
+    stg = jobs.stg_trials(spark, sf0001).where("overall_status = 'RECRUITING'")
+    assert {r["risk"] for r in modeling.score_open_trials(stg).collect()} == {0.5}

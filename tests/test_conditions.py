@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tests.compare import normalized, spark_rows
-from trialscope.plans import jobs
+from trialscope.plans import conditions, jobs
 
 SCALES = ["sf0.01", "odd"]
 
@@ -104,3 +104,41 @@ def test_chain_walk_finds_cycles_and_ambiguity(spark):
     assert got["X"] == (None, 0, "ambiguous")
     assert got["P"] == ("R", 2, "resolved")
     assert got["R"] == ("R", 0, "resolved")
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, above = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
+def test_near_spellings_match_all_pairs(spark, max_distance):
+    names = ["Asthma", "Tumor", "Anemia", "Flu", "MS", "X", "", "Sjögren Syndrome", "Breast Cancer", "breast cancer"]
+    seen = ["asthma", "Asthmas", "Tumour", "Tumours", "Anaemia", "Fluu", "M", "Sjogren Syndrom", "Brest Cancers", "Asthma",
+            "Breast  Cancer", "Cancer Breast", "known", "BREAST CANCER", "humor", "xy", "日本", "AAsthm"]
+    cmap = spark.createDataFrame([("known", n) for n in names] + [(None, None)], "condition_name_raw string, condition_name_normalized string")
+    raw = spark.createDataFrame([("|".join(seen),), (" Tumour ||Tumour",), (None,), ("",)], "conditions string")
+    expected = []
+    for s in seen:
+        if s in names or s == "known":
+            continue
+        distance, name = min((_edits(s.lower(), n.lower()), n) for n in names)
+        if distance <= max_distance:
+            expected.append((s, name, distance, 3 if s == "Tumour" else 1))
+    assert expected
+    assert spark_rows(conditions.match_unmapped(raw, cmap, max_distance)) == normalized(expected)
+
+
+def test_near_spellings_match_all_pairs_of_the_tables(spark, sf001):
+    names = {b for _, b in _map_rows(spark, sf001)}
+    expected = []
+    for s, n_tokens, _ in jobs.unmapped_condition_spellings(spark, sf001).select("condition_name_raw", "n_tokens", "n_trials").collect():
+        if s not in names:
+            near = [(_edits(s.lower(), n.lower()), n) for n in names if abs(len(s) - len(n)) <= 2]
+            if near and min(near)[0] <= 2:
+                expected.append((s, min(near)[1], min(near)[0], n_tokens))
+    assert spark_rows(jobs.match_unmapped_conditions(spark, sf001)) == normalized(expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 import tempfile
 
@@ -237,3 +238,47 @@ def test_refresh_in_increments_equals_one_run(spark, data_root):
     assert dict(stepped.collect()) == one_run
     again = refresh_warehouse(spark, f"{src}/waves", extract, cmap, steps)
     assert dict(again.collect()) == one_run
+
+
+def test_version_history_by_hand(spark):
+    day, at = dt.date, dt.datetime
+    extract = spark.createDataFrame(
+        [("A", "RECRUITING", 10), ("A", "RECRUITING", 10), ("B", None, None)],
+        "nct_id string, overall_status string, enrollment_count long",
+    )
+    rows = spark.createDataFrame(
+        [
+            ("A", "RECRUITING", 10, day(2020, 1, 1), at(2021, 1, 1), 1),
+            ("A", "COMPLETED", 10, day(2020, 3, 1), at(2021, 1, 1), 1),
+            ("A", "COMPLETED", 10, day(2020, 3, 1), at(2021, 1, 1), 1),
+            ("A", "COMPLETED", 12, day(2020, 3, 1), at(2021, 1, 2), 1),
+            ("A", "RECRUITING", 10, day(2020, 5, 1), at(2021, 1, 1), 1),
+            ("B", None, None, day(2020, 1, 1), at(2021, 1, 1), 1),
+            ("C", "UNKNOWN", 1, day(2020, 1, 1), at(2021, 1, 1), 1),
+            ("C", "UNKNOWN", None, None, at(2022, 1, 1), 1),
+            (None, "UNKNOWN", 1, day(2020, 1, 1), at(2021, 1, 1), 1),
+        ],
+        "nct_id string, overall_status string, enrollment_count long, last_update_date date, fetched_at timestamp, page_number int",
+    )
+    assert spark_rows(landing.version_history(extract, rows)) == normalized(
+        [
+            ("A", 1, "RECRUITING", 10, None, day(2020, 3, 1), False),
+            ("A", 2, "COMPLETED", 10, day(2020, 3, 1), day(2020, 3, 1), False),
+            ("A", 3, "COMPLETED", 12, day(2020, 3, 1), day(2020, 5, 1), False),
+            ("A", 4, "RECRUITING", 10, day(2020, 5, 1), None, True),
+            ("B", 1, None, None, None, None, True),
+            ("C", 1, "UNKNOWN", None, None, day(2020, 1, 1), False),
+            ("C", 2, "UNKNOWN", 1, day(2020, 1, 1), None, True),
+        ]
+    )
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_version_history_ends_with_the_current_records(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    history = jobs.study_version_history(spark, folder)
+    current = history.where("is_current").select("nct_id", "overall_status", "enrollment_count")
+    merged = jobs.upsert_trial_records(spark, folder)
+    assert current.count() == merged.select("nct_id").distinct().count()
+    newest = merged.where("source = 'pages'").select("nct_id", "overall_status", "enrollment_count")
+    assert newest.count() and newest.exceptAll(current).count() == 0

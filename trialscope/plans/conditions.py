@@ -67,6 +67,69 @@ def suggest_mapping(raw: DataFrame) -> DataFrame:
     return freq.join(groups, "_fp").select("condition_name_raw", "condition_name_normalized", "n_tokens")
 
 
+def _pieces(names: DataFrame, max_distance: int) -> DataFrame:
+    """Each name's lower-cased text cut into ``max_distance + 1`` pieces of about equal length.
+
+    ``size`` is the text's length, ``part`` the piece's number, ``piece`` its text.
+    """
+    parts = max_distance + 1
+    sized = names.withColumn("size", F.length("text"))
+    start = F.floor(F.col("size") * F.col("part") / parts).cast("int")
+    end = F.floor(F.col("size") * (F.col("part") + 1) / parts).cast("int")
+    return sized.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance)))).select(
+        *names.columns, "size", "part", F.substring("text", start + 1, end - start).alias("piece")
+    )
+
+
+def _probes(names: DataFrame, max_distance: int) -> DataFrame:
+    """Every piece that a text within ``max_distance`` edits of a name could share with it."""
+    d, parts = max_distance, max_distance + 1
+    length = F.length("text")
+    sizes = names.withColumn("size", F.explode(F.sequence(F.greatest(length - d, F.lit(0)), length + d)))
+    placed = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(d))))
+    start = F.floor(F.col("size") * F.col("part") / parts).cast("int")
+    end = F.floor(F.col("size") * (F.col("part") + 1) / parts).cast("int")
+    placed = placed.withColumns({"_start": start, "_width": end - start})
+    lo = F.greatest(F.col("_start") - d, F.lit(0))
+    hi = F.least(F.col("_start") + d, length - F.col("_width"))
+    shifted = placed.withColumn("_at", F.explode(F.when(lo <= hi, F.sequence(lo, hi))))
+    return shifted.select(
+        *names.columns, "size", "part", F.substring("text", F.col("_at") + 1, F.col("_width")).alias("piece")
+    ).distinct()
+
+
+def match_unmapped(raw: DataFrame, condition_map: DataFrame, max_distance: int = 2) -> DataFrame:
+    """The nearest canonical name for spellings missing from the map, by edits of single characters.
+
+    Case doesn't count as an edit. Ties go to the smallest name. Spellings with no
+    name within ``max_distance`` edits are left out.
+
+    Of ``max_distance + 1`` pieces of a name, that many edits leave at least one
+    whole, moved by at most ``max_distance`` places. So names and spellings meet in
+    a join on such pieces, and only those that meet are compared in full.
+    """
+    targets = (
+        condition_map.select(F.col("condition_name_normalized").alias("suggested_name"))
+        .filter(F.col("suggested_name").isNotNull())
+        .distinct()
+    )
+    known = condition_map.select("condition_name_raw").union(targets).distinct()
+    unknown = (
+        condition_tokens(raw)
+        .groupBy(F.col("token").alias("condition_name_raw"))
+        .agg(F.count(F.lit(1)).alias("n_tokens"))
+        .join(known, "condition_name_raw", "left_anti")
+    )
+    probes = _probes(unknown.withColumn("text", F.lower("condition_name_raw")), max_distance)
+    pieces = _pieces(targets.withColumn("text", F.lower("suggested_name")), max_distance)
+    met = probes.join(pieces.withColumnRenamed("text", "_target"), ["size", "part", "piece"])
+    near = met.withColumn("distance", F.levenshtein("text", "_target")).filter(F.col("distance") <= max_distance)
+    best = F.min(F.struct("distance", "suggested_name")).alias("_best")
+    return near.groupBy("condition_name_raw", "n_tokens").agg(best).select(
+        "condition_name_raw", "_best.suggested_name", "_best.distance", "n_tokens"
+    )
+
+
 def variant_clusters(spellings: DataFrame, condition_map: DataFrame) -> DataFrame:
     """Clusters of names linked by map rows or equal non-empty fingerprints, to any depth.
 

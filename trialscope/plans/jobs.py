@@ -16,7 +16,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.plans import build, checks, conditions, landing, modeling, profiles, reports
+from trialscope.plans import build, checks, conditions, landing, modeling, profiles, reports, survival
 from trialscope.plans.warehouse import Warehouse
 from trialscope.sources.files import write_table
 from trialscope.sources.storage import fresh_dir, shared_root
@@ -60,6 +60,11 @@ def page_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_page_files(spark, table_path(folder, "registry_pages"))
 
 
+def page_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The studies of all landed pages with their version facts."""
+    return landing.page_rows(page_files(spark, folder), fresh_dir(spark, "page_facts"))
+
+
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The lazily built star schema over the folder's extract and condition map."""
     return Warehouse(extract(spark, folder), condition_map(spark, folder))
@@ -432,6 +437,11 @@ def unmapped_condition_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return conditions.unmapped_spellings(extract(spark, folder), condition_map(spark, folder))
 
 
+def match_unmapped_conditions(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    """Canonical names within a few edits of spellings missing from the map: plurals, typos, British variants."""
+    return conditions.match_unmapped(extract(spark, folder), condition_map(spark, folder), max_distance)
+
+
 def suggest_condition_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested map rows grouping spellings that differ only in case, spacing and punctuation."""
     return conditions.suggest_mapping(extract(spark, folder))
@@ -463,7 +473,7 @@ def page_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_trial_records(spark: SparkSession, folder: str) -> DataFrame:
     """One current record per registry id, the newest landed page version winning over the extract; written as a table."""
-    merged = landing.upsert_records(extract(spark, folder), landing.page_rows(page_files(spark, folder)))
+    merged = landing.upsert_records(extract(spark, folder), page_rows(spark, folder))
     out = fresh_dir(spark, "trial_records")
     merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select(*landing.RECORD_COLUMNS)
@@ -471,7 +481,13 @@ def upsert_trial_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Status changes from the flat extract to the newest landed page version."""
-    return landing.status_transitions(extract(spark, folder), landing.page_rows(page_files(spark, folder)))
+    return landing.status_transitions(extract(spark, folder), page_rows(spark, folder))
+
+
+def study_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each study's status and enrollment with the dates between which they held; written as a table."""
+    history = landing.version_history(extract(spark, folder), page_rows(spark, folder))
+    return write_table(history, fresh_dir(spark, "version_history"))
 
 
 # --- streaming ------------------------------------------------------------------
@@ -525,6 +541,11 @@ def abandonment_factor_effects(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.abandonment_factor_effects(built_warehouse(spark, folder))
 
 
+def score_open_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Every open trial's probability of being abandoned, learned from concluded ones; written as a table."""
+    return write_table(modeling.score_open_trials(built_warehouse(spark, folder).stg), fresh_dir(spark, "trial_scores"))
+
+
 # --- further reports -------------------------------------------------------------
 
 
@@ -551,3 +572,8 @@ def sponsor_class_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def condition_country_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each canonical condition's five countries with most trials, with their share of the condition."""
     return reports.condition_country_share(built_warehouse(spark, folder))
+
+
+def time_to_outcome_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of completion and abandonment within one to ten years of the start, per main phase."""
+    return survival.time_to_outcome_by_phase(extract(spark, folder))

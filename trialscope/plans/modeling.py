@@ -16,13 +16,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.codes import band
 from trialscope.functions.text import split_literal, trim_spaces
 from trialscope.plans.reports import ENROLLMENT_BANDS, ENROLLMENT_EDGES
-from trialscope.plans.warehouse import MAIN_PHASES, Warehouse
+from trialscope.plans.warehouse import ABANDONED_CODES, COMPLETED_CODES, MAIN_PHASES, Warehouse
 
 TRAIN_YEARS = (2010, 2019)
 TEST_YEARS = (2020, 2024)
@@ -45,22 +46,19 @@ def _flag(c: str, name: str) -> Column:
     return F.when(F.col(c), F.array(F.lit(name))).otherwise(F.array().cast("array<string>"))
 
 
-def examples(wh: Warehouse) -> DataFrame:
-    """Concluded fact rows with a start-date key, their label and feature tokens.
+def _features(phases: Column, intervention_types: Column, countries: Column, year: Column) -> list[Column]:
+    """What is known of a trial when it starts, as tokens and numbers.
 
-    Features use only what is known when a trial starts: phases, sponsor
-    class, enrollment (as a number and as a size band), intervention types,
-    countries, site count, study type, FDA flags and start year. Free-text
-    conditions and sponsor names are left out: with thousands of rare
-    values they fit noise in the training years rather than signal.
+    Phases, sponsor class, enrollment (as a number and as a size band),
+    intervention types, countries, site count, study type, FDA flags and start
+    year. Free-text conditions and sponsor names are left out: with thousands of
+    rare values they fit noise in the training years rather than signal.
     """
-    carry = ["phases", "conditions", "countries", "intervention_types"]
-    f = wh.fact_with(carry).filter(F.col("is_concluded") & F.col("date_id_start").isNotNull())
     size = F.coalesce(band(F.col("enrollment_count"), ENROLLMENT_EDGES, ENROLLMENT_BANDS), F.lit("?"))
     tokens = F.concat(
-        _tagged("phase", _list_tokens(F.col("stg_phases"), json=False)),
-        _tagged("iv", _list_tokens(F.col("stg_intervention_types"), json=True)),
-        _tagged("country", _list_tokens(F.col("stg_countries"), json=True)),
+        _tagged("phase", _list_tokens(phases, json=False)),
+        _tagged("iv", _list_tokens(intervention_types, json=True)),
+        _tagged("country", _list_tokens(countries, json=True)),
         F.array(
             F.concat(F.lit("class="), F.coalesce("lead_sponsor_class", F.lit("?"))),
             F.concat(F.lit("size="), size),
@@ -69,15 +67,38 @@ def examples(wh: Warehouse) -> DataFrame:
         _flag("is_fda_regulated_drug", "fda_drug"),
         _flag("is_fda_regulated_device", "fda_device"),
     )
-    year = F.year("date_id_start")
-    return f.select(
-        F.col("is_abandoned").cast("double").alias("label"),
-        year.alias("start_year"),
+    return [
         tokens.alias("tokens"),
         F.log1p(F.greatest(F.coalesce("enrollment_count", F.lit(0)), F.lit(0))).alias("log_enrollment"),
         F.col("enrollment_count").isNull().cast("double").alias("no_enrollment"),
         F.log1p(F.greatest(F.coalesce("locations_count", F.lit(0)), F.lit(0))).alias("log_sites"),
         ((year - 2017) / 5.0).alias("year_scaled"),
+    ]
+
+
+def examples(wh: Warehouse) -> DataFrame:
+    """Concluded fact rows with a start-date key, their label, start year and features."""
+    carry = ["phases", "conditions", "countries", "intervention_types"]
+    f = wh.fact_with(carry).filter(F.col("is_concluded") & F.col("date_id_start").isNotNull())
+    year = F.year("date_id_start")
+    return f.select(
+        F.col("is_abandoned").cast("double").alias("label"),
+        year.alias("start_year"),
+        *_features(F.col("stg_phases"), F.col("stg_intervention_types"), F.col("stg_countries"), year),
+    )
+
+
+def _classifier(num_features: int, reg: float) -> Pipeline:
+    """Logistic regression over hashed tokens and the numeric features."""
+    return Pipeline(
+        stages=[
+            HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=num_features, binary=True),
+            VectorAssembler(
+                inputCols=["hashed", "log_enrollment", "no_enrollment", "log_sites", "year_scaled"],
+                outputCol="features",
+            ),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=30),
+        ]
     )
 
 
@@ -104,17 +125,7 @@ def abandonment_risk_model(wh: Warehouse, num_features: int = 1 << 16, reg: floa
         (n_train, train_labels), (n_test, test_labels) = sizes.get("train", (0, 0)), sizes.get("test", (0, 0))
         auc = None
         if train_labels == 2 and test_labels == 2:
-            pipeline = Pipeline(
-                stages=[
-                    HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=num_features, binary=True),
-                    VectorAssembler(
-                        inputCols=["hashed", "log_enrollment", "no_enrollment", "log_sites", "year_scaled"],
-                        outputCol="features",
-                    ),
-                    LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=30),
-                ]
-            )
-            model = pipeline.fit(ex.filter(F.col("split") == "train"))
+            model = _classifier(num_features, reg).fit(ex.filter(F.col("split") == "train"))
             scored = model.transform(ex.filter(F.col("split") == "test"))
             auc = BinaryClassificationEvaluator(
                 rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
@@ -124,6 +135,41 @@ def abandonment_risk_model(wh: Warehouse, num_features: int = 1 << 16, reg: floa
     return spark.createDataFrame([(n_train, n_test, auc)], "n_train bigint, n_test bigint, auc double")
 
 
+def score_open_trials(stg: DataFrame, num_features: int = 1 << 16, reg: float = 0.05) -> DataFrame:
+    """Each trial's probability of being abandoned, learned from concluded trials started 2010-2019.
+
+    Scored are all trials that have not concluded and, to judge the scores, the
+    concluded ones started 2020-2024. One row per id and outcome; of repeated rows
+    the greatest risk counts. A start outside the training years is taken as the
+    nearest of them, a missing one as the last, so no trend is carried beyond what
+    was learned. Where the training years lack one of the outcomes, every risk is
+    the share abandoned there, or a half if there are no trials at all.
+    """
+    status, started = F.col("overall_status"), F.year("start_date")
+    outcome = F.when(status.isin(COMPLETED_CODES), "completed").when(status.isin(ABANDONED_CODES), "abandoned").otherwise("open")
+    year = F.least(F.greatest(F.coalesce(started, F.lit(TRAIN_YEARS[1])), F.lit(TRAIN_YEARS[0])), F.lit(TRAIN_YEARS[1]))
+    trials = stg.filter(status.isNotNull()).select(
+        "nct_id",
+        outcome.alias("outcome"),
+        started.alias("start_year"),
+        (outcome == "abandoned").cast("double").alias("label"),
+        *_features(F.col("phases"), F.col("intervention_types"), F.col("countries"), year),
+    )
+    concluded = F.col("outcome") != "open"
+    known = trials.filter(concluded & F.col("start_year").between(*TRAIN_YEARS)).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = trials.filter(~concluded | F.col("start_year").between(*TEST_YEARS))
+    try:
+        share = known.agg(F.avg("label")).first()[0]
+        if share in (None, 0.0, 1.0):
+            scored = scored.withColumn("risk", F.lit(0.5 if share is None else share))
+        else:
+            scored = _classifier(num_features, reg).fit(known).transform(scored)
+            scored = scored.withColumn("risk", vector_to_array("probability")[1])
+    finally:
+        known.unpersist()
+    return scored.groupBy("nct_id", "outcome").agg(F.max("risk").alias("risk"))
+
+
 def factor_tokens(wh: Warehouse) -> DataFrame:
     """Concluded reported trials with their factor levels as tokens and the abandonment label."""
     carry = ["phases", "countries", "intervention_types"]
