@@ -236,6 +236,24 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert licenses.scan(spark.createDataFrame([], "path string, text string"), templates).count() == 0
 
 
+def test_files_with_terms_of_their_own_do_not_inherit(spark):
+    templates = [("MIT", "Released under the MIT License."), ("reserved", "All rights reserved."), ("public domain", "Released into the public domain.")]
+    # Made-up files for the test.
+    files = {
+        "a/LICENSE": ("Released under the MIT License.", "MIT", "own"),
+        "a/reserved.py": ("x\n# All rights reserved.", "reserved", "own"),
+        "a/free.py": ("Released into the public domain", "public domain", "own"),
+        "a/both.py": ("All rights reserved.\n# released under the MIT license, see there", "MIT", "own"),
+        "a/other.py": ("Subject to the house license of Example Ltd", None, None),
+        "a/holder.py": ("# Copyright 2020 A. Nonymous\n# See the LICENSE file.", "MIT", "inherited"),
+        "a/b/LICENSE": ("Subject to the house license of Example Ltd", None, None),
+        "a/b/c.py": ("text", None, None),
+    }
+    rows = spark.createDataFrame([(path, text) for path, (text, *_) in files.items()], "path string, text string")
+    got = licenses.scan(rows, spark.createDataFrame(templates, "license string, text string")).collect()
+    assert {r["path"]: (r["license"], r["origin"]) for r in got} == {path: tuple(expected) for path, (_, *expected) in files.items()}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001):
     import corpus_pipeline
     from pyspark.sql import functions as F

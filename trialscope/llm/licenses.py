@@ -2,8 +2,8 @@
 
 A notice is a line that speaks of a licence. Notices and templates are TF-IDF
 vectors of their words, and a notice has the licence of the template with the
-largest cosine. A file without a notice takes the licence of the nearest folder
-above it that holds a licence file. All work is done by DataFrame functions.
+largest cosine. A file without terms of its own takes the licence of the nearest
+folder above it that holds a licence file. All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
@@ -11,8 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines that speak of a licence.
-NOTICE = r"(?i)licen[cs]e|copyright|spdx|copyleft"
+#: Lines that state terms: a licence, reserved rights or the public domain.
+TERMS = r"(?i)licen[cs]e|spdx|copyleft|rights?\s+(are\s+)?reserved|public[\s-]+domain|\bcc0\b"
+
+#: Lines that are compared with templates. One that only names the holder of the copyright states no terms.
+NOTICE = TERMS + "|copyright"
+
+#: Lines that leave the terms to the folder's licence file.
+POINTER = r"(?i)\b(see|in|read)\s+(the\s+)?(\w+\s+)?(licen[cs]e|copying)\b"
+
+#: Lines that reserve all rights. Licensed files often say this too, so a licence found beside it goes first.
+RESERVED = r"(?i)rights?\s+(are\s+)?reserved"
 
 #: Names of files that hold the licence of their folder.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
@@ -60,22 +69,27 @@ def scan(files: DataFrame, templates: DataFrame, path: str = "path", text: str =
     """Return `path`, `license`, `score` and `origin` ("own", "inherited" or null) for every file.
 
     Whole texts are read. Of several notices in a file, the one with the largest
-    cosine counts. A licence file also covers its folder and all below; the
+    cosine counts, reserved rights only if there is no other. A file that states
+    terms never inherits, even if no template fits them and its licence stays null.
+    A licence file that states terms also covers its folder and all below; the
     nearest one wins, and of several in one folder the best match, then the first
     licence by name. Null paths and texts have no folder and no notice. Repeated
     rows stay.
     """
     named = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
     lines = F.array_distinct(F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(NOTICE)))
-    found = named.where(F.col("text").rlike(NOTICE)).select("path", F.explode(lines).alias("notice"))
+    found = named.where(F.col("path").isNotNull() & F.col("text").rlike(NOTICE)).select("path", F.explode(lines).alias("notice"))
     matched = match_notices(found.select("notice").distinct(), templates, least)
-    best = F.min(F.struct((-F.col("score")).alias("below"), "license")).alias("best")
-    own = found.join(matched, "notice").where(F.col("path").isNotNull()).groupBy("path").agg(best)
-    own = own.select("path", F.col("best.license").alias("own"), (-F.col("best.below")).alias("own_score"))
+    rank = F.struct(F.col("notice").rlike(RESERVED).alias("reserved"), (-F.col("score")).alias("below"), "license")
+    best = F.min(F.when(F.col("license").isNotNull(), rank)).alias("best")
+    states = F.col("license").isNotNull() | (F.col("notice").rlike(TERMS) & ~F.col("notice").rlike(POINTER))
+    own = found.join(matched, "notice", "left").where(states).groupBy("path").agg(best)
+    own = own.select("path", F.col("best.license").alias("own"), (-F.col("best.below")).alias("own_score"), F.lit(True).alias("states"))
 
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     holders = own.where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE))
-    covered = holders.groupBy(folder.alias("above")).agg(F.min(F.struct((-F.col("own_score")).alias("below"), "own")).alias("best"))
+    match = F.struct((-F.col("own_score")).alias("below"), "own")
+    covered = holders.groupBy(folder.alias("above")).agg(F.min(F.when(F.col("own").isNotNull(), match)).alias("best"))
     folders = named.select(folder.alias("folder")).dropna().distinct()
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
@@ -88,7 +102,11 @@ def scan(files: DataFrame, templates: DataFrame, path: str = "path", text: str =
         .select("folder", F.col("best.own").alias("inherited"), (-F.col("best.below")).alias("inherited_score"))
     )
     joined = named.select("path", folder.alias("folder")).join(own, "path", "left").join(nearest, "folder", "left")
-    origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited")
+    bare = F.col("states").isNull()
+    origin = F.when(F.col("own").isNotNull(), "own").when(bare & F.col("inherited").isNotNull(), "inherited")
     return joined.select(
-        "path", F.coalesce("own", "inherited").alias("license"), F.coalesce("own_score", "inherited_score").alias("score"), origin.alias("origin")
+        "path",
+        F.coalesce("own", F.when(bare, F.col("inherited"))).alias("license"),
+        F.coalesce("own_score", F.when(bare, F.col("inherited_score"))).alias("score"),
+        origin.alias("origin"),
     )
