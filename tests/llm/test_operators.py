@@ -11,7 +11,7 @@ import random
 import numpy as np
 import pytest
 
-from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, licenses, near_duplicates, repeats, token_counts, toxicity, url_filter
+from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, license_templates, licenses, near_duplicates, repeats, token_counts, toxicity, url_filter
 from trialscope.llm.components import connected_components
 
 TEXT = "doc_id long, text string"
@@ -254,6 +254,23 @@ def test_files_with_terms_of_their_own_do_not_inherit(spark):
     assert {r["path"]: (r["license"], r["origin"]) for r in got} == {path: tuple(expected) for path, (_, *expected) in files.items()}
 
 
+def test_usual_notices_headers_and_full_texts_are_recognised(spark):
+    templates = license_templates.templates(spark)
+    full = {r["license"]: r["text"] for r in templates.where("length(text) > 700 and text like '%\\n%'").collect()}
+    apache = next(text for name, text in license_templates.NOTICES if name == "Apache-2.0").replace(". ", ".\n\n  ").replace("; ", ";\n  ")
+    # Made-up files for the test.
+    files = {f"full/{name}/LICENSE": (text.replace("<year>", "2020").replace("<copyright holders>", "A. Nonymous"), name) for name, text in full.items()} | {
+        "a/LICENSE": ("MIT License", "MIT"), "a/x.py": ("text", "MIT"), "b/COPYING": ("GNU GENERAL PUBLIC LICENSE\n", "GPL-3.0"), "b/x.py": ("text", "GPL-3.0"),
+        "c/COPYING": ("  GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", "GPL-2.0"),
+        "a/1.py": ("# SPDX-License-Identifier: Apache-2.0\nimport os", "Apache-2.0"), "a/2.c": ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+        "a/3.py": ("# SPDX-License-Identifier: EUPL-1.2", None), "a/4.rs": ("// SPDX-License-Identifier: (EUPL-1.2 OR MIT)", "MIT"),
+        "b/1.c": (f"/*\n  Copyright 2020 A. Nonymous\n\n  {apache}\n*/\nint main() {{}}", "Apache-2.0"),
+        "b/2.py": ("#!/bin/python\n# " + full["MIT"].replace("\n", "\n# ") + "\nimport os\nprint(os.name)", "MIT"),
+    }
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r["path"]: r["license"] for r in licenses.scan(rows, templates).collect()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001):
     import corpus_pipeline
     from pyspark.sql import functions as F
