@@ -184,6 +184,18 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert language_id.learn_profiles(docs.limit(0)) == {}
 
 
+def test_rare_labels_are_learnt_from_all_their_documents(spark):
+    rng = random.Random(5)
+    # Made-up texts for the test; the rare language has a script of its own.
+    rows = [(_noise(rng, 5), "common", 0) for _ in range(3000)] + [(_noise(rng, 5, "\u03b1\u03b2\u03b3\u03b4") + " vilest", "rare", 1) for _ in range(12)]
+    docs = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    profiles = language_id.learn_profiles(docs, most=100)
+    assert profiles == language_id.learn_profiles(docs.where("lang = 'rare'")) | {"common": profiles["common"]}
+    weights = toxicity.learn(docs, most=100)
+    scores = {r["text"]: r["score"] for r in toxicity.score(spark.createDataFrame([("vilest",), ("abc",)], "text string"), weights).collect()}
+    assert len(weights) > 1 and scores["vilest"] > 10 * scores["abc"]
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Made-up insults for the test, among words without meaning; one label in twenty is wrong.
     rng = random.Random(9)

@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.llm.arrow_text import slices
+from trialscope.llm.samples import per_label
 
 #: N-grams in a profile.
 RANKS = 400
 
-#: About so many labelled documents are read to learn the profiles.
+#: About so many labelled documents of each language are read to learn its profile.
 LABELLED = 20_000
 
 #: Texts that score less are not in any of the known languages.
@@ -64,14 +65,12 @@ def ranking(text: str, ranks: int = RANKS) -> np.ndarray:
 def learn_profiles(
     labelled: DataFrame, text: str = "text", lang: str = "lang", ranks: int = RANKS, most: int = LABELLED
 ) -> dict[str, list[int]]:
-    """The ranked n-grams of each language, from about `most` of the labelled documents.
+    """The ranked n-grams of each language, from about `most` of its labelled documents.
 
-    Documents are chosen by a hash of their text. Rows without text or language are left out.
+    A language with fewer is learnt from all of them. Rows without text or language are left out.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    share = most / max(known.count(), 1)
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = per_label(known, "lang", most).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chain.from_iterable(slices(b) for b in batches):

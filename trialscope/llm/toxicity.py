@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.llm.arrow_text import slices
+from trialscope.llm.samples import per_label
 
-#: About so many labelled documents are read to learn.
+#: About so many toxic and as many clean documents are read to learn.
 LABELLED = 20_000
 
 #: Most voters, the least lift of a pattern in toxic documents, and its least evidence: the
@@ -167,15 +168,15 @@ def fit_linear(votes: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most: int = LABELLED) -> dict[str, float]:
-    """Weights of patterns, that of "" being the intercept, from about `most` labelled documents.
+    """Weights of patterns, that of "" being the intercept, from about `most` documents of either label.
 
-    Documents are chosen by a hash of their text; rows with a null are left out.
+    All are read of a label that has fewer, and the intercept makes up for the
+    unequal shares. Rows with a null are left out.
     Without toxic examples every text scores low.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).dropna()
-    share = most / max(known.count(), 1)
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = per_label(known, "toxic", most)
+    known = sample.select("text", "toxic")
     voters = find_voters(known)
     if not voters:
         return {"": -5.0}
@@ -186,11 +187,13 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most: i
             numbers = pa.array([finder.of(t) for t in part.column("text").to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([part.column("toxic"), numbers], names=["toxic", "voters"])
 
-    rows = known.mapInArrow(vote, "toxic int, voters array<int>").collect()  # about `most`
+    rows = known.mapInArrow(vote, "toxic int, voters array<int>").collect()  # about `most` of either label
     votes = np.zeros((len(rows), len(voters)), bool)
     for i, row in enumerate(rows):
         votes[i, row["voters"]] = True
     weights = fit_linear(votes, label_posteriors(votes, np.array([row["toxic"] for row in rows])))
+    shares = dict(sample.select("toxic", "share").distinct().collect())
+    weights[-1] += np.log(shares.get(0, 1) / shares.get(1, 1))
     return dict(zip([*voters, ""], weights.tolist()))
 
 
