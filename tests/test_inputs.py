@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,29 @@ def test_stream_job_called_again_handles_only_unseen_files(spark, sf001, many_fi
     assert spark_rows(got) == spark_rows(jobs.land_registry_pages(spark, sf001))
 
 
+def test_stream_job_starts_anew_when_a_handled_file_has_changed(spark, many_files):
+    folder = _scratch()
+    table = f"{folder}/registry_pages.parquet"
+    pages = spark.read.parquet(f"{many_files}/registry_pages.parquet")
+    os.makedirs(table)
+
+    def rewrite(name, rows, age):
+        source = f"{_scratch()}/rows"
+        pages.where(rows).coalesce(1).write.parquet(source)
+        shutil.copyfile(glob.glob(f"{source}/*.parquet")[0], f"{table}/{name}")
+        os.utime(f"{table}/{name}", (time.time() - age,) * 2)
+
+    def check():
+        assert spark_rows(jobs.ingest_pages_stream(spark, folder)) == spark_rows(jobs.land_registry_pages(spark, folder))
+
+    rewrite("a.parquet", "file_id % 2 = 0", 0)
+    check()
+    rewrite("b.parquet", "file_id % 2 = 1", 30 * 86400)  # lands late, dated a month before
+    check()
+    rewrite("a.parquet", "file_id % 4 = 0", 5)
+    check()
+
+
 @pytest.mark.parametrize(
     ("body", "valid"),
     [

@@ -5,13 +5,18 @@ The folder holds ``trial_extract.parquet`` (the flat study extract),
 ``registry_pages.parquet`` (landed result pages). Every job returns a
 DataFrame and leaves collecting it to the caller. Jobs that write tables or
 keep streaming checkpoints do so below the session's ``spark.checkpoint.dir``:
-tables in a fresh folder, streams in one that a later call resumes.
+tables in a fresh folder, streams in one that a later call resumes
+while the files already handled are unchanged.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +31,7 @@ from trialscope.sources.tables import (
     read_trial_extract,
     table_path,
 )
-from trialscope.streaming.ingest import PageIngest, run_progress
+from trialscope.streaming.ingest import PageIngest, read_or_empty, run_progress
 from trialscope.streaming.refresh import refresh_warehouse
 
 def page_stream_source(folder: str) -> str:
@@ -38,10 +43,36 @@ def page_stream_source(folder: str) -> str:
     return table_path(folder, "registry_pages").removesuffix("t") + "[t]"
 
 
-def stream_folder(spark: SparkSession, job: str, folder: str) -> str:
-    """Where a stream job keeps its progress and tables: the same place for the same input folder."""
-    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/trialscope/{job}/{name}"
+@contextmanager
+def stream_folder(spark: SparkSession, job: str, folder: str, work: str | None = None) -> Iterator[str]:
+    """Where a stream job keeps its progress and tables: ``work``, or a place found by the input folder.
+
+    A stream knows handled files by their path alone. So a later call resumes
+    in the same place only while every file noted there still has its path,
+    size and time; otherwise it starts anew. Files are noted before the stream
+    and after it, since some may land in between.
+    """
+    if work:
+        yield work
+        return
+    base = f"{shared_root(spark)}/trialscope/{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    facts = ["path", "length", "modificationTime"]
+
+    def files() -> DataFrame:
+        return spark.read.format("binaryFile").load(table_path(folder, "registry_pages")).select(facts)
+
+    def note() -> None:
+        now = files().withColumns({"place": F.lit(place), "noted": F.lit(time.time_ns())})
+        now.coalesce(1).write.mode("append").parquet(f"{base}/files")
+
+    schema = "path string, length bigint, modificationTime timestamp, place string, noted bigint"
+    noted = read_or_empty(spark, f"{base}/files", schema)
+    place = noted.agg(F.max_by("place", "noted")).first()[0]
+    if place is None or not noted.where(F.col("place") == place).join(files(), facts, "left_anti").isEmpty():
+        place = uuid.uuid4().hex
+    note()
+    yield f"{base}/{place}"
+    note()
 
 
 def extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,34 +529,30 @@ def ingest_pages_stream(spark: SparkSession, folder: str, work: str | None = Non
 
     Progress and tables stay in ``work``, by default a folder of the input's own.
     """
-    work = work or stream_folder(spark, "page_stream", folder)
-    ingest = PageIngest(spark, f"{work}/tables")
-    ingest.run(page_stream_source(folder), f"{work}/checkpoint")
+    with stream_folder(spark, "page_stream", folder, work) as place:
+        ingest = PageIngest(spark, f"{place}/tables")
+        ingest.run(page_stream_source(folder), f"{place}/checkpoint")
     return ingest.raw_table()
 
 
 def streaming_status_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Running studies per status while page files stream in, repeated landings counted once."""
-    work = work or stream_folder(spark, "page_status_stream", folder)
-    ingest = PageIngest(spark, f"{work}/tables")
-    ingest.run(page_stream_source(folder), f"{work}/checkpoint")
+    with stream_folder(spark, "page_status_stream", folder, work) as place:
+        ingest = PageIngest(spark, f"{place}/tables")
+        ingest.run(page_stream_source(folder), f"{place}/checkpoint")
     return ingest.status_counts()
 
 
 def streaming_run_progress(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Files, broken files and studies landed per extract run and hour, from a stream."""
-    return run_progress(spark, page_stream_source(folder), work or stream_folder(spark, "run_progress", folder))
+    with stream_folder(spark, "run_progress", folder, work) as place:
+        return run_progress(spark, page_stream_source(folder), place)
 
 
 def incremental_warehouse_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Ingest unseen page files, merge them into the raw records and rebuild the warehouse."""
-    return refresh_warehouse(
-        spark,
-        page_stream_source(folder),
-        extract(spark, folder),
-        condition_map(spark, folder),
-        work or stream_folder(spark, "warehouse_refresh", folder),
-    )
+    with stream_folder(spark, "warehouse_refresh", folder, work) as place:
+        return refresh_warehouse(spark, page_stream_source(folder), extract(spark, folder), condition_map(spark, folder), place)
 
 
 # --- models of abandonment -----------------------------------------------------------

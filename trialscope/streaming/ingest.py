@@ -43,6 +43,9 @@ from trialscope.sources.schemas import PAGE_FILES_SCHEMA, RAW_NAMES, RAW_SCHEMA
 LEDGER_SCHEMA = "run_id bigint, page_number int, fetched_at timestamp, file_id bigint, batch bigint, attempt string"
 COMMIT_SCHEMA = "committed_at timestamp, batch bigint, attempt string"
 
+#: Beyond any file's age: by default a stream skips late files a week older than the newest it has seen.
+MAX_FILE_AGE = "200000d"
+
 
 def page_file_stream(
     spark: SparkSession,
@@ -51,7 +54,7 @@ def page_file_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of landed page rows from the Parquet files in ``source`` (declared schema)."""
-    reader = spark.readStream.schema(PAGE_FILES_SCHEMA)
+    reader = spark.readStream.schema(PAGE_FILES_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
