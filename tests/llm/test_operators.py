@@ -95,6 +95,13 @@ def test_benchmark_copies_are_cut_and_clean_documents_stay(spark, monkeypatch):
     assert decontamination.find_copies(docs, items.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_copies_of_benchmark_items_without_an_id_are_found(spark):
+    text = _noise(random.Random(7), 60)
+    items = spark.createDataFrame([(None, text), ("a", None)], "item_id string, text string")
+    row = decontamination.find_copies(_docs(spark, [text]), items).first()
+    assert row["items"] == [""] and row["spans"] == [[0, 60]]
+
+
 @pytest.mark.parametrize("surroundings", [20_000, 3])
 def test_repeats_against_brute_force(spark, surroundings):
     rng, n = random.Random(5), 12

@@ -175,12 +175,12 @@ def find_copies(
 
     Items are read in blocks of bounded size, and all documents pass each block's
     automaton. Null or empty texts have no words, items without words match
-    nothing, and repeated items count once. Columns of these names are replaced.
+    nothing, and repeated items count once. An item without an id has an empty name. Columns of these names are replaced.
     """
     found = docs.drop("n_words", "spans", "items").withColumns(
         {"n_words": F.lit(0).cast("long"), "spans": F.lit(None).cast("array<array<long>>"), "items": F.lit(None).cast("array<string>")}
     )
-    named = items.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("body")).dropna()
+    named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("body")).dropna()
     total = named.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
     for block in range(blocks):
