@@ -1,7 +1,7 @@
-"""Corpus jobs over the tables `documents`, `pages`, `benchmark` and `labels` in a folder.
+"""Corpus jobs over the tables `documents`, `benchmark`, `labels` and `embeddings` in a folder.
 
-Each function takes a session and the folder and returns one row per document
-or page. Tokenizer files come from the folder that TOKENIZER_DIR names.
+Each function takes a session and the folder and returns one row per document,
+or per vector and component. Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, near_duplicates, repeats, token_counts, toxicity
+from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, near_duplicates, repeats, sentence_pieces, token_counts, toxicity, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -84,3 +84,30 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     weights = toxicity.learn(docs.where("not held_out").join(labels, "doc_id"))
     scored = toxicity.score(docs, weights).select("doc_id", "held_out", "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a sentencepiece model, decode the ids, and return digests of both."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(_table(spark, folder, "documents", "doc_id", "text"), model, end=True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"), "ids"
+    )
+    decoded = sentence_pieces.decode(encoded, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten every embedding: one row per vector and leading component, with what the component explains."""
+    vectors = _table(spark, folder, "embeddings", "vec_id", "embedding")
+    model = whitening.fit(vectors, components=4)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = [v / model.total_variance for v in model.variances] if model else []
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
