@@ -35,7 +35,7 @@ WORD_START = re.compile(f"(?<!{MARKER}){MARKER}")
 STRETCH = 1_000_000
 
 #: Marked words whose ids a worker remembers from one run of texts to the next.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 #: Letters, spaces and signs that the library's stock normalizers would change.
 PROBE = "Aﬁ  Ａ \tⅣ "
@@ -116,8 +116,10 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids
         pieces = _pieces(model)
         for part in chain.from_iterable(slices(b, text) for b in batches):
             last = np.array([pieces.processor.eos_id()] if end else [], np.int32)
-            found = [np.append(i, last) for i in pieces.encode([t or "" for t in part.column(text).to_pylist()])]
-            yield _with(part, ids, pa.array(found, pa.list_(pa.int32())))
+            found = pieces.encode([t or "" for t in part.column(text).to_pylist()])
+            offsets = np.cumsum([0, *(len(i) + len(last) for i in found)])
+            values = np.concatenate([a for i in found for a in (i, last)])
+            yield _with(part, ids, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32())))
 
     return docs.drop(ids).mapInArrow(run, schema)
 
@@ -132,7 +134,9 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids", decoded: str =
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = pieces.decode([i or [] for i in part.column(ids).to_pylist()])
+                values = part.column(ids).flatten().to_numpy()
+                ends = np.cumsum(part.column(ids).value_lengths().fill_null(0).to_numpy())
+                texts = pieces.decode([i.tolist() for i in np.split(values, ends[:-1])])
                 yield _with(part.drop_columns([ids]), decoded, pa.array(texts, pa.string()))
 
     return encoded.drop(decoded).mapInArrow(run, schema)
