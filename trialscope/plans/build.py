@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trialscope.plans import checks, reports
 from trialscope.plans.warehouse import MART_NAMES, Warehouse
-from trialscope.sources.files import export_marts, publish_table, read_raw_csv, write_raw_csv
+from trialscope.sources.files import export_marts, publish_table, publish_view, read_raw_csv, write_raw_csv
 
 
 def build_trial_warehouse(wh: Warehouse, folder: str) -> DataFrame:
@@ -44,13 +44,13 @@ def raw_csv_round_trip(raw: DataFrame, folder: str) -> DataFrame:
 def publish_relations(wh: Warehouse, folder: str) -> DataFrame:
     """Publish the raw table and the fourteen models by name, staging as a view and all others as tables.
 
-    Whatever a name stood for before is replaced. Output: ``relation``,
+    Whatever a name stood for before is replaced, and other sessions see the new relations. Output: ``relation``,
     ``kind`` and ``row_count``, read back through the name.
     """
     tables = {"raw_trials": wh.raw, "int_condition_normalized": wh.condition_normalized, **wh.marts()}
     for name, df in tables.items():
         publish_table(df, name, f"{folder}/{name}")
-    wh.stg.createOrReplaceTempView("stg_trials")
+    publish_view(wh.stg, "stg_trials", f"{folder}/stg_trials")
     counts = [
         wh.spark.table(name).agg(F.lit(name).alias("relation"), F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("row_count"))
         for name, kind in {**dict.fromkeys(tables, "table"), "stg_trials": "view"}.items()

@@ -470,7 +470,8 @@ def sponsor_class_mix_by_country(wh: Warehouse) -> DataFrame:
     Country rates are easier to read against the sponsor mix behind them: a
     country whose trials are mostly industry-led inherits industry's rates.
     Combinations are country bridge rows times reported fact rows on one id,
-    as in the country reports; the share is of the country's total.
+    as in the country reports; the share is of the country's total, which also
+    counts trials of sponsors without a labelled class.
     """
     sponsored = _sponsored(wh).groupBy("nct_id", "sponsor_class_label").agg(F.count(F.lit(1)).alias("_n"))
     countries = _copies(wh.brg_country.withColumnRenamed("country_name", "country"), ["country"])
@@ -479,9 +480,9 @@ def sponsor_class_mix_by_country(wh: Warehouse) -> DataFrame:
         .groupBy("country", "sponsor_class_label")
         .agg(F.sum(F.col("_k") * F.col("_n")).cast("long").alias("n_trials"))
     )
-    total = F.sum("n_trials").over(Window.partitionBy("country"))
+    total = countries.join(trial_outcomes(wh.fact), "nct_id").groupBy("country").agg(F.sum(F.col("_k") * F.col("_n")).alias("_total"))
     return (
-        per.withColumn("_total", total)
+        per.join(total, "country")
         .select("country", "sponsor_class_label", "n_trials", pct(F.col("n_trials"), F.col("_total")).alias("share_pct"))
         .orderBy("country", F.col("n_trials").desc(), "sponsor_class_label")
     )

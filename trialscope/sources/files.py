@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -87,28 +88,51 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
     raise ValueError(f"unknown kind {kind!r}")
 
 
+def free_name(spark: SparkSession, name: str) -> None:
+    """Make ``name`` free for a new relation, whatever it stands for now, without deleting any file.
+
+    Views and tables that only refer to files are dropped. A table that owns
+    its files is renamed to ``<name>_replaced_<number>`` and stays readable.
+    """
+    if "." not in name:
+        spark.catalog.dropTempView(name)
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{time.time_ns()}")
+    else:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
 def publish_table(df: DataFrame, name: str, path: str) -> None:
     """Write a new table at ``path`` and let ``name`` stand for it from now on.
 
     The name refers to the files without owning them, so that replacing it
-    deletes none. A name that owns its files is refused.
+    deletes none.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    free_name(df.sparkSession, name)
+    df.sparkSession.catalog.createTable(name, path=path, source="parquet")
+
+
+def publish_view(df: DataFrame, name: str, path: str) -> None:
+    """Let ``name`` be a view of ``df`` that other sessions see too.
+
+    A lasting view can't hold a DataFrame's plan, so it reads the rows written at ``path``.
     """
     df.write.mode("errorifexists").parquet(path)
-    catalog = df.sparkSession.catalog
-    if catalog.tableExists(name):
-        if catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not a published table")
-        df.sparkSession.sql(f"DROP TABLE {name}")
-    catalog.createTable(name, path=path, source="parquet")
+    free_name(df.sparkSession, name)
+    df.sparkSession.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
 
-def export_marts(marts: Mapping[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+def export_marts(marts: Mapping[str, DataFrame], folder: str, schema: str = "marts", parallel: int = 4) -> dict[str, str]:
     """Write each mart to its own Parquet folder named after it, inside a new export ``folder``.
 
-    An export never deletes: each run writes a new export folder, and the
-    dashboard is pointed at the newest one, which replaces the previous
-    export without touching it. The marts are independent, so their write
-    jobs are submitted together.
+    An export never deletes: each run writes a new folder. Once all marts are
+    written, the tables ``<schema>.<mart>`` stand for them, so a dashboard that
+    reads these names always sees the newest export and no older row. The marts
+    are independent, so their write jobs are submitted together.
     """
     paths = {name: f"{folder.rstrip('/')}/{name}" for name in marts}
 
@@ -117,4 +141,9 @@ def export_marts(marts: Mapping[str, DataFrame], folder: str, parallel: int = 4)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(write, marts))
+    spark = next(iter(marts.values())).sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name, path in paths.items():
+        free_name(spark, f"{schema}.{name}")
+        spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
     return paths
