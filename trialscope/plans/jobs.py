@@ -11,17 +11,18 @@ while the files already handled are unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.plans import build, checks, conditions, landing, modeling, profiles, reports, survival
+from trialscope.plans import build, checks, combinations, conditions, history, landing, modeling, portfolio, profiles, reports, search, shifts, survival
 from trialscope.plans.warehouse import Warehouse
 from trialscope.sources.files import write_table
 from trialscope.sources.storage import fresh_dir, shared_root
@@ -521,6 +522,18 @@ def study_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(history, fresh_dir(spark, "version_history"))
 
 
+def registry_as_of(spark: SparkSession, folder: str, report_dates: Sequence[dt.date] = history.YEAR_ENDS) -> DataFrame:
+    """Each study's status and enrollment as they stood on past report dates; written as a table."""
+    versions = history.study_versions(page_files(spark, folder), fresh_dir(spark, "page_facts"))
+    return write_table(history.registry_as_of(versions, report_dates), fresh_dir(spark, "registry_as_of"))
+
+
+def extract_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that newly landed pages would change in the extract, old and new; written as a table."""
+    versions = history.study_versions(page_files(spark, folder), fresh_dir(spark, "page_facts"))
+    return write_table(history.extract_change_log(extract(spark, folder), versions), fresh_dir(spark, "change_log"))
+
+
 # --- streaming ------------------------------------------------------------------
 
 
@@ -604,3 +617,47 @@ def condition_country_share(spark: SparkSession, folder: str) -> DataFrame:
 def time_to_outcome_by_phase(spark: SparkSession, folder: str) -> DataFrame:
     """Chance of completion and abandonment within one to ten years of the start, per main phase."""
     return survival.time_to_outcome_by_phase(extract(spark, folder))
+
+
+def rates_at_every_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates by main phase, sponsor class and start year, with all subtotals marked by level."""
+    return combinations.rates_at_every_level(built_warehouse(spark, folder))
+
+
+def conditions_studied_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of conditions that trials study together, with support and lift."""
+    return combinations.conditions_studied_together(built_warehouse(spark, folder))
+
+
+def country_activity_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of months between which a country's starts or abandonments moved to another level."""
+    return shifts.country_activity_shifts(built_warehouse(spark, folder))
+
+
+# --- sponsors over time -----------------------------------------------------------
+
+
+def running_trials_by_sponsor(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trials each sponsor ran at once, from when to when, with its peaks marked."""
+    return portfolio.running_trials_by_sponsor(extract(spark, folder))
+
+
+def sponsor_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trial with its sponsor's earlier trials completed and abandoned by the day it started."""
+    return portfolio.sponsor_track_record(built_warehouse(spark, folder).stg)
+
+
+# --- search -------------------------------------------------------------------------
+
+
+def search_trials(spark: SparkSession, folder: str, searches: Sequence[str] = search.SEARCHES, k: int = 10) -> DataFrame:
+    """The trials whose titles and summaries best match search phrases, from a word index written first."""
+    index = fresh_dir(spark, "word_index")
+    search.write_word_index(extract(spark, folder), index)
+    return search.search_index(spark, index, searches, k)
+
+
+def conditions_named_in_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions that a trial's title or summary names but its conditions field leaves out."""
+    wh = built_warehouse(spark, folder)
+    return search.conditions_named_in_text(extract(spark, folder), wh.condition.df, wh.brg_condition)
