@@ -100,7 +100,7 @@ def test_rates_at_every_level(spark):
     assert level("phase") == {("Phase I", None, None): (2, 1, 1), ("Phase II", None, None): (3, 1, 2), ("Phase III", None, None): (1, 0, 0)}
     assert {k[1]: v for k, v in level("sponsor_class").items()} == {"Industry": (2, 2, 0), "NIH": (2, 1, 1), "Other": (1, 0, 0), "UNKNOWN": (1, 0, 1)}
     assert level("start_year")[None, None, 2018] == (1, 0, 1) and len(level("start_year")) == 6
-    assert level("phase, sponsor_class")["Phase II", None, None] == (1, 0, 1)
+    assert level("phase, sponsor_class")["Phase II", "UNKNOWN", None] == (1, 0, 1)
     assert level("phase, sponsor_class, start_year")["Phase I", "NIH", 2018] == (1, 0, 1)
     assert {k[0] for k in rows} == {
         "all", "phase", "sponsor_class", "start_year", "phase, sponsor_class", "phase, start_year", "sponsor_class, start_year",
