@@ -1,10 +1,13 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text's terms are its overlapping 5-byte strings, hashed to 65,536 values and
-weighted by how often they occur. Each of the fingerprint's samples draws a term
-with gamma-distributed numbers that depend on the term and the sample alone. Two
-texts draw the same term and level with a probability equal to their generalised
-Jaccard similarity: the sum of the smaller weights over that of the larger.
+A text's terms are its overlapping 5-byte strings, weighted by how often they
+occur. Each of the fingerprint's samples draws a term with gamma-distributed
+numbers that depend on the term and the sample alone. Two texts draw the same term
+and level with a probability equal to their generalised Jaccard similarity: the
+sum of the smaller weights over that of the larger.
+
+The numbers come from a table. A term reads one of its rows from one of its
+columns on, so that the table serves many more terms than it has rows.
 """
 
 from __future__ import annotations
@@ -26,8 +29,15 @@ COMMON = (1, 2, 3)
 #: Runs of neighbouring documents for each task; many short ones spread evenly.
 RUNS = 16
 
-#: Bytes of a term, and values that terms are hashed to.
-TERM, TERMS = 5, 1 << 16
+#: Bytes of a term, and rows of random numbers; times the samples, as many terms have numbers of their own.
+TERM, ROWS = 5, 1 << 15
+
+
+def _from_any_column(table: np.ndarray) -> np.ndarray:
+    """A view whose row `2 * width * i + j` is row i of the table, read in a circle from column j."""
+    twice = np.ascontiguousarray(np.hstack([table, table]))
+    size, width = twice.itemsize, table.shape[1]
+    return np.lib.stride_tricks.as_strided(twice, (twice.size - width + 1, width), (size, size), writeable=False)
 
 
 class Sampler:
@@ -35,13 +45,13 @@ class Sampler:
 
     def __init__(self, samples: int = SAMPLES, seed: int = 1):
         draw = np.random.Generator(np.random.PCG64(seed))
-        shape = (TERMS, samples)
+        shape = (ROWS, samples)
         self.samples = samples
-        self.r = draw.gamma(2, 1, shape).astype(np.float32)
-        self.log_c = np.log(draw.gamma(2, 1, shape)).astype(np.float32)
-        self.beta = draw.random(shape, np.float32)
+        r, log_c = draw.gamma(2, 1, shape).astype(np.float32), np.log(draw.gamma(2, 1, shape)).astype(np.float32)
+        self.r, self.log_c, self.beta = map(_from_any_column, (r, log_c, draw.random(shape, np.float32)))
         #: What terms of the most common weights take, for every term; the smallest value is drawn.
-        self.common = {weight: self._values(slice(None), np.float32(np.log(weight))) for weight in COMMON}
+        rows = np.arange(ROWS) * 2 * samples
+        self.common = {weight: _from_any_column(self._values(rows, np.float32(np.log(weight)))) for weight in COMMON}
 
     def _level(self, at, log_weight):
         return np.floor(log_weight / self.r[at] + self.beta[at])
@@ -58,7 +68,8 @@ class Sampler:
         mixed = np.zeros(len(data) - width + 1, np.uint64)
         for i in range(width):
             mixed = (mixed << np.uint64(8)) | data[i : i + len(mixed)]
-        terms, weights = np.unique((mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.uint16), return_counts=True)
+        names, weights = np.unique((mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32), return_counts=True)
+        terms = (names % ROWS).astype(np.intp) * (2 * self.samples) + (names // ROWS) % self.samples
         logs = np.log(weights).astype(np.float32)
         columns = np.arange(self.samples)
         least = np.full(self.samples, np.inf, np.float32)
@@ -72,7 +83,7 @@ class Sampler:
                 least = np.where(smaller, values[at, columns], least)
                 drawn = np.where(smaller, own[at], drawn)
         level = self._level((terms[drawn], columns), logs[drawn]).astype(np.int64).astype(np.uint64)
-        drawn = terms[drawn].astype(np.uint64) << np.uint64(32) | level
+        drawn = names[drawn].astype(np.uint64) << np.uint64(32) | level
         return ((drawn + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)).astype(">u2")
 
 
