@@ -102,8 +102,9 @@ def test_copies_of_benchmark_items_without_an_id_are_found(spark):
     assert row["items"] == [""] and row["spans"] == [[0, 60]]
 
 
-@pytest.mark.parametrize("surroundings", [20_000, 3])
-def test_repeats_against_brute_force(spark, surroundings):
+@pytest.mark.parametrize("surroundings,stretch", [(20_000, repeats.STRETCH), (3, 100)])
+def test_repeats_against_brute_force(spark, monkeypatch, surroundings, stretch):
+    monkeypatch.setattr(repeats, "STRETCH", stretch)
     rng, n = random.Random(5), 12
     base = "".join(rng.choice("abcd\u00e9 ") for _ in range(1500))
     texts = ["", "a" * 60, "ab" * 20, None, "short"]
@@ -171,6 +172,28 @@ def test_collision_rate_is_the_weighted_similarity():
     assert abs(fingerprints.likeness(sampler.draw(a), sampler.draw(b)) - expected) < 0.05
 
 
+@pytest.mark.parametrize("size", [2_000, 100_000])
+def test_fingerprints_of_long_texts_are_as_alike_as_the_texts(size):
+    rng = random.Random(size)
+    terms = lambda text: collections.Counter(text[i : i + 5] for i in range(len(text) - 4))
+    sampler = fingerprints.Sampler(samples=500)
+    errors = []
+    for _ in range(5):
+        a, b = (_noise(rng, size // 6, "abcdefghijklmnop") for _ in range(2))
+        others = b, a[: len(a) // 2] + b[len(b) // 2 :], a[size // 10 :]
+        expected = [(terms(a) & terms(o)).total() / (terms(a) | terms(o)).total() for o in others]
+        errors.append([fingerprints.likeness(sampler.draw(a), sampler.draw(o)) - e for o, e in zip(others, expected)])
+    assert np.abs(np.mean(errors, axis=0)).max() < 0.05  # five standard deviations
+
+
+def test_one_row_stays_of_each_text_of_an_id(spark):
+    texts = [_noise(random.Random(i), 30) for i in range(3)]
+    rows = [(1, texts[0], "a"), (1, texts[1], "a"), (1, texts[1], "a"), (2, texts[0], "b"), (3, texts[2], "c"), (None, texts[2], "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place string")
+    kept = near_duplicates.keep_one(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:2] + rows[4:], key=str)
+
+
 def test_fingerprints_follow_the_next_document(spark):
     texts = ["abcdefgh", "12", "", None, "abcdefgh", "\u00e9" * 9]
     got = fingerprints.compare_with_edits(_docs(spark, texts)).orderBy("doc_id").collect()
@@ -195,10 +218,10 @@ def test_rare_labels_are_learnt_from_all_their_documents(spark):
     rng = random.Random(5)
     # Made-up texts for the test; the rare language has a script of its own.
     rows = [(_noise(rng, 5), "common", 0) for _ in range(3000)] + [(_noise(rng, 5, "\u03b1\u03b2\u03b3\u03b4") + " vilest", "rare", 1) for _ in range(12)]
-    docs = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, toxic int")
     profiles = language_id.learn_profiles(docs, most=100)
     assert profiles == language_id.learn_profiles(docs.where("lang = 'rare'")) | {"common": profiles["common"]}
-    weights = toxicity.learn(docs, most=100)
+    weights = toxicity.learn(docs.drop("toxic"), docs, most=100)
     scores = {r["text"]: r["score"] for r in toxicity.score(spark.createDataFrame([("vilest",), ("abc",)], "text string"), weights).collect()}
     assert len(weights) > 1 and scores["vilest"] > 10 * scores["abc"]
 
@@ -213,12 +236,12 @@ def test_toxicity_of_held_out_documents(spark):
         rng.shuffle(words)
         rows.append((i, " ".join(words), int(toxic != (rng.random() < 0.05)), int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, truth int")
-    weights = toxicity.learn(docs.where("doc_id % 3 > 0"))
+    weights = toxicity.learn(docs.drop("toxic"), docs.where("doc_id % 3 > 0"))
     scored = toxicity.score(docs.where("doc_id % 3 = 0"), weights)
     assert scored.where("int(score >= 0.7) = truth").count() >= 0.97 * scored.count()
     odd = [r["score"] for r in toxicity.score(_docs(spark, [None, "", "zzbad"]), weights).orderBy("doc_id").collect()]
     assert odd[0] == odd[1] < 0.5 < odd[2]
-    assert toxicity.learn(docs.limit(0)) == {"": -5.0}
+    assert toxicity.learn(docs, docs.limit(0)) == {"": -5.0}
 
 
 def test_url_rules_and_classifier(spark):

@@ -188,9 +188,15 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns; repeated rows go too."""
+    """One document of each group of near-duplicates, with all its columns.
+
+    Of rows that repeat both id and text one stays. An id with several texts keeps
+    them all if any of them is kept.
+    """
     found = near_duplicates(docs, doc_id, text, **settings)
-    kept = found.where("kept and doc_id is not null").select(F.col("doc_id").alias(doc_id)).distinct()
-    place = F.row_number().over(Window.partitionBy(doc_id).orderBy(F.xxhash64(text)))
-    first = docs.join(kept, doc_id).withColumn("_place", place).where("_place = 1").select(docs.columns)
+    kept = found.where("kept and doc_id is not null").select(F.col("doc_id").alias("id")).distinct()
+    own = F.struct(*docs.columns).alias("own")  # no column's name can clash
+    rows = docs.select(own, F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("hash"))
+    place = F.row_number().over(Window.partitionBy("id", "hash").orderBy(F.xxhash64("own")))
+    first = rows.join(kept, "id").withColumn("place", place).where("place = 1").select("own.*")
     return first.unionByName(docs.where(F.col(doc_id).isNull()))

@@ -79,10 +79,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, learning from two thirds of the labelled ones."""
-    docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("held_out", language_id.held_out(F.col("doc_id"), 3, 1))
-    labels = _table(spark, folder, "labels", "doc_id", "toxic").dropna()
-    weights = toxicity.learn(docs.where("not held_out").join(labels, "doc_id"))
-    scored = toxicity.score(docs, weights).select("doc_id", "held_out", "score")
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    apart = language_id.held_out(F.col("doc_id"), 3, 1)
+    weights = toxicity.learn(docs, _table(spark, folder, "labels", "doc_id", "toxic").where(~apart))
+    scored = toxicity.score(docs.withColumn("held_out", apart), weights).select("doc_id", "held_out", "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 

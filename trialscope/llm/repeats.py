@@ -31,10 +31,13 @@ from trialscope.llm.stored import stored
 LENGTH = 200
 
 #: Surroundings of one anchor that go to one task, and bytes that a task compares at once.
-SURROUNDINGS, BLOCK = 20_000, 1_000_000
+SURROUNDINGS, BLOCK = 2_000, 500_000
 
 #: Bytes in a shard, whose transform is made before it is merged.
-SHARD = 250_000
+SHARD = 125_000
+
+#: Bytes whose runs are sought at once. A run may be cut anywhere: its parts are then compared as strings.
+STRETCH = 1_500_000
 
 #: Bits of a place within a slice of texts.
 PLACE_BITS = 28
@@ -81,9 +84,13 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b)):
-            owner, *found = runs(*text_bytes(part.column("text")), length)
-            columns = [part.column("doc").take(pa.array(owner)), *map(pa.array, found)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "end", "anchor", "content"])
+            data, offsets = text_bytes(part.column("text"))
+            for at in range(0, len(data), STRETCH):
+                window = data[at : at + STRETCH + length - 1]
+                owner, first, end, *found = runs(window, np.clip(offsets - at, 0, len(window)), length)
+                before = np.maximum(at - offsets[owner], 0)
+                columns = [part.column("doc").take(pa.array(owner)), *map(pa.array, (first + before, end + before, *found))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "end", "anchor", "content"])
 
     return texts.mapInArrow(run, f"doc {DOC}, start long, end long, anchor long, content long")
 
@@ -217,6 +224,32 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return spans.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
+def _kept(spans: DataFrame) -> DataFrame:
+    """For each `doc` the stretches `keep` between its spans, and how much the spans cover: `n_removed` and `n_spans`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [between(s.values) for s in batch.column("spans")]
+            keep = pa.array([k for k, _, _ in found], pa.list_(pa.struct({"at": pa.int32(), "size": pa.int32()})))
+            counts = [pa.array(c, pa.int64()) for c in zip(*(f[1:] for f in found))] or [pa.array([], pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), keep, *counts], names=["doc", "keep", "n_removed", "n_spans"])
+
+    return spans.mapInArrow(run, f"doc {DOC}, keep array<struct<at:int,size:int>>, n_removed long, n_spans long")
+
+
+def between(spans: pa.StructArray) -> tuple[list[dict[str, int]], int, int]:
+    """The stretches before, between and after spans that may overlap, the bytes covered, and the runs of these."""
+    firsts, ends = (spans.field(c).to_numpy() for c in ("from", "to"))
+    order = np.argsort(firsts, kind="stable")
+    firsts, ends = firsts[order], np.maximum.accumulate(ends[order])
+    heads = np.append(True, firsts[1:] > ends[:-1])
+    firsts, ends = firsts[heads], ends[np.append(heads[1:], True)]
+    starts = np.append(0, ends)
+    sizes = np.append(firsts, np.iinfo(np.int32).max) - starts
+    keep = [{"at": a, "size": n} for a, n in zip(starts.tolist(), sizes.tolist()) if n]
+    return keep, int((ends - firsts).sum()), len(firsts)
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, **settings) -> DataFrame:
     """Add to each document `kept`, its bytes without those that a repeated string covers.
 
@@ -226,30 +259,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     count as empty. Columns of these names are replaced, all others stay.
     """
     own = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    names = own.columns
-    spans = repeated_spans(docs, doc_id, text, length, **settings).withColumnRenamed("doc", "_doc").withColumnRenamed("spans", "_spans")
-    joined = own.withColumn("_doc", _doc(doc_id, text)).join(spans, "_doc", "left").drop("_doc")
-    added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
-    schema = own.withColumns({c: F.lit(None).cast(t) for c, t in added.items()}).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, text)):
-            data, offsets = text_bytes(part.column(text))
-            rows = [cut(data[a:b], spans.values if spans.is_valid else None) for a, b, spans in zip(offsets, offsets[1:], part.column("_spans"))]
-            sizes = pa.array(np.diff(offsets))
-            removed, count, kept = zip(*rows)
-            columns = [part.column(c) for c in names] + [sizes, pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, *added])
-
-    return joined.select(*names, "_spans").mapInArrow(run, schema)
-
-
-def cut(data: np.ndarray, spans: pa.StructArray | None) -> tuple[int, int, bytes]:
-    """Number of removed bytes, number of removed runs, and the bytes that stay."""
-    if spans is None:
-        return 0, 0, data.tobytes()
-    depth = np.zeros(len(data) + 1, np.int64)
-    np.add.at(depth, spans.field("from").to_numpy(), 1)
-    np.add.at(depth, spans.field("to").to_numpy(), -1)
-    gone = np.cumsum(depth)[:-1] > 0
-    return int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()), data[~gone].tobytes()
+    found = _kept(repeated_spans(docs, doc_id, text, length, **settings))
+    found = found.select(F.struct("doc", "keep", "n_removed", "n_spans").alias("found"))
+    rows = own.select(F.struct(*own.columns).alias("own"), _doc(doc_id, text).alias("doc"))  # no column's name can clash
+    joined = rows.join(found, F.col("doc") == F.col("found.doc"), "left")
+    data = F.coalesce(F.col("own")[text], F.lit("")).cast("binary")
+    pieces = F.transform("found.keep", lambda k: F.substring(data, k["at"] + 1, k["size"]))
+    kept = F.aggregate(pieces, F.lit(b""), lambda whole, piece: F.concat(whole, piece))
+    count = lambda c: F.coalesce(F.col("found")[c], F.lit(0).cast("long")).alias(c)
+    return joined.select(
+        "own.*",
+        F.octet_length(data).cast("long").alias("n_bytes"),
+        count("n_removed"),
+        count("n_spans"),
+        F.when(F.col("found").isNull(), data).otherwise(kept).alias("kept"),
+    )

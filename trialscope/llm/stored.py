@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+#: Bytes of a Parquet row group, which a task holds until it is full.
+ROW_GROUP = 16 << 20
+
 
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """Write a result once and read it back, so that later steps don't compute it again.
@@ -24,7 +27,7 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     for key, value in SETTINGS.items():
         conf.set(key, value)
     try:
-        frame.write.parquet(path)
+        frame.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     finally:
         for key, value in before.items():
             conf.unset(key) if value is None else conf.set(key, value)

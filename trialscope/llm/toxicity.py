@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trialscope.llm.arrow_text import slices
 from trialscope.llm.samples import per_label
+from trialscope.llm.stored import stored
 
 #: About so many toxic and as many clean documents are read to learn.
 LABELLED = 20_000
@@ -131,6 +132,13 @@ class Votes:
         return sorted(self.numbers[p] for p in fired(text, self._matched) if p in self.numbers)
 
 
+def _blocks(votes: np.ndarray, rows: int = 4096) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of rows as numbers, since all at once would take eight times the room of the votes."""
+    for start in range(0, len(votes), rows):
+        part = slice(start, start + rows)
+        yield part, votes[part].astype(float)
+
+
 def label_posteriors(votes: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The probability that each document is toxic, from the voters that fire on it.
 
@@ -138,45 +146,56 @@ def label_posteriors(votes: np.ndarray, start: np.ndarray) -> np.ndarray:
     guess of the probabilities. Each round estimates the voters' rates in both
     classes and their correlations within them, then the posteriors.
     """
-    votes = np.column_stack([votes, ~votes.any(axis=1)]).astype(float)
+    votes = np.column_stack([votes, ~votes.any(axis=1)])
     posterior = np.clip(start.astype(float), 0.02, 0.98)
     for _ in range(ROUNDS):
         toxic, clean = posterior.sum(), (1 - posterior).sum()
-        in_toxic = (posterior @ votes + 0.05) / (toxic + 0.1)
-        in_clean = ((1 - posterior) @ votes + 0.05) / (clean + 0.1)
-        rest = votes - posterior[:, None] * in_toxic - (1 - posterior)[:, None] * in_clean
-        spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-        correlation = np.clip((rest / spread).T @ (rest / spread), 0, 1)
+        fires = sum(np.stack([posterior[part], 1 - posterior[part]]) @ v for part, v in _blocks(votes))
+        in_toxic, in_clean = (fires[0] + 0.05) / (toxic + 0.1), (fires[1] + 0.05) / (clean + 0.1)
+        products = 0.0
+        for part, v in _blocks(votes):
+            p = posterior[part, None]
+            rest = v - p * in_toxic - (1 - p) * in_clean
+            products = products + rest.T @ rest
+        spread = np.sqrt(np.diag(products)) + 1e-9
+        correlation = np.clip(products / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(correlation, 1)
         weights = 1 / (correlation**2).sum(axis=0)
-        logit = np.log(toxic / clean) + votes @ (weights * np.log(in_toxic / in_clean))
+        each = weights * np.log(in_toxic / in_clean)
+        logit = np.log(toxic / clean) + np.concatenate([v @ each for _, v in _blocks(votes)])
         posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return posterior
 
 
 def fit_linear(votes: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Weights, and at last an intercept, of a logistic regression on probabilities."""
-    x = np.column_stack([votes, np.ones(len(votes))]).astype(float)
-    weights = np.zeros(x.shape[1])
-    penalty = np.full(x.shape[1], PENALTY)
+    votes = np.column_stack([votes, np.ones(len(votes), bool)])
+    weights = np.zeros(votes.shape[1])
+    penalty = np.full(votes.shape[1], PENALTY)
     penalty[-1] = 1e-6
     for _ in range(STEPS):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - target) + penalty * weights
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+        slope, curvature = penalty * weights, np.diag(penalty)
+        for part, x in _blocks(votes):
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope = slope + x.T @ (p - target[part])
+            curvature = curvature + (x * (p * (1 - p))[:, None]).T @ x
+        weights -= np.linalg.solve(curvature, slope)
     return weights
 
 
-def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most: int = LABELLED) -> dict[str, float]:
+def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", most: int = LABELLED) -> dict[str, float]:
     """Weights of patterns, that of "" being the intercept, from about `most` documents of either label.
 
-    All are read of a label that has fewer, and the intercept makes up for the
-    unequal shares. Rows with a null are left out.
+    `labels` has the same ids as `docs`. The ids are chosen first, so that only their
+    texts are fetched, by a broadcast of at most about twice `most` ids; these texts
+    are written once. All documents are read of a label that has fewer, and the
+    intercept makes up for the unequal shares. Rows with a null are left out.
     Without toxic examples every text scores low.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).dropna()
-    sample = per_label(known, "toxic", most)
-    known = sample.select("text", "toxic")
+    known = labels.select(F.col(doc_id).alias("chosen"), F.col(toxic).cast("int").alias("toxic")).dropna()
+    chosen = stored(per_label(known, "toxic", most, by="chosen"), "labels")
+    texts = docs.select(F.col(doc_id).alias("chosen"), F.col(text).alias("text")).dropna()
+    known = stored(texts.join(F.broadcast(chosen), "chosen").select("text", "toxic"), "labelled_texts")
     voters = find_voters(known)
     if not voters:
         return {"": -5.0}
@@ -192,7 +211,7 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most: i
     for i, row in enumerate(rows):
         votes[i, row["voters"]] = True
     weights = fit_linear(votes, label_posteriors(votes, np.array([row["toxic"] for row in rows])))
-    shares = dict(sample.select("toxic", "share").distinct().collect())
+    shares = dict(chosen.select("toxic", "share").distinct().collect())
     weights[-1] += np.log(shares.get(0, 1) / shares.get(1, 1))
     return dict(zip([*voters, ""], weights.tolist()))
 
