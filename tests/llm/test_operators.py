@@ -44,6 +44,9 @@ def test_byte_bpe_agrees_with_tiktoken_and_decodes_to_the_text(spark):
         assert np.frombuffer(row["ids"], "<u4").tolist() == reference.encode_ordinary(row["text"] or "")
     decoded = byte_bpe.decode(encoded, _tokenizer("byte_bpe_50k.tiktoken"))
     assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in decoded.collect()} == {i: t or "" for i, t in enumerate(ODD)}
+    both = byte_bpe.round_trip(_docs(spark, ODD), _tokenizer("byte_bpe_50k.tiktoken"))
+    assert both.select("doc_id", "ids").exceptAll(encoded.select("doc_id", "ids")).isEmpty()
+    assert both.select("doc_id", "decoded").exceptAll(decoded.select("doc_id", "decoded")).isEmpty() and both.count() == len(ODD)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

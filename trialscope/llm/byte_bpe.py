@@ -27,7 +27,7 @@ from trialscope.llm.arrow_text import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 NORMAL, UNKNOWN, BPE = 1, 2, 2
 
@@ -151,6 +151,25 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "ids", decoded: str =
     return encoded.drop(decoded).mapInArrow(run, schema)
 
 
+def round_trip(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Replace the texts by `ids`, as `encode` gives them, and `decoded`, the bytes that the ids stand for.
+
+    One pass does both, so that a task needs one Python worker, not two.
+    """
+    data = _read(rank_file)
+    kept = docs.drop(ids, decoded)
+    schema = kept.drop(text).withColumns({ids: F.lit(b"").cast("binary"), decoded: F.lit(b"").cast("binary")}).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(data)
+        for part in chain.from_iterable(slices(b, text) for b in batches):
+            packed = codec.encode([t or "" for t in part.column(text).to_pylist()])
+            part = _with(part.drop_columns([text]), ids, pa.array(packed, pa.binary()))
+            yield _with(part, decoded, pa.array(map(codec.decode, packed), pa.binary()))
+
+    return kept.mapInArrow(run, schema)
+
+
 def _with(part: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, name])
 

@@ -24,11 +24,13 @@ def _tokenizer(name: str) -> str:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode the ids, and return digests of both."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(_table(spark, folder, "documents", "doc_id", "text"), ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids"
+    found = byte_bpe.round_trip(_table(spark, folder, "documents", "doc_id", "text"), _tokenizer("byte_bpe_50k.tiktoken"))
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return byte_bpe.decode(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
