@@ -58,9 +58,8 @@ def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of each document as `tokens` and their number; `text` is what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(_packed(docs), ranks).withColumn("tokens", F.col("ids")).drop("text")
-    decoded = byte_bpe.decode(encoded, ranks).withColumn("text", F.col("decoded").cast("string"))
-    return _unpacked(decoded.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long")), docs.columns, "tokens", "n_tokens")
+    found = byte_bpe.round_trip(_packed(docs), ranks, ids="tokens").withColumn("text", F.col("decoded").cast("string"))
+    return _unpacked(found.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long")), docs.columns, "tokens", "n_tokens")
 
 
 STAGES = [
