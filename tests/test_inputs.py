@@ -65,9 +65,8 @@ def test_stream_job_called_again_handles_only_unseen_files(spark, sf001, many_fi
     jobs.ingest_pages_stream(spark, folder, work)
     pages.where(~early).write.mode("append").parquet(f"{folder}/registry_pages.parquet")
     got = jobs.ingest_pages_stream(spark, folder, work)
-    ledger = spark.read.parquet(f"{work}/tables/ledger")
-    assert ledger.where("batch = 0").join(pages.where(~early), "file_id").count() == 0
-    assert ledger.where("batch > 0").join(pages.where(early), "file_id").count() == 0
+    handled = spark.read.parquet(f"{work}/tables/pages").select("file_id")  # a file handled again would be there twice
+    assert spark_rows(handled) == spark_rows(pages.select("file_id"))
     assert spark_rows(got) == spark_rows(jobs.land_registry_pages(spark, sf001))
 
 

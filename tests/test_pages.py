@@ -174,20 +174,23 @@ def test_run_progress_counts_each_file_once(spark, data_root):
     assert spark_rows(got) == normalized(want)
 
 
-def test_uncommitted_attempts_are_ignored(spark):
-    from trialscope.streaming.ingest import BatchStore
-
-    store = BatchStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
-    rows = "x bigint, batch bigint, attempt string"
-    first, crashed, retried = store.new_attempt(), store.new_attempt(), store.new_attempt()
-    store.write("t", 0, first, spark.createDataFrame([(1,)], "x bigint"))
-    store.commit(0, first)
-    # A made-up attempt at batch 1 that stopped before its commit, then the redone attempt.
-    store.write("t", 1, crashed, spark.createDataFrame([(99,)], "x bigint"))
-    store.write("t", 1, retried, spark.createDataFrame([(2,)], "x bigint"))
-    store.commit(1, retried)
-    assert sorted(tuple(r) for r in store.read("t", rows).select("x", "batch").collect()) == [(1, 0), (2, 1)]
-    assert [tuple(r) for r in store.read("t", rows, before=1).select("x").collect()] == [(1,)]
+def test_a_redone_batch_adds_nothing(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = jobs.page_stream_source(folder)
+    ingest = PageIngest(spark, f"{work}/tables")
+    ingest.run(source, f"{work}/checkpoint")
+    before = spark_rows(ingest.raw_table())
+    # As if the stream had stopped after its last batch was written but before it was marked as done.
+    done = f"{work}/checkpoint/commits"
+    for name in os.listdir(done):
+        os.remove(os.path.join(done, name))
+    ingest.run(source, f"{work}/checkpoint")
+    assert before and spark_rows(ingest.raw_table()) == before
+    progress = spark_rows(run_progress(spark, source, work + "/progress"))
+    for name in os.listdir(f"{work}/progress/checkpoint/commits"):
+        os.remove(f"{work}/progress/checkpoint/commits/{name}")
+    assert progress and spark_rows(run_progress(spark, source, work + "/progress")) == progress
 
 
 def test_pages_landed_as_json_files(spark, data_root):

@@ -5,43 +5,27 @@ landed file, the schema of ``PAGE_FILES_SCHEMA``). A stream over that folder
 runs with ``trigger(availableNow=True)``: each start processes only files
 the checkpoint has not seen, then stops.
 
-Each micro-batch keeps a page ledger: the accepted (run, page) landings.
-A page's earliest valid landing by ``fetched_at``, then ``file_id`` wins,
-whatever order files arrive in; a later file that lands the same page again
-adds nothing, and an earlier-fetched landing that arrives late replaces the
-one accepted before.
-
-Storage is append-only. Every attempt at a batch writes its outputs to
-folders of its own (``<table>/batch=<id>/attempt=<tag>``) and then a commit
-marker; readers take, per batch, the latest committed attempt. A batch that
-is redone after a stop therefore never mixes with, or deletes, the output of
-an earlier attempt, and a restart never counts a page twice.
+Spark's Parquet sink appends each landed file's parsed page to one table, once
+even if a batch is redone after a stop. Which landing of a page counts is decided
+when the table is read: the earliest valid one by ``fetched_at``, then
+``file_id``, whatever order files arrived in.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable
-
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.sources.pages import (
-    PAGE_KEYS,
-    earliest_landings,
-    explode_studies,
-    flatten_studies,
-    last_update_date,
-    parse_pages,
-    quarantine,
-)
-from trialscope.sources.schemas import PAGE_FILES_SCHEMA, RAW_NAMES, RAW_SCHEMA
+from trialscope.sources.files import write_table
+from trialscope.sources.pages import explode_studies, flatten_studies, last_update_date, parse_pages, quarantine, repeated_landings
+from trialscope.sources.schemas import PAGE_DDL, PAGE_FILES_SCHEMA, RAW_NAMES
+from trialscope.sources.storage import fresh_dir
 
-LEDGER_SCHEMA = "run_id bigint, page_number int, fetched_at timestamp, file_id bigint, batch bigint, attempt string"
-COMMIT_SCHEMA = "committed_at timestamp, batch bigint, attempt string"
+#: The table of parsed pages, as ``parse_pages`` gives them.
+PARSED_SCHEMA = (
+    f"file_id bigint, run_id bigint, page_number int, fetched_at timestamp, http_status int, page {PAGE_DDL}, valid boolean, reason string"
+)
 
 #: Beyond any file's age: by default a stream skips late files a week older than the newest it has seen.
 MAX_FILE_AGE = "200000d"
@@ -72,189 +56,46 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-class BatchStore:
-    """Append-only tables written per micro-batch attempt, with a commit log.
-
-    ``write(table, batch, attempt, df)`` stores one attempt's output;
-    ``commit(batch, attempt)`` marks it complete; ``read(table)`` returns the
-    rows of the latest committed attempt of every batch, with ``batch``.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    @staticmethod
-    def new_attempt() -> str:
-        """A tag that sorts by creation time and never repeats."""
-        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-    def path(self, table: str, batch: int | None = None, attempt: str | None = None) -> str:
-        p = f"{self.folder}/{table}"
-        if batch is not None:
-            p += f"/batch={batch}"
-            if attempt is not None:
-                p += f"/attempt={attempt}"
-        return p
-
-    def write(self, table: str, batch: int, attempt: str, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(self.path(table, batch, attempt))
-
-    def commit(self, batch: int, attempt: str) -> None:
-        marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        marker.write.mode("errorifexists").parquet(self.path("commits", batch, attempt))
-
-    def committed(self, before: int | None = None) -> DataFrame:
-        """The latest committed attempt of each batch (optionally of batches before ``before``)."""
-        log = read_or_empty(self.spark, self.path("commits"), COMMIT_SCHEMA)
-        if before is not None:
-            log = log.filter(F.col("batch") < before)
-        return log.groupBy("batch").agg(F.max(F.col("attempt").cast("string")).alias("attempt"))
-
-    def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
-        """Rows of the latest committed attempt of every batch (before ``before``), with ``batch``."""
-        rows = read_or_empty(self.spark, self.path(table), schema)
-        rows = rows.withColumn("attempt", F.col("attempt").cast("string"))
-        if before is not None:
-            rows = rows.filter(F.col("batch") < before)
-        return rows.join(self.committed(before), ["batch", "attempt"], "left_semi").drop("attempt")
-
-    def read_attempt(self, table: str, batch: int, attempt: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table, batch, attempt))
-
-
-def _raw_ddl() -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
-
-
-ROWS_SCHEMA = (
-    _raw_ddl()
-    + ", run_id bigint, page_number int, fetched_at timestamp, file_id bigint, last_update_date date,"
-    + " batch bigint, attempt string"
-)
-DELTA_SCHEMA = "overall_status string, delta bigint, batch bigint, attempt string"
-QUARANTINE_SCHEMA = (
-    "file_id bigint, run_id bigint, page_number int, fetched_at timestamp, http_status int, reason string,"
-    " batch bigint, attempt string"
-)
-
-
 class PageIngest:
-    """The batch logic of the page stream and the tables it keeps under ``folder``.
-
-    ``ledger``       accepted page landings, one row per acceptance
-    ``rows``         flattened studies of accepted landings, with version facts
-    ``quarantine``   broken files and the reason
-    ``status_delta`` per batch, studies added (+) and withdrawn (-) per status
-    """
+    """The page stream and the table of parsed pages that it appends to under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.store = BatchStore(spark, folder)
+        self.path = f"{folder.rstrip('/')}/pages"
 
-    def winners(self, before: int | None = None) -> DataFrame:
-        """The current landing per page: the earliest accepted one (optionally before a batch)."""
-        ledger = self.store.read("ledger", LEDGER_SCHEMA, before)
-        return ledger.groupBy(*PAGE_KEYS).agg(F.min(F.struct("fetched_at", "file_id")).alias("_win")).select(
-            *PAGE_KEYS, F.col("_win.fetched_at").alias("fetched_at"), F.col("_win.file_id").alias("file_id")
-        )
+    def run(self, source: str, checkpoint: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+        """Process every file of ``source`` not yet seen by ``checkpoint``, then stop."""
+        parsed = parse_pages(page_file_stream(self.spark, source, glob, max_files_per_trigger))
+        sink = parsed.writeStream.format("parquet").option("path", self.path).option("checkpointLocation", checkpoint)
+        sink.trigger(availableNow=True).start().awaitTermination()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of landed files, then commit it."""
-        attempt = self.store.new_attempt()
-        parsed = parse_pages(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.store.write("quarantine", batch_id, attempt, quarantine(parsed))
-            current = self.winners(before=batch_id).select(
-                *PAGE_KEYS, F.col("fetched_at").alias("_cur_at"), F.col("file_id").alias("_cur_id")
-            )
-            judged = earliest_landings(parsed).join(current, PAGE_KEYS, "left")
-            better = F.col("_cur_id").isNull() | (
-                F.struct("fetched_at", "file_id") < F.struct(F.col("_cur_at"), F.col("_cur_id"))
-            )
-            accepted = judged.filter(better).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                self.store.write("ledger", batch_id, attempt, accepted.select(*PAGE_KEYS, "fetched_at", "file_id"))
-                studies = explode_studies(accepted, keep=["run_id", "page_number", "fetched_at", "file_id"])
-                rows = flatten_studies(
-                    studies.withColumn("last_update_date", last_update_date(F.col("study"))),
-                    keep=["run_id", "page_number", "fetched_at", "file_id", "last_update_date"],
-                )
-                self.store.write("rows", batch_id, attempt, rows)
-                replaced = accepted.filter(F.col("_cur_id").isNotNull()).select(F.col("_cur_id").alias("file_id"))
-                self._write_status_delta(batch_id, attempt, replaced)
-            finally:
-                accepted.unpersist()
-        finally:
-            parsed.unpersist()
-        self.store.commit(batch_id, attempt)
+    def pages(self) -> DataFrame:
+        """Every landed file with its parsed page, whether it is valid, and why not."""
+        return self.spark.read.schema(PARSED_SCHEMA).parquet(self.path)
 
-    def _write_status_delta(self, batch_id: int, attempt: str, replaced: DataFrame) -> None:
-        """Studies added by this batch, minus those of the landings it replaced.
+    def page_rows(self) -> DataFrame:
+        """Studies of each page's earliest valid landing, with version facts.
 
-        The ledger names the earlier batches that hold a replaced landing, and
-        the rows table is partitioned by batch.
+        The ids of repeated landings are written first: their size is then known, and
+        leaving them out needs no shuffle of pages.
         """
-        added = (
-            self.store.read_attempt("rows", batch_id, attempt)
-            .groupBy("overall_status")
-            .agg(F.count(F.lit(1)).alias("delta"))
-        )
-        ledger = self.store.read("ledger", LEDGER_SCHEMA, before=batch_id)
-        touched = ledger.join(replaced, "file_id", "left_semi").select("batch", "file_id").distinct()
-        prior = self.store.read("rows", ROWS_SCHEMA, before=batch_id)
-        out = added.unionByName(
-            prior.join(touched, ["batch", "file_id"], "left_semi")
-            .groupBy("overall_status")
-            .agg((-F.count(F.lit(1))).alias("delta"))
-        )
-        self.store.write("status_delta", batch_id, attempt, out)
-
-    def page_rows(self) -> DataFrame:
-        """Studies of the winning landing of every page, with version facts."""
-        rows = self.store.read("rows", ROWS_SCHEMA)
-        win = self.winners().select("file_id")
-        return rows.join(win, "file_id", "left_semi").drop("batch")
+        repeated = write_table(repeated_landings(self.pages()), fresh_dir(self.spark, "repeated_landings"))
+        chosen = self.pages().filter("valid").join(repeated, "file_id", "left_anti")
+        facts = ["run_id", "page_number", "fetched_at", "file_id"]
+        studies = explode_studies(chosen, keep=facts).withColumn("last_update_date", last_update_date(F.col("study")))
+        return flatten_studies(studies, keep=[*facts, "last_update_date"])
 
     def raw_table(self) -> DataFrame:
-        """The raw table: the 28 columns of every study of every page's winning landing."""
+        """The raw table: the 28 columns of every study of every page's earliest valid landing."""
         return self.page_rows().select(RAW_NAMES)
 
     def status_counts(self) -> DataFrame:
-        """Running studies per status, summed over all batches' deltas."""
-        deltas = self.store.read("status_delta", DELTA_SCHEMA)
-        return (
-            deltas.groupBy("overall_status")
-            .agg(F.sum("delta").cast("long").alias("n_studies"))
-            .filter(F.col("n_studies") != 0)
-        )
+        """Landed studies per status; only the status is read from the pages."""
+        return self.page_rows().groupBy("overall_status").agg(F.count(F.lit(1)).alias("n_studies"))
 
     def quarantined(self) -> DataFrame:
-        return self.store.read("quarantine", QUARANTINE_SCHEMA).drop("batch")
-
-    def run(
-        self,
-        source: str,
-        checkpoint: str,
-        glob: str | None = None,
-        max_files_per_trigger: int | None = None,
-        after_batch: Callable[[int], None] | None = None,
-    ) -> None:
-        """Process every file of ``source`` not yet seen by ``checkpoint``, then stop."""
-        stream = page_file_stream(self.spark, source, glob, max_files_per_trigger)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, batch_id)
-            if after_batch is not None:
-                after_batch(batch_id)
-
-        q = (
-            stream.writeStream.foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
+        """The broken files with the reason each one was set aside."""
+        return quarantine(self.pages())
 
 
 def run_progress(
@@ -270,40 +111,31 @@ def run_progress(
     mode. No watermark: files landing days late still count in their own
     hour. Its state holds one row per (run, hour) and lives in the
     checkpoint, so a restart resumes the counts without counting a file
-    twice. Each batch's updated rows are stored append-only; the result is
-    the newest committed value of every (run, hour).
+    twice. Each batch appends its updated rows; the result is the newest value of
+    every (run, hour), which a batch that is redone only repeats.
     """
+    folder = folder.rstrip("/")
     parsed = parse_pages(page_file_stream(spark, source, glob, max_files_per_trigger))
     hourly = parsed.groupBy("run_id", F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if(~F.col("valid")).alias("n_broken"),
         F.sum(F.when(F.col("valid"), F.size("page.studies")).otherwise(0)).cast("long").alias("n_studies"),
     )
-    store = BatchStore(spark, f"{folder.rstrip('/')}/tables")
+    counts = ["n_files", "n_broken", "n_studies"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = store.new_attempt()
-        store.write(
-            "updates",
-            batch_id,
-            attempt,
-            batch.select("run_id", F.col("w.start").alias("window_start"), "n_files", "n_broken", "n_studies"),
-        )
-        store.commit(batch_id, attempt)
+        rows = batch.select("run_id", F.col("w.start").alias("window_start"), *counts, F.lit(batch_id).cast("long").alias("batch"))
+        rows.write.mode("append").parquet(f"{folder}/updates")
 
     q = (
         hourly.writeStream.outputMode("update")
         .foreachBatch(write)
-        .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    schema = (
-        "run_id bigint, window_start timestamp, n_files bigint, n_broken bigint, n_studies bigint,"
-        " batch bigint, attempt string"
-    )
-    latest = store.read("updates", schema).groupBy("run_id", "window_start").agg(
-        F.max_by(F.struct("n_files", "n_broken", "n_studies"), "batch").alias("v")
-    )
-    return latest.select("run_id", "window_start", "v.n_files", "v.n_broken", "v.n_studies")
+    schema = "run_id bigint, window_start timestamp, n_files bigint, n_broken bigint, n_studies bigint, batch bigint"
+    updates = read_or_empty(spark, f"{folder}/updates", schema)
+    latest = updates.groupBy("run_id", "window_start").agg(F.max_by(F.struct(*counts), "batch").alias("v"))
+    return latest.select("run_id", "window_start", *[f"v.{c}" for c in counts])
