@@ -22,7 +22,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.plans import build, checks, combinations, conditions, history, landing, modeling, portfolio, profiles, reports, search, shifts, survival
+from trialscope.plans import build, checks, combinations, conditions, history, landing, matching, modeling, portfolio, profiles, reports, search, shifts, survival
 from trialscope.plans.warehouse import Warehouse
 from trialscope.sources.files import write_table
 from trialscope.sources.storage import fresh_dir, shared_root
@@ -586,6 +586,11 @@ def score_open_trials(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(modeling.score_open_trials(built_warehouse(spark, folder).stg), fresh_dir(spark, "trial_scores"))
 
 
+def matched_sponsor_comparison(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Industry trials paired with similar trials of other sponsors; `<out>/abandoned_shares` compares the matched sides."""
+    return matching.matched_sponsor_comparison(built_warehouse(spark, folder).stg, out or fresh_dir(spark, "matched_sponsors"))
+
+
 # --- further reports -------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -46,13 +47,18 @@ def _flag(c: str, name: str) -> Column:
     return F.when(F.col(c), F.array(F.lit(name))).otherwise(F.array().cast("array<string>"))
 
 
-def _features(phases: Column, intervention_types: Column, countries: Column, year: Column) -> list[Column]:
+#: Codes that `features` takes over as they are, by the name of their token.
+CODES = {"class": "lead_sponsor_class", "type": "study_type"}
+
+
+def features(phases: Column, intervention_types: Column, countries: Column, year: Column, codes: Mapping[str, str] = CODES) -> list[Column]:
     """What is known of a trial when it starts, as tokens and numbers.
 
-    Phases, sponsor class, enrollment (as a number and as a size band),
-    intervention types, countries, site count, study type, FDA flags and start
-    year. Free-text conditions and sponsor names are left out: with thousands of
-    rare values they fit noise in the training years rather than signal.
+    Phases, enrollment (as a number and as a size band), intervention types,
+    countries, site count, FDA flags, start year and the columns of `codes`, by
+    default sponsor class and study type. Free-text conditions and sponsor names
+    are left out: with thousands of rare values they fit noise in the training
+    years rather than signal.
     """
     size = F.coalesce(band(F.col("enrollment_count"), ENROLLMENT_EDGES, ENROLLMENT_BANDS), F.lit("?"))
     tokens = F.concat(
@@ -60,9 +66,8 @@ def _features(phases: Column, intervention_types: Column, countries: Column, yea
         _tagged("iv", _list_tokens(intervention_types, json=True)),
         _tagged("country", _list_tokens(countries, json=True)),
         F.array(
-            F.concat(F.lit("class="), F.coalesce("lead_sponsor_class", F.lit("?"))),
             F.concat(F.lit("size="), size),
-            F.concat(F.lit("type="), F.coalesce("study_type", F.lit("?"))),
+            *[F.concat(F.lit(f"{name}="), F.coalesce(c, F.lit("?"))) for name, c in codes.items()],
         ),
         _flag("is_fda_regulated_drug", "fda_drug"),
         _flag("is_fda_regulated_device", "fda_device"),
@@ -84,11 +89,11 @@ def examples(wh: Warehouse) -> DataFrame:
     return f.select(
         F.col("is_abandoned").cast("double").alias("label"),
         year.alias("start_year"),
-        *_features(F.col("stg_phases"), F.col("stg_intervention_types"), F.col("stg_countries"), year),
+        *features(F.col("stg_phases"), F.col("stg_intervention_types"), F.col("stg_countries"), year),
     )
 
 
-def _classifier(num_features: int, reg: float) -> Pipeline:
+def classifier(num_features: int, reg: float) -> Pipeline:
     """Logistic regression over hashed tokens and the numeric features."""
     return Pipeline(
         stages=[
@@ -125,7 +130,7 @@ def abandonment_risk_model(wh: Warehouse, num_features: int = 1 << 16, reg: floa
         (n_train, train_labels), (n_test, test_labels) = sizes.get("train", (0, 0)), sizes.get("test", (0, 0))
         auc = None
         if train_labels == 2 and test_labels == 2:
-            model = _classifier(num_features, reg).fit(ex.filter(F.col("split") == "train"))
+            model = classifier(num_features, reg).fit(ex.filter(F.col("split") == "train"))
             scored = model.transform(ex.filter(F.col("split") == "test"))
             auc = BinaryClassificationEvaluator(
                 rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
@@ -153,7 +158,7 @@ def score_open_trials(stg: DataFrame, num_features: int = 1 << 16, reg: float =
         outcome.alias("outcome"),
         started.alias("start_year"),
         (outcome == "abandoned").cast("double").alias("label"),
-        *_features(F.col("phases"), F.col("intervention_types"), F.col("countries"), year),
+        *features(F.col("phases"), F.col("intervention_types"), F.col("countries"), year),
     )
     concluded = F.col("outcome") != "open"
     known = trials.filter(concluded & F.col("start_year").between(*TRAIN_YEARS)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -163,7 +168,7 @@ def score_open_trials(stg: DataFrame, num_features: int = 1 << 16, reg: float =
         if share in (None, 0.0, 1.0):
             scored = scored.withColumn("risk", F.lit(0.5 if share is None else share))
         else:
-            scored = _classifier(num_features, reg).fit(known).transform(scored)
+            scored = classifier(num_features, reg).fit(known).transform(scored)
             scored = scored.withColumn("risk", vector_to_array("probability")[1])
     finally:
         known.unpersist()
