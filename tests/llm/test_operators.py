@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trialscope.llm import byte_bpe, decontamination, fingerprints, language_id, license_templates, licenses, near_duplicates, repeats, token_counts, toxicity, url_filter
 from trialscope.llm.components import connected_components
@@ -140,9 +141,10 @@ def test_components(spark):
     assert len(found) == len(linked) and {tuple(r) for r in found} == {(n, least[n]) for n in linked}
 
 
-@pytest.mark.parametrize("part", [4_000_000, 150])
-def test_near_duplicates_against_brute_force(spark, monkeypatch, part):
+@pytest.mark.parametrize("part, many", [(near_duplicates.PART, near_duplicates.MANY), (150, 2)])
+def test_near_duplicates_against_brute_force(spark, monkeypatch, part, many):
     monkeypatch.setattr(near_duplicates, "PART", part)
+    monkeypatch.setattr(near_duplicates, "MANY", many)
     rng = random.Random(6)
     texts = [None, "", " ", "one two", "One  TWO", "one"]
     for _ in range(12):
@@ -165,6 +167,19 @@ def test_near_duplicates_against_brute_force(spark, monkeypatch, part):
     assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items())
 
 
+def test_a_common_template_makes_no_cluster(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MANY", 100)
+    rng = random.Random(7)
+    template = _noise(rng, 120)
+    texts = [f"{template} {_noise(rng, 60)}" for _ in range(400)]
+    texts[7] = texts[3] + " more"
+    rows = _docs(spark, texts)
+    bands = near_duplicates._sketch(rows, 3).select(F.col("doc_id").alias("node"), "bands")
+    clusters = near_duplicates._clusters(bands)
+    assert clusters.groupBy("component").count().agg(F.max("count")).first()[0] > 200
+    assert sorted(map(tuple, near_duplicates._alike(clusters, rows, 3, 85).collect())) == [(3, 3), (7, 3)]
+
+
 def test_collision_rate_is_the_weighted_similarity():
     rng = random.Random(8)
     sampler = fingerprints.Sampler(samples=2000)

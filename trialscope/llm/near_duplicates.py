@@ -4,10 +4,13 @@
    minima, and these to bands. Documents with equal sets go on as one.
 2. Documents that share a band are linked to the smallest of them. The connected
    components of these links are clusters that no true link leaves.
-3. Within a cluster, a document is compared with those that aren't yet known to
+3. Clusters of many documents mostly arise from a common template that makes none
+   of them alike. Their minima are compared first, and only what these link stays a
+   cluster.
+4. Within a cluster, a document is compared with those that aren't yet known to
    be connected: by their minima, then by their full sets. Large clusters are
    cut into parts, and every pair of parts is compared in a task of its own.
-4. Connected components of the confirmed links are the groups.
+5. Connected components of the confirmed links are the groups.
 
 With the default bands, two documents with a similarity of 0.85 fail to share a
 band with a probability below one in a billion, at 0.8 about two in a million.
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.llm.arrow_text import slices, text_bytes
@@ -40,6 +43,9 @@ MARGIN = 0.1
 #: Shingles in a part of a cluster.
 PART = 4_000_000
 
+#: Documents from which on a cluster is first compared by minima alone, and those in a part of it then.
+MANY = 1_000
+
 
 class Minima:
     """The smallest values of many universal hash functions over a set."""
@@ -94,17 +100,38 @@ def _clusters(sets: DataFrame) -> DataFrame:
     return connected_components(banded.join(shared, "band").where("node > first").select("node", "first"))
 
 
-def _parts(clusters: DataFrame, sets: DataFrame) -> DataFrame:
-    """Deal each cluster's members to tasks: one task, or one for each pair of its parts."""
-    sized = clusters.join(sets.select("node", "n_shingles"), "node")
-    total = sized.groupBy("component").agg((1 + F.floor(F.sum("n_shingles") / PART)).cast("int").alias("parts"))
+def _parts(clusters: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Deal each cluster's members to tasks: one task, or one for each pair of its parts, which weigh about `most`."""
+    total = clusters.groupBy("component").agg((1 + F.floor(F.sum(weight) / most)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = sized.join(total, "component").withColumn("part", part)
+    dealt = clusters.join(total, "component").withColumn("part", part)
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
     dealt = dealt.withColumn("other", F.explode(others))
     return dealt.select("node", F.struct("component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")).alias("task"))
 
 
+def _alike(clusters: DataFrame, rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Put in place of each cluster of many members the smaller ones that similar minima make."""
+    many = clusters.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") >= MANY).select("component")
+    if many.isEmpty():
+        return clusters
+    full = _full_sets(_with_tasks(rows, _parts(clusters.join(many, "component"), F.lit(1), MANY)), shingle)
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, minima = _nodes_and_minima(table)
+        return pa.table({"node": nodes, "root": grouped(nodes, None, minima, percent)})
+
+    links = full.select("node", F.explode("tasks").alias("task"), "minima").groupBy("task").applyInArrow(compare, "node long, root long")
+    rest = clusters.join(many, "component", "left_anti").select("node", "component")
+    return stored(rest.union(connected_components(links)), "near_duplicates")
+
+
+def _with_tasks(rows: DataFrame, dealt: DataFrame) -> DataFrame:
+    """The texts of dealt nodes, each with its tasks."""
+    tasks = dealt.groupBy("node").agg(F.collect_list("task").alias("tasks"))  # one for each part of a cluster
+    return rows.join(tasks.withColumnRenamed("node", "doc_id"), "doc_id").withColumnRenamed("doc_id", "node")
+
+
 def _full_sets(texts: DataFrame, shingle: int) -> DataFrame:
     """Add the sorted shingle hashes and one byte of each minimum to texts with their tasks."""
 
@@ -121,6 +148,11 @@ def _full_sets(texts: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
+def _nodes_and_minima(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8)
+    return table.column("node").to_numpy(), minima.reshape(table.num_rows, -1)
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets, as sorted arrays, share enough of their union."""
     small, large = sorted((a, b), key=len)
@@ -131,21 +163,22 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def grouped(nodes: np.ndarray, sets: list[np.ndarray], minima: np.ndarray, percent: int) -> np.ndarray:
+def grouped(nodes: np.ndarray, sets: list[np.ndarray] | None, minima: np.ndarray, percent: int) -> np.ndarray:
     """For each set the node of the first set of its group.
 
-    A set is compared only with those that no group holds yet.
+    A set is compared only with those that no group holds yet. Without the full
+    sets, similar minima are enough.
     """
     roots = nodes.copy()
     free = np.arange(len(nodes))
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets]) if sets else np.ones(len(nodes))
     while len(free):
         root, waiting, free = nodes[free[0]], [free[0]], free[1:]
         while waiting and len(free):
             own = waiting.pop()
             close = (minima[free] == minima[own]).mean(axis=1) >= percent / 100 - MARGIN
             close &= 100 * np.minimum(sizes[free], sizes[own]) >= percent * np.maximum(sizes[free], sizes[own])
-            joined = [i for i in np.flatnonzero(close) if linked(sets[own], sets[free[i]], percent)]
+            joined = [i for i in np.flatnonzero(close) if not sets or linked(sets[own], sets[free[i]], percent)]
             roots[free[joined]] = root
             waiting.extend(free[joined].tolist())
             free = np.delete(free, joined)
@@ -169,14 +202,13 @@ def near_duplicates(
     sets = named.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"))
     sets = stored(sets, "near_duplicates")
     banded = sketches.select("set_id", "doc_id", "bands").join(sets, "set_id").where("doc_id = node")
-    dealt = stored(_parts(_clusters(banded), sets), "near_duplicates")
-    tasks = dealt.groupBy("node").agg(F.collect_list("task").alias("tasks"))  # one for each part of a cluster
-    full = _full_sets(rows.join(tasks.withColumnRenamed("node", "doc_id"), "doc_id").withColumnRenamed("doc_id", "node"), shingle)
+    clusters = _alike(_clusters(banded), rows, shingle, percent).join(sets.select("node", "n_shingles"), "node")
+    dealt = stored(_parts(clusters, F.col("n_shingles"), PART), "near_duplicates")
+    full = _full_sets(_with_tasks(rows, dealt), shingle)
 
     def confirm(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, np.uint64) for s in table.column("hashes").to_pylist()]
-        minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8).reshape(len(sets), -1)
-        nodes = table.column("node").to_numpy()
+        nodes, minima = _nodes_and_minima(table)
         return pa.table({"node": nodes, "root": grouped(nodes, sets, minima, percent)})
 
     links = full.select("node", F.explode("tasks").alias("task"), "hashes", "minima").groupBy("task").applyInArrow(confirm, "node long, root long")
