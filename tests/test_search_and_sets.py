@@ -54,6 +54,25 @@ def test_search_against_bm25_of_every_document(spark):
     assert found == expected and len(found) == 14
 
 
+def test_the_word_index_is_moved_once_and_its_texts_never(spark, monkeypatch):
+    folder, plans = fresh_dir(spark, "index_test"), []
+    write = type(spark.range(0).write).parquet
+    monkeypatch.setattr(type(spark.range(0).write), "parquet", lambda self, *a, **b: (plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, *a, **b))[1])
+    search.write_word_index(_raw(spark, _texts(random.Random(8), 60)), folder)
+    moved = [line for plan in plans for line in plan.splitlines() if "Exchange" in line and "SinglePartition" not in line]
+    assert sum("rangepartitioning(word" in line for line in moved) == 1
+    assert not any("brief_summary" in line or "hashpartitioning(word" in line for line in moved)
+
+
+def test_search_of_no_trials_and_of_trials_without_words(spark):
+    for rows in ([], [{"nct_id": "N1", "brief_title": None, "official_title": "--", "brief_summary": ""}]):
+        folder = fresh_dir(spark, "index_test")
+        search.write_word_index(_raw(spark, rows), folder)
+        assert spark.read.parquet(f"{folder}/documents").collect() == [(len(rows), 0.0 if rows else None)]
+        assert spark.read.parquet(f"{folder}/words").isEmpty()
+        assert not search.search_index(spark, folder, ["asthma"]).collect()
+
+
 def test_conditions_named_but_not_listed(spark):
     rows = _texts(random.Random(9), 80)
     spellings = [("Asthma", "Asthma"), ("acute pain", "Pain, acute"), ("Low Back", "Back"), ("back low back", "Back"), ("--", "x"), ("über", "ÜBER x2")]

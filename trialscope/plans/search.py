@@ -21,24 +21,34 @@ def words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)")), F.lower)
 
 
+def occurrences(ordered: str) -> Column:
+    """Each ``word`` of a column of sorted words with its ``occurrences``; a last element is null."""
+    place = lambda word, i: F.when(~F.get(ordered, i + 1).eqNullSafe(word), F.struct(word.alias("word"), (i + 1).alias("end")))
+    lasts = F.array_compact(F.transform(ordered, place))
+    before = F.concat(F.array(F.lit(0)), lasts["end"])
+    return F.zip_with(lasts, before, lambda last, end: F.struct(last["word"].alias("word"), (last["end"] - end).cast("long").alias("occurrences")))
+
+
 def write_word_index(extract: DataFrame, folder: str) -> None:
     """Write an inverted index of the trials' texts below ``folder``.
 
     ``words`` has one row per word and document: how often it occurs there and how
-    long the document is. It is sorted by word, so that a search reads only the
-    row groups that may hold its words. ``documents`` has the number of documents
+    long the document is. It is sorted by word and trial, so that a search reads only
+    the row groups that may hold its words. ``documents`` has the number of documents
     and their mean length. Equal rows of a trial are one document.
+
+    Words are counted within each row, so that no text is moved, and the index's
+    rows are moved once: sorting them brings those of equal documents together.
     """
-    documents = extract.select("nct_id", *TEXTS).distinct()
     found = F.flatten(F.array(*[F.coalesce(words(F.col(c)), F.array().cast("array<string>")) for c in TEXTS]))
-    read = documents.select("nct_id", F.xxhash64("nct_id", *TEXTS).alias("document"), found.alias("words")).withColumn("length", F.size("words"))
-    counted = (
-        read.select("nct_id", "document", "length", F.explode("words").alias("word"))
-        .groupBy("word", "nct_id", "document", "length")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    counted.repartitionByRange("word", "document").sortWithinPartitions("word").write.parquet(f"{folder}/words")
-    read.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean_length")).write.parquet(f"{folder}/documents")
+    document = F.xxhash64("nct_id", *TEXTS, *[F.isnull(c) for c in TEXTS])  # a hash alone passes over nulls
+    read = extract.select("nct_id", document.alias("document"), F.sort_array(found).alias("words"))
+    counted = read.select("nct_id", "document", F.size("words").alias("length"), F.inline(occurrences("words"))).where("word is not null")
+    index = counted.repartitionByRange("word", "nct_id", "document").distinct().sortWithinPartitions("word", "nct_id")
+    index.select("word", "nct_id", "document", "length", "occurrences").write.parquet(f"{folder}/words")
+    total = extract.sparkSession.read.parquet(f"{folder}/words").agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("total"))
+    documents = read.select("nct_id", "document").distinct().agg(F.count(F.lit(1)).alias("n"))
+    documents.crossJoin(total).select("n", F.try_divide("total", "n").alias("mean_length")).write.parquet(f"{folder}/documents")
 
 
 def search_index(spark: SparkSession, folder: str, searches: Sequence[str], k: int = 10) -> DataFrame:
