@@ -99,6 +99,12 @@ def test_benchmark_copies_are_cut_and_clean_documents_stay(spark, monkeypatch):
     assert decontamination.find_copies(docs, items.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_copies_are_found_and_cut_by_one_python_worker_per_task(spark):
+    items = spark.createDataFrame([("a", "some words")], "item_id string, text string")
+    plan = decontamination.remove_copies(_docs(spark, ["text"]), items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_copies_of_benchmark_items_without_an_id_are_found(spark):
     text = _noise(random.Random(7), 60)
     items = spark.createDataFrame([(None, text), ("a", None)], "item_id string, text string")

@@ -9,11 +9,11 @@ whole item that has fewer words.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,6 +168,23 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _blocks(items: DataFrame, item_id: str, item_text: str) -> Iterator[Broadcast]:
+    """Names and texts of the items, in blocks of bounded size; one at least."""
+    named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("body")).dropna()
+    total = named.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    blocks = 1 + total // BLOCK_BYTES
+    for block in range(blocks):
+        part = named.where(F.pmod(F.xxhash64("name", "body"), F.lit(blocks)) == block).distinct()
+        yield items.sparkSession.sparkContext.broadcast([(r["name"], r["body"]) for r in part.toLocalIterator()])
+
+
+def _unsearched(docs: DataFrame) -> DataFrame:
+    """Documents with the columns that a pass fills, still empty."""
+    return docs.drop("n_words", "spans", "items").withColumns(
+        {"n_words": F.lit(0).cast("long"), "spans": F.lit(None).cast("array<array<long>>"), "items": F.lit(None).cast("array<string>")}
+    )
+
+
 def find_copies(
     docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = WINDOW
 ) -> DataFrame:
@@ -177,22 +194,14 @@ def find_copies(
     automaton. Null or empty texts have no words, items without words match
     nothing, and repeated items count once. An item without an id has an empty name. Columns of these names are replaced.
     """
-    found = docs.drop("n_words", "spans", "items").withColumns(
-        {"n_words": F.lit(0).cast("long"), "spans": F.lit(None).cast("array<array<long>>"), "items": F.lit(None).cast("array<string>")}
-    )
-    named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("body")).dropna()
-    total = named.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    blocks = 1 + total // BLOCK_BYTES
-    for block in range(blocks):
-        part = named.where(F.pmod(F.xxhash64("name", "body"), F.lit(blocks)) == block).distinct()
-        rows = [(r["name"], r["body"]) for r in part.toLocalIterator()]
-        found = _pass(found, docs.sparkSession.sparkContext.broadcast(rows), text, window)
+    found = _unsearched(docs)
+    for block in _blocks(items, item_id, item_text):
+        found = found.mapInArrow(_pass(block, text, window), found.schema)
     return found
 
 
-def _pass(found: DataFrame, items, text: str, window: int) -> DataFrame:
-    """Stream all documents through one block's automaton and add what it finds."""
-    schema = found.schema
+def _pass(items: Broadcast, text: str, window: int, then: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda part: part) -> Callable:
+    """Streams documents through one block's automaton, adds what it finds, and hands them to `then`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = Automaton(((name, words(body)) for name, body in items.value), window)
@@ -208,9 +217,9 @@ def _pass(found: DataFrame, items, text: str, window: int) -> DataFrame:
             columns["n_words"] = pa.array(counts, pa.int64())
             columns["spans"] = pa.array([[list(s) for s in x] for x in spans], pa.list_(pa.list_(pa.int64())))
             columns["items"] = pa.array(names, pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+            yield then(pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns)))
 
-    return found.mapInArrow(run, schema)
+    return run
 
 
 def hit_words() -> F.Column:
@@ -228,21 +237,33 @@ def cut(text: str, spans: list[list[int]]) -> str:
     return b"".join([*kept, data[at:]]).decode()
 
 
-def remove_copies(docs: DataFrame, items: DataFrame, text: str = "text", most: float = MOST_COVERED, **names) -> DataFrame:
+def remove_copies(
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    most: float = MOST_COVERED,
+    item_id: str = "item_id",
+    item_text: str = "text",
+    window: int = WINDOW,
+) -> DataFrame:
     """Cut benchmark copies out of documents, and drop documents that largely consist of them.
 
     A document goes if more than `most` of its words are hit. All others stay,
-    unchanged if nothing is hit. Returns the columns of `docs`.
+    unchanged if nothing is hit. Returns the columns of `docs`. The last pass
+    over the documents also cuts them, so that a task needs no further Python worker.
     """
-    found = find_copies(docs, items, text, **names).where(hit_words() <= F.col("n_words") * most)
     order = docs.columns
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chain.from_iterable(slices(b, text) for b in batches):
-            columns = dict(zip(part.schema.names, part.columns))
-            if np.any(pa.compute.list_value_length(columns["spans"]).fill_null(0).to_numpy(zero_copy_only=False)):
-                rows = zip(columns[text].to_pylist(), columns["spans"].to_pylist())
-                columns[text] = pa.array([cut(body, spans) if spans else body for body, spans in rows], pa.string())
-            yield pa.RecordBatch.from_arrays([columns[c] for c in order], names=order)
-
-    return found.mapInArrow(run, docs.schema)
+    def without_copies(part: pa.RecordBatch) -> pa.RecordBatch:
+        columns = dict(zip(part.schema.names, part.columns))
+        spans = columns["spans"].to_pylist()
+        if any(spans):
+            columns[text] = pa.array([cut(body, s) if s else body for body, s in zip(columns[text].to_pylist(), spans)], pa.string())
+        few = [sum(end - start for start, end in s) <= n * most for s, n in zip(spans, columns["n_words"].to_pylist())]
+        return pa.RecordBatch.from_arrays([columns[c] for c in order], names=order).filter(pa.array(few, pa.bool_()))
+
+    found = _unsearched(docs)
+    *others, last = _blocks(items, item_id, item_text)
+    for block in others:
+        found = found.mapInArrow(_pass(block, text, window), found.schema)
+    return found.mapInArrow(_pass(last, text, window, without_copies), docs.schema)
